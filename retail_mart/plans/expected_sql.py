@@ -515,3 +515,129 @@ UNION ALL
 SELECT 'discount_profit', row_id, CAST(discount AS DOUBLE), CAST(profit AS DOUBLE), category, profit < 0
 FROM frame WHERE discount IS NOT NULL AND profit IS NOT NULL
 """)
+
+# ------------------------------------------------------------ CSV exports
+
+_FIELD_RE = '("(?:[^"]|"")*"|[^,"]*)'
+
+
+def _unquote(f: str) -> str:
+    return (f"nullif(CASE WHEN length({f}) >= 2 AND {f}[1] = '\"' AND {f}[-1] = '\"' "
+            f"THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END, '')")
+
+
+def _whole(t: str, typ: str, strict: bool) -> str:
+    pat = r"[+-]?[0-9]+(\.0*)?" if strict else r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+    return (f"CASE WHEN regexp_full_match({t}, '{pat}') THEN "
+            f"TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,10)), 0) AS {typ}) END")
+
+
+def _money(t: str, p: int, s: int) -> str:
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN "
+            f"TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,10)), {s}) AS DECIMAL({p},{s})) END")
+
+
+def _date(t: str) -> str:
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) "
+            f"WHEN regexp_full_match({t}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN TRY_CAST("
+            f"split_part({t}, '/', 3) || '-' || lpad(split_part({t}, '/', 1), 2, '0') || '-' || "
+            f"lpad(split_part({t}, '/', 2), 2, '0') AS DATE) END")
+
+
+_STAGING_TYPES = [("row_id", "BIGINT"), ("order_id", None), ("year", "INTEGER"), ("order_date", "DATE"),
+                  ("ship_date", "DATE"), ("ship_mode", None), ("customer_id", None), ("customer_name", None),
+                  ("segment", None), ("country", None), ("city", None), ("state", None), ("postal_code", "INTEGER"),
+                  ("region", None), ("product_id", None), ("category", None), ("sub_category", None),
+                  ("product_name", None), ("sales", "M4"), ("quantity", "INTEGER"), ("discount", "M2"),
+                  ("profit", "M4")]
+
+
+def _typed(i: int, typ: str | None, strict: bool) -> str:
+    t = f"f[{i}]"
+    if typ is None:
+        return t
+    if typ == "DATE":
+        return _date(t)
+    if typ == "M4":
+        return _money(t, 12, 4)
+    if typ == "M2":
+        return _money(t, 5, 2)
+    return _whole(t, typ, strict)
+
+
+def _export_fields_cte() -> str:
+    return f"""
+WITH split AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '{_FIELD_RE}(,{_FIELD_RE})*') AS well_formed,
+         list_transform(regexp_extract_all(',' || line, ',{_FIELD_RE}', 1), lambda x: {_unquote('x')}) AS f
+  FROM export_lines WHERE line_no > 1
+)"""
+
+
+def _typed_lines(strict: bool) -> str:
+    cols = ",\n  ".join(f"{_typed(i + 1, typ, strict)} AS {name}" for i, (name, typ) in enumerate(_STAGING_TYPES))
+    errors = " + ".join(
+        f"CAST(f[{i + 1}] IS NOT NULL AND ({_typed(i + 1, typ, strict)}) IS NULL AS INTEGER)"
+        for i, (name, typ) in enumerate(_STAGING_TYPES) if typ is not None
+    )
+    return f"""{_export_fields_cte()},
+typed AS (
+  SELECT file_name, line_no, well_formed, len(f) AS n_fields,
+  {cols},
+  {errors} AS conform_errors
+  FROM split
+)"""
+
+
+READ_CSV_TYPED_SQL = (_typed_lines(strict=True) + """
+SELECT file_name, line_no, """ + ", ".join(n for n, _ in _STAGING_TYPES) + """
+FROM typed WHERE well_formed AND n_fields = 22 AND conform_errors = 0
+""")
+
+CONFORM_SCHEMA_SQL = (_typed_lines(strict=False) + """
+SELECT file_name, line_no, """ + ", ".join(n for n, _ in _STAGING_TYPES) + """, conform_errors
+FROM typed WHERE n_fields = 22
+""")
+
+PARSE_DATES_SQL = (_export_fields_cte() + f"""
+, d AS (SELECT file_name, line_no, f[4] AS order_date_text, f[5] AS ship_date_text FROM split)
+SELECT file_name, line_no, order_date_text, ship_date_text, {_date('order_date_text')} AS order_date,
+       {_date('ship_date_text')} AS ship_date,
+       (order_date_text IS NOT NULL AND ({_date('order_date_text')}) IS NULL)
+       OR (ship_date_text IS NOT NULL AND ({_date('ship_date_text')}) IS NULL) AS date_error
+FROM d
+""")
+
+NORMALIZE_COLUMN_NAMES_SQL = f"""
+WITH h AS (
+  SELECT file_name,
+         list_transform(regexp_extract_all(',' || line, ',{_FIELD_RE}', 1), lambda x: {_unquote('x')}) AS f
+  FROM export_lines WHERE line_no = 1
+),
+cols AS (
+  SELECT file_name, CAST(generate_subscripts(f, 1) AS INTEGER) AS position, unnest(f) AS header FROM h
+),
+named AS (
+  SELECT file_name, position, header,
+         regexp_replace(lower(trim(coalesce(header, ''))), '[ -]', '_', 'g') AS column_name FROM cols
+)
+SELECT * FROM named WHERE file_name NOT IN (
+  SELECT file_name FROM named GROUP BY file_name, column_name HAVING count(*) > 1)
+"""
+
+# The load over CSV staging rows with no earlier dimensions, then the report.
+_CSV_LOAD_CTES = (
+    STAR_LOAD_CTES.replace(
+        "WITH\nraw_lines AS (",
+        _typed_lines(strict=True).lstrip()
+        + ",\ncsv_staging AS (SELECT " + ", ".join(n for n, _ in _STAGING_TYPES)
+        + " FROM typed WHERE well_formed AND n_fields = 22 AND conform_errors = 0),\nraw_lines AS (",
+    )
+    .replace("FROM order_lines", "FROM csv_staging")
+    .replace("FROM customer_dim c", "FROM (SELECT * FROM customer_dim WHERE false) c")
+    .replace("FROM location_dim c", "FROM (SELECT * FROM location_dim WHERE false) c")
+    .replace("FROM product_dim c", "FROM (SELECT * FROM product_dim WHERE false) c")
+)
+
+CSV_CATEGORY_REPORT_SQL = _CSV_LOAD_CTES + CATEGORY_REPORT_SQL[len(STAR_LOAD_CTES):]
