@@ -84,22 +84,27 @@ def load_fact_sales(lines: DataFrame) -> DataFrame:
     return lines.select(*FACT_COLUMNS)
 
 
-# Fact value rules; a NULL value passes a range rule.
-RANGE_RULES: dict[str, Column] = {
-    "range_sales": F.col("sales") < 0,
-    "range_quantity": F.col("quantity") <= 0,
-    "range_discount": (F.col("discount") < 0) | (F.col("discount") > 1),
-}
+RANGE_RULE_NAMES = ["range_sales", "range_quantity", "range_discount"]
+
+
+def range_rules() -> dict[str, Column]:
+    """Fact value rules as conditions that hold for a breaking line; a NULL
+    value passes a range rule."""
+    return {
+        "range_sales": F.col("sales") < 0,
+        "range_quantity": F.col("quantity") <= 0,
+        "range_discount": (F.col("discount") < 0) | (F.col("discount") > 1),
+    }
 
 
 def fact_rule_names() -> list[str]:
-    return sorted([f"not_null_{c}" for c in FACT_REQUIRED] + list(RANGE_RULES))
+    return sorted([f"not_null_{c}" for c in FACT_REQUIRED] + RANGE_RULE_NAMES)
 
 
 def broken_rules(df: DataFrame) -> Column:
     """Sorted array of the fact rules a line breaks (empty when it keeps all)."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in FACT_REQUIRED]
-    checks += [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RANGE_RULES.items()]
+    checks += [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in range_rules().items()]
     return F.array_sort(F.filter(F.array(*checks), lambda r: r.isNotNull()))
 
 

@@ -70,3 +70,25 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, the way ``--py-files``
+    does: zip it once per Spark context and add the zip to the context."""
+    import zipfile
+    from pathlib import Path
+
+    ctx = spark.sparkContext
+    if id(ctx) in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    target = os.path.join(tempfile.mkdtemp(prefix="retail_mart-pkg-"), "retail_mart.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                zf.write(path, os.path.join("retail_mart", str(path.relative_to(pkg))))
+    ctx.addPyFile(target)
+    _SHIPPED.add(id(ctx))
