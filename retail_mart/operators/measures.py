@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_mart.functions import divide_or_zero
 from retail_mart.schema import MONEY_SUM
+from retail_mart.session import materialize
 
 
 def _apply_filters(df: DataFrame, filters: Mapping[str, Sequence] | None) -> DataFrame:
@@ -105,43 +106,39 @@ def approx_total_orders(df: DataFrame, by: Sequence[str] = ("region", "order_yea
 # ---------------------------------------------------------------- calendar
 
 
-def month_bounds(df: DataFrame, date_col: str = "order_date") -> tuple[dt.date, dt.date] | None:
-    """First days of the earliest and latest month of ``date_col`` (one
-    global aggregate; only its two values reach the driver)."""
-    row = df.agg(F.min(F.trunc(date_col, "month")), F.max(F.trunc(date_col, "month"))).first()
-    return None if row[0] is None else (row[0], row[1])
-
-
-def day_bounds(df: DataFrame, date_col: str = "order_date") -> tuple[dt.date, dt.date] | None:
-    row = df.agg(F.min(date_col), F.max(date_col)).first()
-    return None if row[0] is None else (row[0], row[1])
-
-
 def _calendar(groups: DataFrame, lo: dt.date, hi: dt.date, step: str, name: str) -> DataFrame:
     """Each group row repeated for every period from ``lo`` to ``hi``."""
     seq = F.sequence(F.lit(lo), F.lit(hi), F.expr(f"interval 1 {step}"))
     return groups.select("*", F.explode(seq).alias(name))
 
 
-def monthly_sales(df: DataFrame, by: Sequence[str] = (), non_null_groups: bool = True,
-                  bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+def _bounds(table: DataFrame, col: str) -> tuple[dt.date, dt.date] | None:
+    row = table.agg(F.min(col), F.max(col)).first()
+    return None if row[0] is None else (row[0], row[1])
+
+
+def monthly_sales(df: DataFrame, by: Sequence[str] = (), non_null_groups: bool = True) -> DataFrame:
     """Sales per group and calendar month over a gap-free month calendar
     from the earliest to the latest order month of the whole input.
 
     Returns ``by`` columns, ``month`` (first day), ``month_end`` (last day)
-    and ``sales`` (NULL for a month without lines).
+    and ``sales`` (NULL for a month without lines). The lines are read
+    once: the monthly sums are materialized, and the calendar's bounds and
+    the result both come from them.
     """
     by = list(by)
-    bounds = bounds or month_bounds(df)
-    if non_null_groups:
-        for c in by:
-            df = df.where(F.col(c).isNotNull())
     month = F.trunc("order_date", "month")
-    sums = df.where(F.col("order_date").isNotNull()).groupBy(*by, month.alias("month")).agg(
-        F.sum("sales").cast(MONEY_SUM).alias("sales")
+    sums = materialize(
+        df.where(F.col("order_date").isNotNull())
+        .groupBy(*by, month.alias("month"))
+        .agg(F.sum("sales").cast(MONEY_SUM).alias("sales"))
     )
+    bounds = _bounds(sums, "month")
+    if non_null_groups:
+        for c in by:
+            sums = sums.where(F.col(c).isNotNull())
     if bounds is None:
-        return sums.select(*by, "month", F.last_day("month").alias("month_end"), "sales").limit(0)
+        return sums.select(*by, "month", F.last_day("month").alias("month_end"), "sales")
     groups = sums.select(*by).distinct() if by else sums.sparkSession.range(1).select()
     spine = _calendar(groups, bounds[0], bounds[1], "month", "month")
     out = spine.join(sums, on=[*by, "month"], how="left")
@@ -178,10 +175,12 @@ def sales_ytd(df: DataFrame, by: Sequence[str] = (), grain: str = "day", filters
     df = _apply_filters(df, filters)
     if grain == "month":
         return with_month_measures(monthly_sales(df, by), by).select(*by, "month_end", "sales_ytd")
-    bounds = day_bounds(df)
-    daily = df.where(F.col("order_date").isNotNull()).groupBy(*by, "order_date").agg(F.sum("sales").alias("sales"))
+    daily = materialize(
+        df.where(F.col("order_date").isNotNull()).groupBy(*by, "order_date").agg(F.sum("sales").alias("sales"))
+    )
+    bounds = _bounds(daily, "order_date")
     if bounds is None:
-        return daily.select(*by, "order_date", F.col("sales").cast(MONEY_SUM).alias("sales_ytd")).limit(0)
+        return daily.select(*by, "order_date", F.col("sales").cast(MONEY_SUM).alias("sales_ytd"))
     groups = daily.select(*by).distinct() if by else daily.sparkSession.range(1).select()
     spine = _calendar(groups, bounds[0], bounds[1], "day", "order_date")
     full = spine.join(daily, on=[*by, "order_date"], how="left")
@@ -212,6 +211,6 @@ def monthly_kpi_dashboard(df: DataFrame, by: Sequence[str] = ("category",), filt
     a gap-free month calendar spanning the whole input."""
     by = list(by)
     df = _apply_filters(df, filters)
-    monthly = monthly_sales(df, by, bounds=month_bounds(df))
+    monthly = monthly_sales(df, by)
     return with_month_measures(monthly, by).select(*by, "month_end", "sales", "sales_ytd", "sales_previous_month",
                                                    "sales_growth_mom")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retail_mart.functions import divide_or_null
 from retail_mart.operators.star import join_products
 from retail_mart.schema import MONEY_SUM
+from retail_mart.session import materialize
 
 
 def money_sum(col: str) -> Column:
@@ -194,20 +195,27 @@ def seasonality_share(df: DataFrame, months: Sequence[int] = (11, 12)) -> DataFr
 
 def ship_mode_summary(df: DataFrame) -> DataFrame:
     """Per ship mode: distinct orders, their share of all orders, average
-    shipping days and average order value."""
-    total_orders = df.agg(F.count_distinct("order_id")).first()[0]
-    modes = df.groupBy("ship_mode").agg(
+    shipping days and average order value.
+
+    One pass: a rollup yields the per-mode rows and the grand total of
+    distinct orders together; the share divides by that total through a
+    window over the handful of aggregated rows.
+    """
+    rolled = df.rollup("ship_mode").agg(
+        F.grouping("ship_mode").alias("__total"),
         F.count_distinct("order_id").alias("n_orders"),
         F.avg("shipping_days").alias("avg_shipping_days"),
         F.sum("sales").alias("__sales"),
     )
-    return modes.select(
+    total = F.max(F.when(F.col("__total") == 1, F.col("n_orders"))).over(Window.partitionBy())
+    return rolled.select(
         "ship_mode",
         "n_orders",
-        divide_or_null(F.col("n_orders"), F.lit(total_orders)).alias("order_share"),
+        divide_or_null(F.col("n_orders"), total).alias("order_share"),
         F.col("avg_shipping_days").cast("double"),
         divide_or_null(F.col("__sales"), F.col("n_orders")).alias("aov"),
-    )
+        "__total",
+    ).where(F.col("__total") == 0).drop("__total")
 
 
 def segment_summary(df: DataFrame) -> DataFrame:
@@ -241,18 +249,17 @@ def quantity_summary(df: DataFrame, bundle_above: int = 5) -> DataFrame:
 def monthly_trend(df: DataFrame) -> DataFrame:
     """Sales and profit per calendar month, labelled by the month's last day,
     for every month from the first to the last order month; a month without
-    lines shows 0."""
-    from retail_mart.operators.measures import month_bounds
-
+    lines shows 0. The lines are read once (the monthly sums are
+    materialized and give the calendar's bounds)."""
     month = F.trunc("order_date", "month")
-    sums = df.where(F.col("order_date").isNotNull()).groupBy(month.alias("month")).agg(
+    sums = materialize(df.where(F.col("order_date").isNotNull()).groupBy(month.alias("month")).agg(
         F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
-    )
-    bounds = month_bounds(df)
-    if bounds is None:
-        spine = sums.select("month").limit(0)
+    ))
+    row = sums.agg(F.min("month"), F.max("month")).first()
+    if row[0] is None:
+        spine = sums.select("month")
     else:
-        seq = F.sequence(F.lit(bounds[0]), F.lit(bounds[1]), F.expr("interval 1 month"))
+        seq = F.sequence(F.lit(row[0]), F.lit(row[1]), F.expr("interval 1 month"))
         spine = df.sparkSession.range(1).select(F.explode(seq).alias("month"))
     out = spine.join(sums, on="month", how="left")
     return out.select(

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.session import materialize
+
 
 CORRELATION_COLUMNS = ("sales", "quantity", "discount", "profit", "shipping_days", "profit_margin")
 BOX_COLUMNS = ("sales", "profit", "discount")
@@ -88,6 +90,7 @@ def boxplot_stats(df: DataFrame, cols: Sequence[str] = BOX_COLUMNS, whis: float
     with the fences as literals.
     """
     cols = list(cols)
+    df = materialize(df.select(*[_d(c).alias(c) for c in cols]))
     stats = _quartiles(df, cols, exact=True)
     aggs = []
     for c in cols:
@@ -127,6 +130,7 @@ def approx_boxplot_stats(df: DataFrame, cols: Sequence[str] = BOX_COLUMNS, accur
 def outlier_rows(df: DataFrame, col: str = "sales", whis: float = 1.5, id_col: str = "row_id") -> DataFrame:
     """Lines whose value lies strictly beyond the box-plot fences, marked
     'low' or 'high'."""
+    df = materialize(df.select(id_col, _d(col).alias(col)))
     s = _quartiles(df, [col], exact=True)[col]
     x = _d(col)
     if s["q1"] is None:
@@ -155,6 +159,7 @@ def histogram(df: DataFrame, cols: Sequence[str] = DISTRIBUTION_COLUMNS, bins: i
     """Equal-width histograms over [min, max] (widened by 0.5 each side for
     a constant column); the last bin is closed, empty bins are kept."""
     cols = list(cols)
+    df = materialize(df.select(*[_d(c).alias(c) for c in cols]))
     ranges = _ranges(df, cols)
     present = [c for c in cols if ranges[c][0] is not None]
     spark = df.sparkSession
@@ -201,12 +206,23 @@ def kde_density(df: DataFrame, cols: Sequence[str] = DISTRIBUTION_COLUMNS, grids
     partial sums per task are shuffled.
     """
     cols = list(cols)
-    ranges = _ranges(df, cols)
-    usable = {c: r for c, r in ranges.items() if r[2] and r[2] >= 2 and r[3] and r[0] != r[1]}
     schema = "column_name string, i int, x double, density double, scaled_count double"
+    counts = materialize(_long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")))
+    first = {r["column_name"]: r for r in counts.groupBy("column_name").agg(
+        F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("mean"),
+        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    mean_of = {c: r["mean"] for c, r in first.items()}
+    ss = {} if not mean_of else {r["column_name"]: r["ss"] for r in counts.groupBy("column_name").agg(
+        F.sum(F.col("w") * (F.col("value") - F.create_map(*[x for c, m in mean_of.items() for x in (
+            F.lit(c), F.lit(m))])[F.col("column_name")]) ** 2).alias("ss")).collect()}
+    usable = {}
+    for c, r in first.items():
+        n = r["n"]
+        if n >= 2 and r["lo"] != r["hi"] and ss.get(c, 0) > 0:
+            usable[c] = (r["lo"], r["hi"], n, math.sqrt(ss[c] / (n - 1)))
     if not usable:
         return df.sparkSession.createDataFrame([], schema)
-    vals = _long_values(df, list(usable)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
+    vals = counts.where(F.col("column_name").isin(list(usable)))
 
     def lit_map(f):
         return F.create_map(*[x for c, r in usable.items() for x in (F.lit(c), F.lit(float(f(r))))])[F.col(
@@ -221,9 +237,8 @@ def kde_density(df: DataFrame, cols: Sequence[str] = DISTRIBUTION_COLUMNS, grids
     xi = F.col("a") + F.col("i") * (F.col("b") - F.col("a")) / (gridsize - 1)
     z = (xi - F.col("value")) / F.col("h")
     kern = F.col("w") * F.exp(-0.5 * z * z)
-    sums = expanded.groupBy("column_name", "i").agg(
-        F.sum(kern).alias("k"), F.first("a").alias("a"), F.first("b").alias("b"), F.first("n").alias("n"),
-        F.first("h").alias("h"))
+    sums = expanded.groupBy("column_name", "i").agg(F.sum(kern).alias("k")).select(
+        "column_name", "i", "k", lo.alias("a"), hi.alias("b"), n.alias("n"), h.alias("h"))
     x = F.col("a") + F.col("i") * (F.col("b") - F.col("a")) / (gridsize - 1)
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     return sums.select(

@@ -26,7 +26,7 @@ from retail_mart.operators.star import (
     split_fact_rules,
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
-from retail_mart.session import local_path
+from retail_mart.session import local_path, materialize
 
 
 @dataclass
@@ -38,12 +38,21 @@ class LoadResult:
     quarantine: DataFrame
 
 
-def build_star(raw_lines: DataFrame, existing: dict[str, DataFrame] | None = None) -> LoadResult:
+def build_star(raw_lines: DataFrame, existing: dict[str, DataFrame] | None = None,
+               materialize_lines: bool = True) -> LoadResult:
     """Declare the load: clean the lines, upsert the three dimensions over
     ``existing`` (customers, locations, products), and split the cleaned
-    lines into fact lines and quarantined rule breakers."""
+    lines into fact lines and quarantined rule breakers.
+
+    The cleaned lines feed the fact, the quarantine and all three
+    dimensions, so they are written once to the shared checkpoint folder
+    (``materialize_lines``) and every branch reads that copy rather than
+    repeating the two cleaning shuffles.
+    """
     existing = existing or {}
     lines = clean_staging(raw_lines)
+    if materialize_lines:
+        lines = materialize(lines)
     fact, quarantine = split_fact_rules(lines)
     star = Star(
         fact=fact,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC dates, adaptive query
 # execution (partition coalescing and skew-join splitting), and Arrow for
@@ -34,7 +34,8 @@ def build_session(app_name: str = "retail_mart", master: str | None = None, **co
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables: the cluster's
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``, which is also where ``DataFrame.checkpoint``
+    writes.
 
     Only a local-mode session without the setting gets a fresh private
     folder (and the setting is filled in); on a cluster a machine-local
@@ -47,10 +48,20 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         root = tempfile.mkdtemp(prefix="retail_mart-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy, cutting its lineage: later passes read the copy
+    instead of recomputing the plan, and a lost executor costs a re-read,
+    not a recomputation."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under :func:`work_root` for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -60,7 +71,7 @@ def ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Use ``path`` as the checkpoint folder unless the session already names one."""
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    work_root(spark)
 
 
 def local_path(path: str) -> str:
