@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # character forms runs of its own, which are kept unchanged.
 _WORD_OR_GAP = r"([\p{L}\p{N}]+|[^\p{L}\p{N}]+)"
 _WORD_START = r"^[\p{L}\p{N}]"
+# Text already in title form: every word (a maximal run of letters and
+# digits) starts with an upper-case letter or a digit and continues in
+# lower-case letters or digits.
+_ALREADY_TITLED = r"^(?:[^\p{L}\p{N}]|[\p{Lu}\p{Nd}][\p{Ll}\p{Nd}]*+(?![\p{L}\p{N}]))*$"
 
 
 def title_case(col: Column) -> Column:
@@ -19,7 +23,8 @@ def title_case(col: Column) -> Column:
     not a letter or digit starts a new word: ``' ART-supplies a/v'`` becomes
     ``'Art-Supplies A/V'``. NULL stays NULL; the function is idempotent.
     """
-    tokens = F.regexp_extract_all(F.trim(col), F.lit(_WORD_OR_GAP), 1)
+    trimmed = F.trim(col)
+    tokens = F.regexp_extract_all(trimmed, F.lit(_WORD_OR_GAP), 1)
     cased = F.transform(
         tokens,
         lambda t: F.when(
@@ -27,4 +32,5 @@ def title_case(col: Column) -> Column:
             F.concat(F.upper(t.substr(F.lit(1), F.lit(1))), F.lower(t.substr(F.lit(2), F.length(t)))),
         ).otherwise(t),
     )
-    return F.when(col.isNotNull(), F.array_join(cased, ""))
+    # Most values are already titled; they skip the word-by-word rewrite.
+    return F.when(trimmed.rlike(_ALREADY_TITLED), trimmed).when(col.isNotNull(), F.array_join(cased, ""))

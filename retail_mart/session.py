@@ -53,13 +53,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from
-    the written copy, cutting its lineage: later passes read the copy
-    instead of recomputing the plan, and a lost executor costs a re-read,
-    not a recomputation."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and
+    continue from the written copy.
+
+    This cuts the lineage: later passes read the copy (only the columns
+    they use) instead of recomputing the plan, and a lost executor costs a
+    re-read, not a recomputation.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
