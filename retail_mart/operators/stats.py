@@ -29,34 +29,45 @@ def _d(c: str) -> Column:
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` (diagonal
-    included) in one pass. Each pair uses the rows where both values are
-    present; a constant column or fewer than two rows gives NULL."""
+    included). Each pair uses the rows where both values are present; a
+    constant column or fewer than two rows gives NULL.
+
+    Two passes over the projected columns: the first finds each column's
+    mean; the second sums centred values, their squares and cross products
+    per pair (plain sums, which aggregate fast and stay accurate because
+    the values are centred).
+    """
     cols = list(cols)
-    aggs, cells = [], []
+    vals = materialize(df.select(*[_d(c).alias(c) for c in cols]))
+    means = vals.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    centred = {c: F.col(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
+    aggs = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             if j < i:
                 continue
+            both = F.col(x).isNotNull() & F.col(y).isNotNull()
+            cx, cy = F.when(both, centred[x]), F.when(both, centred[y])
             k = f"{i}_{j}"
-            aggs += [
-                F.regr_sxy(_d(y), _d(x)).alias(f"sxy_{k}"),
-                F.regr_sxx(_d(y), _d(x)).alias(f"sxx_{k}"),
-                F.regr_syy(_d(y), _d(x)).alias(f"syy_{k}"),
-                F.regr_count(_d(y), _d(x)).alias(f"n_{k}"),
-            ]
-    wide = df.agg(*aggs)
+            aggs += [F.count_if(both).alias(f"n_{k}"), F.sum(cx).alias(f"sx_{k}"), F.sum(cy).alias(f"sy_{k}"),
+                     F.sum(cx * cx).alias(f"sxx_{k}"), F.sum(cy * cy).alias(f"syy_{k}"),
+                     F.sum(cx * cy).alias(f"sxy_{k}")]
+    sums = vals.agg(*aggs).first()
+    rows = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             k = f"{min(i, j)}_{max(i, j)}"
-            denom = F.sqrt(F.col(f"sxx_{k}") * F.col(f"syy_{k}"))
-            corr = F.when(
-                (F.col(f"n_{k}") >= 2) & (F.col(f"sxx_{k}") > 0) & (F.col(f"syy_{k}") > 0),
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy_{k}") / denom)),
-            )
-            if i == j:
-                corr = F.when(corr.isNotNull(), F.lit(1.0))
-            cells.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*cells)))
+            n = sums[f"n_{k}"]
+            corr = None
+            if n >= 2:
+                sx, sy = sums[f"sx_{k}"], sums[f"sy_{k}"]
+                vxx = sums[f"sxx_{k}"] - sx * sx / n
+                vyy = sums[f"syy_{k}"] - sy * sy / n
+                cxy = sums[f"sxy_{k}"] - sx * sy / n
+                if vxx > 0 and vyy > 0:
+                    corr = 1.0 if i == j else max(-1.0, min(1.0, cxy / math.sqrt(vxx * vyy)))
+            rows.append((x, y, corr))
+    return df.sparkSession.createDataFrame(rows, "col_x string, col_y string, corr double")
 
 
 def _quartiles(df: DataFrame, cols: Sequence[str], exact: bool, accuracy: int = 10000) -> dict[str, dict]:
@@ -224,27 +235,46 @@ def kde_density(df: DataFrame, cols: Sequence[str] = DISTRIBUTION_COLUMNS, grids
         return df.sparkSession.createDataFrame([], schema)
     vals = counts.where(F.col("column_name").isin(list(usable)))
 
-    def lit_map(f):
-        return F.create_map(*[x for c, r in usable.items() for x in (F.lit(c), F.lit(float(f(r))))])[F.col(
-            "column_name")]
-
-    lo, hi = lit_map(lambda r: r[0]), lit_map(lambda r: r[1])
-    n = lit_map(lambda r: r[2])
-    h = lit_map(lambda r: r[3] * r[2] ** (-0.2))
-    grid = F.explode(F.sequence(F.lit(0), F.lit(gridsize - 1))).alias("i")
-    expanded = vals.select("column_name", "value", "w", lo.alias("a"), hi.alias("b"), n.alias("n"), h.alias("h"),
-                           grid)
-    xi = F.col("a") + F.col("i") * (F.col("b") - F.col("a")) / (gridsize - 1)
-    z = (xi - F.col("value")) / F.col("h")
-    kern = F.col("w") * F.exp(-0.5 * z * z)
-    sums = expanded.groupBy("column_name", "i").agg(F.sum(kern).alias("k")).select(
-        "column_name", "i", "k", lo.alias("a"), hi.alias("b"), n.alias("n"), h.alias("h"))
-    x = F.col("a") + F.col("i") * (F.col("b") - F.col("a")) / (gridsize - 1)
+    params = {c: (float(r[0]), float(r[1]), float(r[2]), float(r[3] * r[2] ** (-0.2))) for c, r in usable.items()}
+    partial = vals.mapInPandas(partial_kernel_sums(params, gridsize), "column_name string, i int, k double")
+    sums = partial.groupBy("column_name", "i").agg(F.sum("k").alias("k"))
+    rows = []
+    spark = df.sparkSession
+    for c, (a, b, n, h) in params.items():
+        for i in range(gridsize):
+            rows.append((c, i, a + i * ((b - a) / (gridsize - 1)), n, h, (b - a)))
+    grid = spark.createDataFrame(rows, "column_name string, i int, x double, n double, h double, span double")
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    return sums.select(
-        "column_name", F.col("i").cast("int"), x.alias("x"), density.alias("density"),
-        (density * F.col("n") * (F.col("b") - F.col("a")) / bins).alias("scaled_count"),
-    )
+    return grid.join(sums, ["column_name", "i"], "left").select(
+        "column_name", "i", "x", density.alias("density"), (density * F.col("n") * F.col("span") / bins).alias(
+            "scaled_count"))
+
+
+def partial_kernel_sums(params: dict[str, tuple[float, float, float, float]], gridsize: int):
+    """Per task: the weighted Gaussian kernel sums of the task's distinct
+    values at every grid point, as ``gridsize`` rows per column. Values are
+    processed in blocks, so memory stays at one block by ``gridsize``."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        grids = {c: a + np.arange(gridsize) * ((b - a) / (gridsize - 1)) for c, (a, b, _, _) in params.items()}
+        acc = {c: np.zeros(gridsize) for c in params}
+        for pdf in batches:
+            for c, part in pdf.groupby("column_name"):
+                h = params[c][3]
+                v, w = part["value"].to_numpy(), part["w"].to_numpy(dtype=float)
+                for start in range(0, len(v), 4096):
+                    z = (grids[c][:, None] - v[None, start:start + 4096]) / h
+                    acc[c] += np.exp(-0.5 * z * z) @ w[start:start + 4096]
+        yield pd.DataFrame({
+            "column_name": [c for c in params for _ in range(gridsize)],
+            "i": np.tile(np.arange(gridsize, dtype=np.int32), len(params)),
+            "k": np.concatenate([acc[c] for c in params]) if params else np.zeros(0),
+        })
+
+    return run
 
 
 SCATTER_PAIRS = {"sales_profit": ("sales", "profit"), "discount_profit": ("discount", "profit")}
