@@ -267,3 +267,47 @@ def monthly_trend(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"),
         F.coalesce(F.col("profit"), F.lit(0)).cast(MONEY_SUM).alias("profit"),
     ).orderBy("month_end")
+
+
+def customer_order_history(df: DataFrame) -> DataFrame:
+    """Per customer: name and segment, first and last order date, distinct
+    orders, lines, sales, profit and average order value (sales per order).
+    Lines without a customer id are left out."""
+    return (
+        df.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max_by("customer_name", "row_id").alias("customer_name"),
+            F.max_by("segment", "row_id").alias("segment"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_id").alias("n_orders"),
+            F.count(F.lit(1)).alias("n_lines"),
+            money_sum_or_zero("sales").alias("sales"),
+            money_sum_or_zero("profit").alias("profit"),
+        )
+        .withColumn("aov", divide_or_null(F.col("sales"), F.col("n_orders")))
+    )
+
+
+def group_monthly_trend(df: DataFrame, key: str = "state") -> DataFrame:
+    """Sales and profit per group and calendar month over a gap-free month
+    calendar spanning the whole input (0 for a month without lines); lines
+    with a NULL group value are left out."""
+    month = F.trunc("order_date", "month")
+    sums = materialize(df.where(F.col("order_date").isNotNull()).groupBy(key, month.alias("month")).agg(
+        F.sum("sales").alias("sales"), F.sum("profit").alias("profit")))
+    row = sums.agg(F.min("month"), F.max("month")).first()
+    sums = sums.where(F.col(key).isNotNull())
+    if row[0] is None:
+        spine = sums.select(key, "month")
+    else:
+        seq = F.sequence(F.lit(row[0]), F.lit(row[1]), F.expr("interval 1 month"))
+        spine = sums.select(key).distinct().select(key, F.explode(seq).alias("month"))
+    out = spine.join(sums, on=[key, "month"], how="left")
+    return out.select(
+        key,
+        F.last_day("month").alias("month_end"),
+        F.coalesce(F.col("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"),
+        F.coalesce(F.col("profit"), F.lit(0)).cast(MONEY_SUM).alias("profit"),
+    )

@@ -8,8 +8,10 @@ output and a rerun produces the same tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
+from pathlib import Path
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from retail_mart.operators.star import (
     split_fact_rules,
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
-from retail_mart.session import local_path, materialize
+from retail_mart.session import local_path, materialize, work_root
 
 
 @dataclass
@@ -107,6 +109,7 @@ def write_star(result: LoadResult, run_dir: str) -> None:
     folders and a date range skips files by their min/max statistics.
     """
     star = result.star
+    result.lines.write.mode("overwrite").parquet(f"{run_dir}/clean_lines")
     star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers")
     star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations")
     star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products")
@@ -164,3 +167,86 @@ def analysis_frame(star: Star) -> DataFrame:
     """
     wide = add_profit_margin(add_shipping_days(denormalize(star)))
     return wide.select(*ANALYSIS_COLUMNS)
+
+
+# ------------------------------------------------------ published loads
+
+_CODE_HASH: list[str] = []
+
+
+def _code_hash() -> str:
+    """Hash of this package's source, so a published load is reused only by
+    the code that wrote it."""
+    if not _CODE_HASH:
+        h = hashlib.sha256()
+        pkg = Path(__file__).resolve().parent.parent
+        for path in sorted(pkg.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                h.update(str(path.relative_to(pkg)).encode())
+                h.update(path.read_bytes())
+        _CODE_HASH.append(h.hexdigest())
+    return _CODE_HASH[0]
+
+
+INPUT_TABLES = ("order_lines", "customer_dim", "location_dim", "product_dim")
+
+
+def input_fingerprint(folder: str, names=INPUT_TABLES) -> str | None:
+    """Fingerprint of the input tables (file names, sizes, modification
+    times) and of this code, or None for a folder that is not on a local
+    or mounted file system."""
+    if "://" in folder and not folder.startswith("file:"):
+        return None
+    root = local_path(folder)
+    h = hashlib.sha256(_code_hash().encode())
+    for name in names:
+        p = os.path.join(root, f"{name}.parquet")
+        if not os.path.exists(p):
+            h.update(f"{name}:absent".encode())
+            continue
+        files = [p] if os.path.isfile(p) else sorted(
+            os.path.join(d, f) for d, _, fs in os.walk(p) for f in fs)
+        for f in files:
+            st = os.stat(f)
+            h.update(f"{os.path.relpath(f, root)}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:24]
+
+
+def latest_complete_run(root: str) -> str | None:
+    path = local_path(root)
+    if not os.path.isdir(path):
+        return None
+    runs = [d for d in os.listdir(path) if d.startswith("run-") and is_complete(f"{root}/{d}")]
+    if not runs:
+        return None
+    runs.sort(key=lambda d: os.path.getmtime(os.path.join(path, d, "manifest")))
+    return f"{root.rstrip('/')}/{runs[-1]}"
+
+
+def read_load(spark: SparkSession, run_dir: str) -> LoadResult:
+    """A published load read back: cleaned lines, star and quarantine."""
+    return LoadResult(lines=spark.read.parquet(f"{run_dir}/clean_lines"), star=read_star(spark, run_dir),
+                      quarantine=spark.read.parquet(f"{run_dir}/quarantine"))
+
+
+def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
+                   existing: dict[str, DataFrame] | None) -> LoadResult:
+    """The load of ``folder``'s tables, built and published once and then
+    read back by every later job over the same, unchanged inputs.
+
+    Published loads live in the shared work folder under the inputs'
+    fingerprint; when the inputs or this code change, the fingerprint
+    changes and the load is rebuilt. Inputs that cannot be fingerprinted
+    are loaded without publishing.
+    """
+    key = input_fingerprint(folder)
+    if key is None:
+        return build_star(raw_lines, existing)
+    root = f"{work_root(spark)}/published/{key}"
+    run = latest_complete_run(root)
+    if run is None:
+        result = build_star(raw_lines, existing)
+        run = f"{root}/run-{uuid.uuid4().hex[:12]}"
+        write_star(result, run)
+        _publish(spark, run, {})
+    return read_load(spark, run)

@@ -641,3 +641,24 @@ _CSV_LOAD_CTES = (
 )
 
 CSV_CATEGORY_REPORT_SQL = _CSV_LOAD_CTES + CATEGORY_REPORT_SQL[len(STAR_LOAD_CTES):]
+
+# --------------------------------------------------------- further reports
+
+CUSTOMER_ORDER_HISTORY_SQL = over_star("""
+SELECT customer_id, arg_max(customer_name, row_id) AS customer_name, arg_max(segment, row_id) AS segment,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT order_id) AS n_orders, count(*) AS n_lines,
+       CAST(coalesce(sum(sales), 0) AS DECIMAL(22,4)) AS sales, CAST(coalesce(sum(profit), 0) AS DECIMAL(22,4)) AS profit,
+       CAST(coalesce(sum(sales), 0) AS DOUBLE) / NULLIF(count(DISTINCT order_id), 0) AS aov
+FROM frame WHERE customer_id IS NOT NULL GROUP BY customer_id
+""")
+
+STATE_MONTHLY_TREND_SQL = over_star(_MONTH_SPINE + """,
+sums AS (SELECT state, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales) AS sales,
+                sum(profit) AS profit
+         FROM frame WHERE state IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+grid AS (SELECT s.state, m.month FROM (SELECT DISTINCT state FROM sums) s, months m)
+SELECT g.state, last_day(g.month) AS month_end, CAST(coalesce(s.sales, 0) AS DECIMAL(22,4)) AS sales,
+       CAST(coalesce(s.profit, 0) AS DECIMAL(22,4)) AS profit
+FROM grid g LEFT JOIN sums s ON s.state = g.state AND s.month = g.month
+""")

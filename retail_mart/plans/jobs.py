@@ -32,8 +32,10 @@ def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_load(spark: SparkSession, folder: str) -> etl.LoadResult:
-    """The load declared over the folder's lines and previous dimensions."""
-    return etl.build_star(read_order_lines(spark, folder), read_dimensions(spark, folder))
+    """The load of the folder's lines over its previous dimensions: built
+    and published once per unchanged input, then read back by every report
+    (the way reports read the warehouse's star schema)."""
+    return etl.published_load(spark, folder, read_order_lines(spark, folder), read_dimensions(spark, folder))
 
 
 def frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,3 +391,11 @@ def csv_category_report_job(spark: SparkSession, folder: str) -> DataFrame:
     staging = sinks.write_staging(good.select(*STAGING_COLUMNS), f"{run}/staging")
     _, star = etl.load_star_schema(spark, staging, None, f"{run}/star")
     return reports.category_report(star.fact, star.products)
+
+
+def customer_order_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_order_history(frame(spark, folder))
+
+
+def state_monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.group_monthly_trend(frame(spark, folder), "state")
