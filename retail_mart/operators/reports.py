@@ -236,13 +236,18 @@ def segment_summary(df: DataFrame) -> DataFrame:
 
 def quantity_summary(df: DataFrame, bundle_above: int = 5) -> DataFrame:
     """Median (interpolated) and mean line quantity, and the share of lines
-    above the bundle threshold. The exact median's buffer holds one entry
-    per distinct quantity, a small set."""
+    above the bundle threshold. The median is an exact order statistic
+    found with bounded memory."""
+    from retail_mart.operators.quantiles import exact_quantiles
+
     q = F.col("quantity")
-    return df.where(q.isNotNull()).agg(
-        F.percentile(q.cast("double"), F.lit(0.5)).alias("median_qty"),
-        F.avg(q.cast("double")).alias("mean_qty"),
-        divide_or_null(F.count_if(q > bundle_above), F.count(q)).alias("share_above"),
+    qty = materialize(df.select(q.cast("double").alias("quantity")).where(F.col("quantity").isNotNull()),
+                      "quantities")
+    median = exact_quantiles(qty, "quantity", [0.5])[0]
+    return qty.agg(
+        F.lit(median).cast("double").alias("median_qty"),
+        F.avg("quantity").alias("mean_qty"),
+        divide_or_null(F.count_if(F.col("quantity") > bundle_above), F.count("quantity")).alias("share_above"),
     )
 
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_mart.operators.quantiles import exact_quantiles
 from retail_mart.session import materialize
 
 
@@ -71,17 +72,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
 
 
 def _quartiles(df: DataFrame, cols: Sequence[str], exact: bool, accuracy: int = 10000) -> dict[str, dict]:
-    """min, q1, median, q3 and max of each column in one aggregate row."""
+    """min, q1, median, q3 and max of each column. Exact quartiles come from
+    bounded-memory order statistics (:mod:`quantiles`); approximate ones
+    from ``percentile_approx`` in the same pass as the extremes."""
     ps = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for c in cols:
         x = _d(c)
-        q = F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)
-        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), q.alias(f"{c}__q")]
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+        if not exact:
+            aggs.append(F.percentile_approx(x, ps, accuracy).alias(f"{c}__q"))
     row = df.agg(*aggs).first()
     out = {}
     for c in cols:
-        q = row[f"{c}__q"] or [None, None, None]
+        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]) if exact else (row[f"{c}__q"] or [None, None, None])
         out[c] = {"min": row[f"{c}__min"], "max": row[f"{c}__max"], "q1": q[0], "median": q[1], "q3": q[2]}
     return out
 
@@ -95,10 +99,10 @@ def boxplot_stats(df: DataFrame, cols: Sequence[str] = BOX_COLUMNS, whis: float
     """Tukey box figures per column: exact interpolated quartiles, extremes,
     whisker ends (furthest values within ``whis`` IQRs) and outlier count.
 
-    Pass 1 computes extremes and quartiles (exact ``percentile``, whose
-    buffer holds one entry per distinct value; ``approx_boxplot_stats`` is
-    the bounded-memory variant). Pass 2 finds whiskers and counts outliers
-    with the fences as literals.
+    The projected columns are materialized once; extremes come from one
+    aggregate, exact quartiles from bounded-memory order statistics, and a
+    last pass finds the whiskers and counts outliers with the fences as
+    literals.
     """
     cols = list(cols)
     df = materialize(df.select(*[_d(c).alias(c) for c in cols]))
