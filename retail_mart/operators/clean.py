@@ -64,19 +64,19 @@ def dedup_keep_lowest(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEY, id_col
     """Drop a row when another row with equal, non-NULL ``keys`` has a lower id.
 
     Rows with a NULL key column or id always stay, and rows tied at the
-    lowest id of their key all stay. The lowest id per key is a partial
-    aggregate (combined map-side), joined back on the key; adaptive execution
-    splits the join if one key is hot.
+    lowest id of their key all stay. Rows with a NULL key bypass the
+    duplicate check entirely (so they never gather in one join partition);
+    for the others the lowest id per key is a partial aggregate (combined
+    map-side), joined back on the key, and adaptive execution splits the
+    join if one key is hot.
     """
     keys = list(keys)
-    lowest = (
-        df.where(_all_not_null(keys) & F.col(id_col).isNotNull())
-        .groupBy(*keys)
-        .agg(F.min(id_col).alias("__lowest_id"))
-    )
-    joined = df.join(lowest, on=keys, how="left")
+    complete = _all_not_null(keys)
+    keyed = df.where(complete)
+    lowest = keyed.where(F.col(id_col).isNotNull()).groupBy(*keys).agg(F.min(id_col).alias("__lowest_id"))
+    joined = keyed.join(lowest, on=keys, how="left")
     keep = F.col("__lowest_id").isNull() | F.col(id_col).isNull() | (F.col(id_col) <= F.col("__lowest_id"))
-    return joined.where(keep).select(*df.columns)
+    return joined.where(keep).select(*df.columns).unionByName(df.where(~complete))
 
 
 def count_duplicates(df: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> DataFrame:
