@@ -197,8 +197,9 @@ def input_fingerprint(folder: str, names=INPUT_TABLES) -> str | None:
     or mounted file system."""
     if "://" in folder and not folder.startswith("file:"):
         return None
-    root = local_path(folder)
+    root = os.path.abspath(local_path(folder))
     h = hashlib.sha256(_code_hash().encode())
+    h.update(root.encode())
     for name in names:
         p = os.path.join(root, f"{name}.parquet")
         if not os.path.exists(p):
