@@ -29,6 +29,7 @@ from retail_mart.operators.star import (
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
 from retail_mart.session import local_path, materialize, work_root
+from retail_mart.sources.sinks import write_clustered
 
 
 @dataclass
@@ -114,14 +115,7 @@ def write_star(result: LoadResult, run_dir: str) -> None:
     star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations")
     star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products")
     result.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
-    (
-        with_order_year(star.fact)
-        .repartitionByRange("order_date", "row_id")
-        .sortWithinPartitions("order_date", "row_id")
-        .write.mode("overwrite")
-        .partitionBy("order_year")
-        .parquet(f"{run_dir}/fact_sales")
-    )
+    write_clustered(star.fact, f"{run_dir}/fact_sales")
 
 
 def read_star(spark: SparkSession, run_dir: str) -> Star:

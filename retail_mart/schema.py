@@ -182,3 +182,17 @@ TEXT_LIMITS = {
 }
 # Exclusive bound on the absolute value of each numeric(p, s) column: 10^(p-s).
 NUMERIC_LIMITS = {"sales": 10**8, "profit": 10**8, "discount": 10**3}
+
+
+def _fields(names):
+    by_name = {f.name: f for f in STAGING_SCHEMA.fields}
+    return T.StructType([by_name[n] for n in names])
+
+
+# Typed layouts of the four star tables.
+STAR_SCHEMAS = {
+    "dim_customers": _fields(CUSTOMER_COLUMNS),
+    "dim_locations": _fields(LOCATION_COLUMNS),
+    "dim_products": _fields(PRODUCT_COLUMNS),
+    "fact_sales": _fields(FACT_COLUMNS),
+}

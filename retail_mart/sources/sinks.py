@@ -6,7 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_mart.schema import FACT_COLUMNS
+from pyspark.sql import SparkSession
+
+from retail_mart.schema import DISPLAY_NAMES, FACT_COLUMNS, STAGING_SCHEMA, STAR_SCHEMAS
+
+# Fact key columns that get Parquet bloom filters, so point lookups of one
+# customer or product skip row groups that cannot hold it.
+BLOOM_FILTER_COLUMNS = ("customer_id", "product_id")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -43,5 +49,28 @@ def write_clustered(fact: DataFrame, path: str, date_col: str = "order_date", ke
         .repartitionByRange(date_col, key_col)
         .sortWithinPartitions(date_col, key_col)
     )
-    out.write.mode("overwrite").partitionBy("order_year").parquet(path)
+    writer = out.write.mode("overwrite").partitionBy("order_year")
+    for c in BLOOM_FILTER_COLUMNS:
+        if c in fact.columns:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(path)
     return fact.sparkSession.read.parquet(path).select(*fact.columns, "order_year")
+
+
+def create_star_schema(spark: SparkSession, root: str) -> dict[str, str]:
+    """Replace the staging table and the four star tables under ``root``
+    with empty tables of their declared types; returns their paths."""
+    tables = {"staging_sales": STAGING_SCHEMA, **STAR_SCHEMAS}
+    paths = {}
+    for name, schema in tables.items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        paths[name] = path
+    return paths
+
+
+def to_display_names(df: DataFrame) -> DataFrame:
+    """The 21 analysis columns under their display headers ('Row ID' ...
+    'Profit'); the raw ``year`` column is not carried."""
+    cols = [c for c in DISPLAY_NAMES if c != "year" and c in df.columns]
+    return df.select(*[F.col(c).alias(DISPLAY_NAMES[c]) for c in cols])

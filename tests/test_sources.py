@@ -189,3 +189,14 @@ def test_line_stream_equals_batch_load(spark, tmp_path):
     months = {r["month_end"]: r["sales"] for r in line_stream.read_month_totals(spark, out).collect()}
     assert months[dt.date(2022, 1, 31)] == Decimal("25") and months[dt.date(2021, 6, 30)] == Decimal("7")
     assert len(months) == 8
+
+
+def test_create_star_schema_and_display_names(spark, tmp_path):
+    paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
+    fact = spark.read.parquet(paths["fact_sales"])
+    assert fact.count() == 0 and fact.columns == FACT_COLUMNS
+    assert dict(fact.dtypes)["sales"] == "decimal(12,4)"
+    staged = spark.read.parquet(paths["staging_sales"])
+    shown = sinks.to_display_names(staged)
+    assert shown.columns[:3] == ["Row ID", "Order ID", "Order Date"] and "Year" not in shown.columns
+    assert len(shown.columns) == 21
