@@ -9,7 +9,6 @@ output and a rerun produces the same tables.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from pathlib import Path
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from retail_mart.operators.star import (
     split_fact_rules,
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
-from retail_mart.session import local_path, materialize, work_root
+from retail_mart.session import list_files, list_folders, materialize, path_exists, work_root
 from retail_mart.sources.sinks import write_clustered
 
 
@@ -93,8 +92,8 @@ def _publish(spark: SparkSession, run_dir: str, counts: dict[str, int]) -> None:
     )
 
 
-def is_complete(run_dir: str) -> bool:
-    return os.path.exists(os.path.join(local_path(run_dir), "manifest", "_SUCCESS"))
+def is_complete(spark: SparkSession, run_dir: str) -> bool:
+    return path_exists(spark, f"{run_dir}/manifest/_SUCCESS")
 
 
 def with_order_year(fact: DataFrame) -> DataFrame:
@@ -185,37 +184,24 @@ def _code_hash() -> str:
 INPUT_TABLES = ("order_lines", "customer_dim", "location_dim", "product_dim")
 
 
-def input_fingerprint(folder: str, names=INPUT_TABLES) -> str | None:
-    """Fingerprint of the input tables (file names, sizes, modification
-    times) and of this code, or None for a folder that is not on a local
-    or mounted file system."""
-    if "://" in folder and not folder.startswith("file:"):
-        return None
-    root = os.path.abspath(local_path(folder))
+def input_fingerprint(spark: SparkSession, folder: str, names=INPUT_TABLES) -> str:
+    """Fingerprint of the input tables (folder, file names, sizes and
+    modification times) and of this code."""
     h = hashlib.sha256(_code_hash().encode())
-    h.update(root.encode())
+    h.update(folder.rstrip("/").encode())
     for name in names:
-        p = os.path.join(root, f"{name}.parquet")
-        if not os.path.exists(p):
-            h.update(f"{name}:absent".encode())
-            continue
-        files = [p] if os.path.isfile(p) else sorted(
-            os.path.join(d, f) for d, _, fs in os.walk(p) for f in fs)
-        for f in files:
-            st = os.stat(f)
-            h.update(f"{os.path.relpath(f, root)}:{st.st_size}:{st.st_mtime_ns}".encode())
+        files = list_files(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        h.update(f"{name}:{len(files)}".encode())
+        for path, size, mtime in files:
+            h.update(f"{path}:{size}:{mtime}".encode())
     return h.hexdigest()[:24]
 
 
-def latest_complete_run(root: str) -> str | None:
-    path = local_path(root)
-    if not os.path.isdir(path):
-        return None
-    runs = [d for d in os.listdir(path) if d.startswith("run-") and is_complete(f"{root}/{d}")]
-    if not runs:
-        return None
-    runs.sort(key=lambda d: os.path.getmtime(os.path.join(path, d, "manifest")))
-    return f"{root.rstrip('/')}/{runs[-1]}"
+def latest_complete_run(spark: SparkSession, root: str) -> str | None:
+    """The most recently published complete run under ``root``."""
+    runs = [(mtime, name) for name, mtime in list_folders(spark, root)
+            if name.startswith("run-") and is_complete(spark, f"{root.rstrip('/')}/{name}")]
+    return f"{root.rstrip('/')}/{max(runs)[1]}" if runs else None
 
 
 def read_load(spark: SparkSession, run_dir: str) -> LoadResult:
@@ -231,14 +217,11 @@ def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
 
     Published loads live in the shared work folder under the inputs'
     fingerprint; when the inputs or this code change, the fingerprint
-    changes and the load is rebuilt. Inputs that cannot be fingerprinted
-    are loaded without publishing.
+    changes and the load is rebuilt.
     """
-    key = input_fingerprint(folder)
-    if key is None:
-        return build_star(raw_lines, existing)
+    key = input_fingerprint(spark, folder)
     root = f"{work_root(spark)}/published/{key}"
-    run = latest_complete_run(root)
+    run = latest_complete_run(spark, root)
     if run is None:
         result = build_star(raw_lines, existing)
         run = f"{root}/run-{uuid.uuid4().hex[:12]}"

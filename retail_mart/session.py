@@ -83,9 +83,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
 
 _SHIPPED: set[int] = set()
 
@@ -107,3 +104,46 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, os.path.join("retail_mart", str(path.relative_to(pkg))))
     ctx.addPyFile(target)
     _SHIPPED.add(id(ctx))
+
+
+# ------------------------------------------------------------ file system
+# Folder checks go through Hadoop's FileSystem, so they work for local
+# folders and for cluster storage (HDFS, object stores) alike.
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(name, modification time) of the sub-folders of ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [(s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        s = it.next()
+        out.append((s.getPath().toString(), s.getLen(), s.getModificationTime()))
+    return sorted(out)

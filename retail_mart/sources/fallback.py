@@ -9,7 +9,6 @@ staging layout with a ``source`` column naming it.
 
 from __future__ import annotations
 
-import glob
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 
 from retail_mart.functions import parse_date_text, parse_decimal, parse_integer
 from retail_mart.schema import STAGING_SCHEMA
-from retail_mart.session import local_path
+from retail_mart.session import glob_exists
 from retail_mart.sources.csv import read_csv_inferred
 from retail_mart.sources.excel import read_excel_sheet
 from retail_mart.sources.jdbc import read_jdbc
@@ -44,15 +43,15 @@ def database_source(url: str, table: str, properties: dict[str, str] | None = No
 
 
 def csv_source(path: str) -> Source:
-    return Source("csv", lambda spark: read_csv_inferred(spark, path), [f"{path}/**/*.csv", f"{path}/*.csv"])
+    return Source("csv", lambda spark: read_csv_inferred(spark, path), [f"{path}/*.csv", f"{path}/*/*.csv"])
 
 
 def excel_source(path: str, sheet: str = "Data") -> Source:
-    return Source("excel", lambda spark: read_excel_sheet(spark, path, sheet), [f"{path}/**/*.xlsx", f"{path}/*.xlsx"])
+    return Source("excel", lambda spark: read_excel_sheet(spark, path, sheet), [f"{path}/*.xlsx", f"{path}/*/*.xlsx"])
 
 
-def _files_exist(patterns: Sequence[str]) -> bool:
-    return any(glob.glob(local_path(p), recursive=True) for p in patterns)
+def _files_exist(spark: SparkSession, patterns: Sequence[str]) -> bool:
+    return any(glob_exists(spark, p) for p in patterns)
 
 
 def conform_to_staging(df: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def load_with_fallback(spark: SparkSession, sources: Sequence[Source]) -> tuple[
     """Rows of the first source that can be read, plus its name."""
     causes = []
     for src in sources:
-        if src.files is not None and not _files_exist(src.files):
+        if src.files is not None and not _files_exist(spark, src.files):
             causes.append(f"{src.name}: no files")
             continue
         try:

@@ -39,7 +39,7 @@ def test_interrupted_run_is_never_read(spark, tmp_path):
     root = str(tmp_path / "published")
     run, _ = etl.load_star_schema(spark, lines, None, root)
     os.makedirs(os.path.join(root, "run-stopped", "fact_sales"))
-    assert etl.latest_complete_run(root) == run
+    assert etl.latest_complete_run(spark, root) == run
 
 
 def test_key_violation_refuses_the_load(spark, tmp_path):
