@@ -39,14 +39,24 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, check: bool =
     known keys take the source's attributes, nothing is deleted.
 
     With ``check`` the source is first verified to hold each key once; on a
-    conflict :class:`UpsertConflictError` names the keys and nothing is
-    returned, so nothing gets written.
+    conflict :class:`UpsertConflictError` is raised before anything can be
+    written. Every conflicting key is written to a table in the shared work
+    folder, and the message names the table, the number of keys and the
+    first of them.
     """
     source = source.where(F.col(key).isNotNull())
     if check:
-        dupes = [r[key] for r in conflicting_keys(source, key).select(key).limit(20).collect()]
-        if dupes:
-            raise UpsertConflictError(f"source rows conflict on {key}: {dupes}")
+        conflicts = conflicting_keys(source, key)
+        first = [r[key] for r in conflicts.orderBy(key).select(key).limit(20).collect()]
+        if first:
+            from retail_mart.session import new_work_dir
+
+            path = new_work_dir(source.sparkSession, "upsert_conflicts")
+            conflicts.write.parquet(path)
+            total = source.sparkSession.read.parquet(path).count()
+            more = " ..." if total > len(first) else ""
+            raise UpsertConflictError(f"{total} {key} values have conflicting source rows (all listed in {path}): "
+                                      f"{', '.join(map(str, first))}{more}")
     if target is None:
         return source
     target = target.select(*source.columns)

@@ -46,14 +46,19 @@ def build_star(raw_lines: DataFrame, existing: dict[str, DataFrame] | None = Non
     lines into fact lines and quarantined rule breakers.
 
     The cleaned lines feed the fact, the quarantine and all three
-    dimensions, so they are written once to the shared checkpoint folder
+    dimensions, so they are written once to the shared work folder
     (``materialize_lines``) and every branch reads that copy rather than
     repeating the two cleaning shuffles.
     """
-    existing = existing or {}
     lines = clean_staging(raw_lines)
     if materialize_lines:
         lines = materialize(lines)
+    return star_from_lines(lines, existing)
+
+
+def star_from_lines(lines: DataFrame, existing: dict[str, DataFrame] | None = None) -> LoadResult:
+    """The star schema and quarantine over already cleaned lines."""
+    existing = existing or {}
     fact, quarantine = split_fact_rules(lines)
     star = Star(
         fact=fact,
@@ -104,7 +109,8 @@ def write_star(result: LoadResult, run_dir: str) -> None:
     folders and a date range skips files by their min/max statistics.
     """
     star = result.star
-    result.lines.write.mode("overwrite").parquet(f"{run_dir}/clean_lines")
+    if not path_exists(result.lines.sparkSession, f"{run_dir}/clean_lines/_SUCCESS"):
+        result.lines.write.mode("overwrite").parquet(f"{run_dir}/clean_lines")
     star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers")
     star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations")
     star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products")
@@ -218,8 +224,8 @@ def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
     root = f"{work_root(spark)}/published/{key}"
     run = latest_complete_run(spark, root)
     if run is None:
-        result = build_star(raw_lines, existing)
         run = f"{root}/run-{uuid.uuid4().hex[:12]}"
-        write_star(result, run)
+        clean_staging(raw_lines).write.mode("overwrite").parquet(f"{run}/clean_lines")
+        write_star(star_from_lines(spark.read.parquet(f"{run}/clean_lines"), existing), run)
         _publish(spark, run, {})
     return read_load(spark, run)

@@ -87,13 +87,15 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, the way ``--py-files``
-    does: zip it once per Spark context and add the zip to the context."""
+    """Make this package importable in Python workers of a local session:
+    zip it once per Spark context and add the zip to the context, as
+    ``--py-files`` would. Cluster deployments install the package with the
+    job (``--py-files`` or the executor image) instead."""
     import zipfile
     from pathlib import Path
 
     ctx = spark.sparkContext
-    if id(ctx) in _SHIPPED:
+    if id(ctx) in _SHIPPED or not ctx.master.startswith("local"):
         return
     pkg = Path(__file__).resolve().parent
     target = os.path.join(tempfile.mkdtemp(prefix="retail_mart-pkg-"), "retail_mart.zip")

@@ -141,6 +141,7 @@ def test_fallback_order_and_errors(spark, tmp_path):
 
 def test_export_stream_parses_each_file_once(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # "9,cut" is made up for the test: a line cut short, which is rejected.
     _write(os.path.join(landing, "s1.csv"), [HEADER, _line(1), _line(2), "9,cut"])
     q = export_stream.start_export_stream(spark, landing, out, ckpt)
     q.awaitTermination()
