@@ -201,3 +201,51 @@ def test_create_star_schema_and_display_names(spark, tmp_path):
     shown = sinks.to_display_names(staged)
     assert shown.columns[:3] == ["Row ID", "Order ID", "Order Date"] and "Year" not in shown.columns
     assert len(shown.columns) == 21
+
+
+class _FailOnce(line_stream.LineSink):
+    """A sink that stops the query once, after writing part of batch 1."""
+
+    failed = False
+
+    def __call__(self, batch, batch_id):
+        if batch_id == 1 and not _FailOnce.failed:
+            fact, _ = star_ops.split_fact_rules(batch)
+            fact.write.mode("overwrite").parquet(f"{self.out}/fact_sales/batch_id={batch_id}")
+            _FailOnce.failed = True
+            raise RuntimeError("stopped on purpose")
+        super().__call__(batch, batch_id)
+
+
+def test_line_stream_restart_after_failure_neither_loses_nor_repeats(spark, tmp_path):
+    names = STAGING_COLUMNS
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(landing)
+    all_rows = []
+    for n in range(3):
+        rows = []
+        for k in range(4):
+            i = n * 10 + k
+            r = {"row_id": i, "order_id": f"O{i}", "year": 2022, "order_date": dt.date(2022, 1 + n, 3),
+                 "ship_date": dt.date(2022, 1 + n, 5), "ship_mode": "S", "customer_id": "C1", "customer_name": "A",
+                 "segment": "Consumer", "country": "T", "city": "C", "state": "S", "postal_code": 1, "region": "R",
+                 "product_id": "P1", "category": "X", "sub_category": "Y", "product_name": "Z",
+                 "sales": Decimal("1.5"), "quantity": 1, "discount": Decimal("0"), "profit": Decimal("0.5")}
+            rows.append(tuple(r[c] for c in names))
+        all_rows += rows
+        staged = str(tmp_path / f"staged{n}")
+        spark.createDataFrame(rows, STAGING_SCHEMA).coalesce(1).write.parquet(staged)
+        part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.link(os.path.join(staged, part), os.path.join(landing, f"b{n}.parquet"))
+        os.utime(os.path.join(landing, f"b{n}.parquet"), (1_700_000_000 + n, 1_700_000_000 + n))
+    raw = spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = (line_stream.deduplicated_lines(raw).writeStream.foreachBatch(_FailOnce(out))
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    line_stream.start_line_stream(spark, landing, out, ckpt).awaitTermination()
+    got = sorted(r["row_id"] for r in line_stream.read_streamed_fact(spark, out).collect())
+    assert got == sorted(r[0] for r in all_rows)
+    months = {r["month_end"]: r["sales"] for r in line_stream.read_month_totals(spark, out).collect()}
+    assert months == {dt.date(2022, 1, 31): Decimal("6"), dt.date(2022, 2, 28): Decimal("6"),
+                      dt.date(2022, 3, 31): Decimal("6")}
