@@ -103,19 +103,29 @@ def is_complete(spark: SparkSession, run_dir: str) -> bool:
 def write_star(result: LoadResult, run_dir: str) -> None:
     """Write the dimensions, the quarantine and the fact.
 
-    The fact is range-partitioned on order date, so each task writes a narrow
-    date range (spreading a busy year over many tasks instead of one), sorted
-    within the task, into one folder per order year: a year filter prunes
-    folders and a date range skips files by their min/max statistics.
+    The tables are independent, so they are written by concurrent Spark
+    jobs, which keeps the cluster busy while any one job has few tasks
+    left. The fact is range-partitioned on order date, so each task writes
+    a narrow date range (spreading a busy year over many tasks instead of
+    one), sorted within the task, into one folder per order year: a year
+    filter prunes folders and a date range skips files by their min/max
+    statistics.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     star = result.star
     if not path_exists(result.lines.sparkSession, f"{run_dir}/clean_lines/_SUCCESS"):
         result.lines.write.mode("overwrite").parquet(f"{run_dir}/clean_lines")
-    star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers")
-    star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations")
-    star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products")
-    result.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine")
-    write_clustered(star.fact, f"{run_dir}/fact_sales")
+    writes = [
+        lambda: star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers"),
+        lambda: star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations"),
+        lambda: star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products"),
+        lambda: result.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine"),
+        lambda: write_clustered(star.fact, f"{run_dir}/fact_sales"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
 
 
 def read_star(spark: SparkSession, run_dir: str) -> Star:
