@@ -27,10 +27,6 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines(spark, folder)
 
 
-def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.clean_staging(read_order_lines(spark, folder))
-
-
 def built_load(spark: SparkSession, folder: str) -> etl.LoadResult:
     """The load of the folder's lines over its previous dimensions: built
     and published once per unchanged input, then read back by every report
@@ -38,6 +34,11 @@ def built_load(spark: SparkSession, folder: str) -> etl.LoadResult:
     return etl.published_load(spark, folder, read_order_lines(spark, folder), read_dimensions(spark, folder))
 
 
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's order lines as cleaned by the (published) load."""
+    return built_load(spark, folder).lines
+
+
 def frame(spark: SparkSession, folder: str) -> DataFrame:
     return etl.analysis_frame(built_load(spark, folder).star)
 
