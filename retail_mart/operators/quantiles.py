@@ -8,7 +8,8 @@ one counting pass buckets the values between consecutive split points
 (exact counts, so correctness never depends on the approximation), and
 only a range holding few enough values is finally collected and sorted.
 Every pass is a filter plus a small grouped count, and a value repeated
-many times is recognised from its count without being collected.
+many times is recognised from its count without being collected. A column
+with few distinct values is answered from its value counts directly.
 """
 
 from __future__ import annotations
@@ -37,8 +38,18 @@ def order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int |
     """The values at 0-based ``ranks`` of the sorted non-NULL ``col``."""
     vals = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     x = F.col("x")
-    if n is None:
-        n = vals.count()
+    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(x, 0.05).alias("d")).first()
+    n = stats["n"] if n is None else n
+    if stats["d"] <= COLLECT_LIMIT // 2:
+        # Few distinct values: their counts alone give every rank.
+        counts = sorted((r["x"], r["c"]) for r in vals.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect())
+        out, seen, i = {}, 0, 0
+        for r in sorted(set(ranks)):
+            while seen + counts[i][1] <= r:
+                seen += counts[i][1]
+                i += 1
+            out[r] = counts[i][0]
+        return out
     # Per rank: (lo exclusive, hi, hi inclusive, count at or below lo, count in range).
     pending = {r: (None, None, True, 0, n) for r in sorted(set(ranks))}
     found: dict[int, float] = {}
