@@ -70,14 +70,15 @@ def order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int |
         # Split points inside every remaining range: approximate quantiles
         # plus the range's exact extremes.
         probs = F.array(*[F.lit(i / SPLITS) for i in range(SPLITS + 1)])
+        ranges = sorted({b[:3] for b in pending.values()}, key=str)
         aggs = []
-        for r, (lo, hi, inc, _, _) in pending.items():
+        for k, (lo, hi, inc) in enumerate(ranges):
             inside = F.when(_in_range(x, lo, hi, inc), x)
-            aggs += [F.percentile_approx(inside, probs, ACCURACY).alias(f"q{r}"), F.min(inside).alias(f"lo{r}"),
-                     F.max(inside).alias(f"hi{r}")]
+            aggs += [F.percentile_approx(inside, probs, ACCURACY).alias(f"q{k}"), F.min(inside).alias(f"lo{k}"),
+                     F.max(inside).alias(f"hi{k}")]
         proposals = vals.agg(*aggs).first()
-        splits = sorted({v for r in pending for v in (proposals[f"q{r}"] or []) + [proposals[f"lo{r}"],
-                                                                                      proposals[f"hi{r}"]]
+        splits = sorted({v for k in range(len(ranges))
+                         for v in (proposals[f"q{k}"] or []) + [proposals[f"lo{k}"], proposals[f"hi{k}"]]
                          if v is not None})
         # Exact counts per bucket: bucket j holds values in (s[j-1], s[j]];
         # values equal to a split point are counted apart.
