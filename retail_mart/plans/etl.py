@@ -32,11 +32,13 @@ from retail_mart.sources.sinks import write_clustered
 
 @dataclass
 class LoadResult:
-    """A built star schema plus the lines the load sets aside."""
+    """A built star schema plus the lines the load sets aside, and (for a
+    published load) the written analysis frame."""
 
     lines: DataFrame
     star: Star
     quarantine: DataFrame
+    frame: DataFrame | None = None
 
 
 def build_star(raw_lines: DataFrame, existing: dict[str, DataFrame] | None = None,
@@ -216,9 +218,11 @@ def latest_complete_run(spark: SparkSession, root: str) -> str | None:
 
 
 def read_load(spark: SparkSession, run_dir: str) -> LoadResult:
-    """A published load read back: cleaned lines, star and quarantine."""
+    """A published load read back: cleaned lines, star, quarantine and the
+    analysis frame."""
     return LoadResult(lines=spark.read.parquet(f"{run_dir}/clean_lines"), star=read_star(spark, run_dir),
-                      quarantine=spark.read.parquet(f"{run_dir}/quarantine"))
+                      quarantine=spark.read.parquet(f"{run_dir}/quarantine"),
+                      frame=spark.read.parquet(f"{run_dir}/analysis_frame"))
 
 
 def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
@@ -237,5 +241,8 @@ def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
         run = f"{root}/run-{uuid.uuid4().hex[:12]}"
         clean_staging(raw_lines).write.mode("overwrite").parquet(f"{run}/clean_lines")
         write_star(star_from_lines(spark.read.parquet(f"{run}/clean_lines"), existing), run)
+        # Most reports start from the fact joined to its dimensions, so the
+        # joined frame is written once here and they read it with no joins.
+        analysis_frame(read_star(spark, run)).write.mode("overwrite").parquet(f"{run}/analysis_frame")
         _publish(spark, run, {})
     return read_load(spark, run)

@@ -40,7 +40,9 @@ def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frame(spark: SparkSession, folder: str) -> DataFrame:
-    return etl.analysis_frame(built_load(spark, folder).star)
+    """The analysis frame of the folder's (published) load."""
+    load = built_load(spark, folder)
+    return load.frame if load.frame is not None else etl.analysis_frame(load.star)
 
 
 # --------------------------------------------------------------- cleaning
