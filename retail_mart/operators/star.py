@@ -107,10 +107,6 @@ def range_rules() -> dict[str, Column]:
     }
 
 
-def fact_rule_names() -> list[str]:
-    return sorted([f"not_null_{c}" for c in FACT_REQUIRED] + RANGE_RULE_NAMES)
-
-
 def broken_rules(df: DataFrame) -> Column:
     """Sorted array of the fact rules a line breaks (empty when it keeps all)."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"not_null_{c}")) for c in FACT_REQUIRED]

@@ -187,6 +187,9 @@ def test_line_stream_equals_batch_load(spark, tmp_path):
     q.awaitTermination()
     got = line_stream.read_streamed_fact(spark, out)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.select(*FACT_COLUMNS).collect())
+    products = line_stream.read_streamed_dimension(spark, out, "products")
+    assert sorted((r["product_id"], r["category"]) for r in products.collect()) == [
+        ("P1", "Office"), ("P2", "Office"), ("P3", "Office")]
     months = {r["month_end"]: r["sales"] for r in line_stream.read_month_totals(spark, out).collect()}
     assert months[dt.date(2022, 1, 31)] == Decimal("25") and months[dt.date(2021, 6, 30)] == Decimal("7")
     assert len(months) == 8
