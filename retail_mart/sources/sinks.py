@@ -47,7 +47,10 @@ def write_clustered(fact: DataFrame, path: str, date_col: str = "order_date", ke
     out = (
         fact.withColumn("order_year", F.year(date_col))
         .repartitionByRange(date_col, key_col)
-        .sortWithinPartitions(date_col, key_col)
+        # The year leads the sort because the partitioned writer needs rows
+        # grouped by it; with the date next, no further (unstable) sort is
+        # added and each file stays in date order.
+        .sortWithinPartitions("order_year", date_col, key_col)
     )
     writer = out.write.mode("overwrite").partitionBy("order_year")
     for c in BLOOM_FILTER_COLUMNS:

@@ -78,3 +78,21 @@ def test_published_load_is_reused_until_inputs_change(spark, tmp_path, tables):
     changed = etl.published_load(spark, str(folder), spark.read.parquet(str(folder / "order_lines.parquet")), None)
     assert changed.frame.inputFiles() != first.frame.inputFiles()
     assert sorted(changed.frame.collect()) == sorted(first.frame.collect())
+
+
+def test_fact_files_are_sorted_by_order_date(spark, tmp_path, tables):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from retail_mart.sources.tables import read_dimensions, read_order_lines
+
+    folder = os.path.join(tables, "sf0.001")
+    run, _ = etl.load_star_schema(spark, read_order_lines(spark, folder), read_dimensions(spark, folder),
+                                  str(tmp_path / "star"))
+    files = glob.glob(os.path.join(run, "fact_sales", "order_year=*", "*.parquet"))
+    assert files
+    for f in files:
+        year = int(f.split("order_year=")[1].split(os.sep)[0])
+        dates = pq.read_table(f, columns=["order_date"]).column("order_date").to_pylist()
+        assert dates == sorted(dates) and all(d.year == year for d in dates)
