@@ -126,9 +126,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             rows.append((len(words), len(places), min(places, default=None), max(places, default=None),
                          ",".join(sorted(base)), ",".join(sorted(base | found.keys())),
                          1.0 if base else max(found.values(), default=0.0)))
-        names = {"n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
-                 "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}
-        return {name: pa.array(column, kind) for (name, kind), column in zip(names.items(), zip(*rows))}
+        names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+        return dict(zip(names, zip(*rows)))
 
     return map_texts(docs, measure, "n_words long, n_base long, first_word long, last_word long, "
                                     "base_labels string, labels string, score double")

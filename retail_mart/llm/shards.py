@@ -5,8 +5,9 @@ that has all its bytes in one shard. The two partial partitions with the
 largest spread are combined again and again, the largest shard of one with the
 smallest of the other, so big groups cancel each other out.
 
-Groups are dealt into parts that a task can hold; each part ends as one
-partial partition, and those are combined by the same rule, level by level.
+However many groups there are, the differencing itself deals with a bounded
+number of items: groups too small to matter for the balance are bundled by hash
+first, and only large groups stand alone.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from retail_mart.session import materialize, ship_package
 
 SHARDS = 40
 ROW_BYTES = 16  # stored beside each text
-PART_ROWS = 50_000
-FAN_IN = 1000  # partial partitions combined by one task
+CHUNK_ROWS = 50_000  # rows of a shard that one task numbers
+ITEMS = 16_384  # bundles of small groups, and at most as many large groups
 
 
 def difference(sums: np.ndarray) -> np.ndarray:
@@ -60,36 +61,23 @@ def difference(sums: np.ndarray) -> np.ndarray:
     return out
 
 
-def shard_groups(groups: DataFrame, n_rows: int, shards: int) -> DataFrame:
+def shard_groups(groups: DataFrame, shards: int) -> DataFrame:
     """(key, bytes) -> (key, shard); keys are distinct."""
-    parts = 1 + n_rows // PART_ROWS
+    total = groups.agg(F.sum("bytes")).first()[0] or 0
+    # Large groups stand alone; there cannot be more than ITEMS of them.
+    small = F.col("bytes") * ITEMS <= total
+    items = groups.withColumn("large", F.when(~small, F.col("key"))).withColumn("item", F.when(small, F.pmod(F.xxhash64("key"), F.lit(ITEMS))).otherwise(-1))
 
-    def first(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["bytes", "key"], ascending=False, ignore_index=True)
+    def place(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["bytes", "item", "large"], ascending=False, ignore_index=True)
         sums = np.zeros((len(frame), shards), np.int64)
         sums[:, 0] = frame["bytes"]
-        return frame.assign(slot=difference(sums)[:, 0])[["key", "bytes", "part", "slot"]]
-
-    def later(frame: pd.DataFrame) -> pd.DataFrame:
-        names = np.sort(frame["part"].unique())
-        sums = np.zeros((len(names), shards), np.int64)
-        np.add.at(sums, (np.searchsorted(names, frame["part"]), frame["slot"]), frame["bytes"])
-        place = difference(sums)
-        return pd.DataFrame({"part": np.repeat(names, shards), "slot": np.tile(np.arange(shards), len(names)),
-                             "next": place.ravel(), "bytes": sums.ravel()})
-
-    dealt = groups.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)))
-    placed = materialize(dealt.groupBy("part").applyInPandas(first, "key binary, bytes long, part long, slot long"), "shard_parts")
-    moves = placed.groupBy("part", "slot").agg(F.sum("bytes").alias("bytes"))
-    while parts > 1:
-        parts = -(-parts // FAN_IN)
-        above = materialize(moves.withColumn("up", F.floor(F.col("part") / FAN_IN)).groupBy("up").applyInPandas(
-            later, "part long, slot long, next long, bytes long"), "shard_moves")
-        step = above.select("part", "slot", "next")
-        # A few rows per part: joins of group rows with their part's moves.
-        placed = placed.join(step, ["part", "slot"]).select("key", F.floor(F.col("part") / FAN_IN).alias("part"), F.col("next").alias("slot"))
-        moves = above.groupBy(F.floor(F.col("part") / FAN_IN).alias("part"), F.col("next").alias("slot")).agg(F.sum("bytes").alias("bytes"))
-    return placed.select("key", F.col("slot").cast("int").alias("shard"))
+        return frame.assign(shard=difference(sums)[:, 0])[["large", "item", "shard"]]
+
+    placed = items.groupBy("large", "item").agg(F.sum("bytes").alias("bytes")).withColumn("all", F.lit(0)).groupBy("all").applyInPandas(place, "large binary, item long, shard int")
+    placed = materialize(placed, "shard_items")
+    alone = placed.where("large is not null").select(F.col("large").alias("key"), "shard")
+    return items.where(small).join(placed.where("large is null").select("item", "shard"), "item").select("key", "shard").unionAll(alone)
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -108,9 +96,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = materialize(docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
                                    F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("key")), "shard_rows")
     n_rows = rows.count()
-    placed = shard_groups(rows.groupBy("key").agg(F.sum("size").alias("bytes")), n_rows, shards)
+    placed = shard_groups(materialize(rows.groupBy("key").agg(F.sum("size").alias("bytes")), "shard_groups"), shards)
     # A shard's rows are numbered in chunks, which keeps each sort small.
-    chunks = 1 + n_rows // (PART_ROWS * shards)
+    chunks = 1 + n_rows // (CHUNK_ROWS * shards)
     chunk = F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(chunks))
     rows = materialize(rows.join(placed, "key").drop("key").withColumn("chunk", chunk), "shard_slots")
     sizes = rows.groupBy("shard", "chunk").count()

@@ -149,8 +149,8 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     if shingle_words < 1 or not 0 <= max_bits < SEGMENTS - 2:
         raise ValueError("shingles take one word or more; the bit distance lies below 30")
 
-    def measure(texts: list[bytes]) -> dict[str, pa.Array]:
-        return {"fingerprint": pa.array(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))}
+    def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
+        return {"fingerprint": np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)}
 
     marked = materialize(map_texts(docs, measure, "fingerprint long"), "fingerprints")
     # One row per different fingerprint, however many copies it has.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from retail_mart.session import ship_package
 
@@ -35,7 +37,7 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def map_texts(docs: DataFrame, measure: Callable[[list[bytes]], dict[str, list]], schema: str,
+def map_texts(docs: DataFrame, measure: Callable[[list[bytes]], dict[str, Sequence]], schema: str,
               columns: Iterable[str] = ("doc_id",)) -> DataFrame:
     """Run ``measure`` over the texts and return ``columns`` of the documents
     beside what it returns: one list per further column of ``schema``.
@@ -44,13 +46,14 @@ def map_texts(docs: DataFrame, measure: Callable[[list[bytes]], dict[str, list]]
     """
     ship_package(docs.sparkSession)
     columns = list(columns)
+    kinds = {f.name: f.type for f in to_arrow_schema(StructType.fromDDL(schema))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = measure(as_bytes(part.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in columns), *(pa.array(v) if isinstance(v, list) else v for v in found.values())],
-                names=[*columns, *found])
+                [*(part.column(c) for c in columns), *(pa.array(found[name], kind) for name, kind in kinds.items())],
+                names=[*columns, *kinds])
 
     kept = docs.select(*columns, F.col("text").cast("string").alias("text"))
     return kept.mapInArrow(run, ", ".join([*(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in columns), schema]))

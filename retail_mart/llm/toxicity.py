@@ -67,26 +67,27 @@ def grams(text: bytes) -> set[bytes]:
 
 def telling_grams(own: Counter, n_own: int, other: Counter, n_other: int) -> set[bytes]:
     """Strings that are several times as frequent in one class as in the other, by documents."""
-    least = max(2, n_own // 50)
+    least = max(3, n_own // 25)
     return {g for g, n in own.items() if n >= least and (n + 1) * (n_other + 2) > LEAST_RATIO * (other[g] + 1) * (n_own + 2)}
 
 
 def dictionary(texts: list[bytes], telling: set[bytes]) -> bytes:
     """A zstandard dictionary trained on what is telling in ``texts``."""
-    samples = []
+    samples, seen = [], Counter()
     for text in texts:
-        parts = []
-        for word in WORD.findall(text):
+        parts = set()
+        for word in set(WORD.findall(text)):
             word = b" " + word + b" "
             hits = [i for i in range(len(word) - GRAM + 1) if word[i:i + GRAM] in telling]
             if hits:
-                parts.append(word[hits[0]:hits[0] + GRAM + sum(b == a + 1 for a, b in zip(hits, hits[1:]))])
-        samples.append(b"\0".join(parts))
-    samples = [x for x in samples if len(x) >= 8]
+                parts.add(word[hits[0]:hits[-1] + GRAM])
+        seen.update(parts)
+        samples.append(b"\0".join(sorted(parts)))
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=16, d=6, f=20).as_bytes()[-DICTIONARY_BYTES // 2:]
-    except zstandard.ZstdError:  # too little to train on: the strings themselves
-        return b"\0".join(sorted(telling))[:DICTIONARY_BYTES]
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, [x for x in samples if len(x) >= 8], k=16, d=6, f=20).as_bytes()
+    except zstandard.ZstdError:  # too little to train on
+        trained = b""
+    return trained or b"\0".join(sorted(seen, key=lambda x: (seen[x], x)))[-DICTIONARY_BYTES:]
 
 
 class Scorer:
@@ -95,7 +96,7 @@ class Scorer:
     def __init__(self, model: Model):
         self.model = model
         params = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=WINDOW_BYTES, min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0)
+            5, source_size=WINDOW_BYTES, min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0)
 
         def compressor(content: bytes):
             words = zstandard.ZstdCompressionDict(content + TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -119,9 +120,16 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(toxic: list[bytes], ordinary: list[bytes]) -> Model:
-    """Train the dictionaries on half of the texts and calibrate on the other.
+def dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> Model:
+    """A model with both dictionaries and without weights."""
+    sides = [(texts, Counter(g for t in texts for g in grams(t)), len(texts)) for texts in (toxic, ordinary)]
+    return Model(*(dictionary(own[0], telling_grams(*own[1:], *other[1:])) for own, other in (sides, sides[::-1])), [], [], [])
 
+
+def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float = 0.5) -> Model:
+    """Train both dictionaries on half of the texts and calibrate on the other.
+
+    ``toxic_share`` is how common toxic texts are where the model will be used.
     With either class missing, every text scores the share of the class seen
     (one half if there is none).
     """
@@ -129,11 +137,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> Model:
     if len(toxic) < 4 or len(ordinary) < 4:
         share = (len(toxic) + 0.5) / (len(toxic) + len(ordinary) + 1)
         return Model(b"", b"", [float(np.log(share / (1 - share))), *[0.0] * 5], [0.0] * 5, [1.0] * 5)
-    a, b = toxic[::2], ordinary[::2]
-    counts = [Counter(g for t in texts for g in grams(t)) for texts in (a, b)]
-    telling = [dictionary(a, telling_grams(counts[0], len(a), counts[1], len(b))),
-               dictionary(b, telling_grams(counts[1], len(b), counts[0], len(a)))]
-    plain = Model(*telling, [], [], [])
+    # Texts that a dictionary was trained on would look too typical to calibrate on.
+    plain = dictionaries(toxic[::2], ordinary[::2])
     scorer = Scorer(plain)
     x = np.array([scorer.features(t) for t in toxic[1::2] + ordinary[1::2]], float)
     y = np.r_[np.ones(len(toxic[1::2])), np.zeros(len(ordinary[1::2]))]
@@ -143,6 +148,7 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> Model:
     for _ in range(30):  # Newton steps of a ridge-regularised logistic regression
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(w)), x.T @ (y - p) - w)
+    w[0] += np.log(toxic_share / (1 - toxic_share) * (y == 0).sum() / (y == 1).sum())
     return plain._replace(weights=w.tolist(), mean=mean.tolist(), spread=spread.tolist())
 
 
@@ -151,12 +157,14 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
     a hash of their id and never from the held-out share."""
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").where(~in_share("doc_id", PARTS, HELD_OUT)) \
         .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
+    share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     order = F.xxhash64("doc_id")
     # Bounded by twice train_docs, so it may be broadcast.
     picked = chosen.where("toxic = 1").orderBy(order).limit(train_docs).unionAll(chosen.where("toxic = 0").orderBy(order).limit(train_docs))
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     texts = as_bytes(rows["text"].combine_chunks())
-    return fit(*([t for t, y in zip(texts, rows["toxic"].to_pylist()) if y == c] for c in (1, 0)))
+    return fit(*([t for t, y in zip(texts, rows["toxic"].to_pylist()) if y == c] for c in (1, 0)), share)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
