@@ -38,7 +38,7 @@ LENGTH = 50
 ANCHOR = 16
 LEFT = LENGTH - ANCHOR  # bytes before an anchor that one string can hold
 WIDTH = LENGTH + LEFT + 2  # of a sorted suffix: after the anchor's start, before it reversed, and both lengths
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 CHUNK = 1 << 17  # positions hashed at once, to stay in the processor's cache
 LAST_ID = (1 << 63) - 1  # stands for a null id
 
@@ -92,7 +92,7 @@ def mark_anchors(parts: int):
     twice where two texts of a batch have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=2 * BLOCK_BYTES):
+        for batch in text_slices(batches, limit=BLOCK_BYTES):
             texts = {xxhash.xxh3_128_digest(t): t for t in as_bytes(batch["text"]) if len(t) >= LENGTH}
             _, _, _, hashes, text = joined(list(texts.values()))
             block = np.array([block_of(d, parts) for d in texts], np.int64)[text] if texts else text
@@ -359,7 +359,7 @@ def cut_texts(parts: int, keep_text: bool):
         edge = np.zeros(len(block.data) + 1, np.int32)
         np.add.at(edge, block.at[hit] - far[hit], 1)
         np.add.at(edge, block.at[hit] - np.maximum(near[hit], 0) + LENGTH, -1)
-        gone = np.cumsum(edge[:-1]) > 0
+        gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
         out = []
         for digest, doc_id, start, end in zip(block.digests, block.ids.tolist(), np.r_[0, block.ends[:-1]].tolist(), block.ends.tolist()):
             own = gone[start:end]
