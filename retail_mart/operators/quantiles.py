@@ -2,110 +2,45 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a global quantile over a huge column lands whole in
-one task. Here order statistics are found by narrowing a value range
-instead: approximate quantiles (``percentile_approx``) propose split points,
-one counting pass buckets the values between consecutive split points
-(exact counts, so correctness never depends on the approximation), and
-only a range holding few enough values is finally collected and sorted.
-Every pass is a filter plus a small grouped count, and a value repeated
-many times is recognised from its count without being collected. A column
-with few distinct values is answered from its value counts directly.
+one task. Here the values are counted, dealt over partitions by value range
+and added up partition by partition; only the partitions that hold a wanted
+rank are sorted, and only the values at those ranks are fetched.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Values collected at most per rank in the last step.
-COLLECT_LIMIT = 50_000
-# Split points proposed per range and round.
-SPLITS = 64
-ACCURACY = 10_000
+from retail_mart.session import materialize
 
 
-def _in_range(x: Column, lo: float | None, hi: float | None, hi_inclusive: bool) -> Column:
-    cond = F.lit(True) if lo is None else x > F.lit(lo)
-    if hi is not None:
-        cond = cond & ((x <= F.lit(hi)) if hi_inclusive else (x < F.lit(hi)))
-    return cond
-
-
-def order_statistics(values: DataFrame, col: str, ranks: Sequence[int], n: int | None = None) -> dict[int, float]:
+def order_statistics(values: DataFrame, col: str, ranks: Sequence[int]) -> dict[int, float]:
     """The values at 0-based ``ranks`` of the sorted non-NULL ``col``."""
-    vals = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    x = F.col("x")
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(x, 0.05).alias("d")).first()
-    n = stats["n"] if n is None else n
-    if stats["d"] <= COLLECT_LIMIT // 2:
-        # Few distinct values: their counts alone give every rank.
-        counts = sorted((r["x"], r["c"]) for r in vals.groupBy("x").agg(F.count(F.lit(1)).alias("c")).collect())
-        out, seen, i = {}, 0, 0
-        for r in sorted(set(ranks)):
-            while seen + counts[i][1] <= r:
-                seen += counts[i][1]
-                i += 1
-            out[r] = counts[i][0]
-        return out
-    # Per rank: (lo exclusive, hi, hi inclusive, count at or below lo, count in range).
-    pending = {r: (None, None, True, 0, n) for r in sorted(set(ranks))}
-    found: dict[int, float] = {}
-    while pending:
-        # Ranges holding few enough values are collected and sorted.
-        small = {r: b for r, b in pending.items() if b[4] <= COLLECT_LIMIT}
-        if small:
-            cond = F.lit(False)
-            for lo, hi, inc, _, _ in small.values():
-                cond = cond | _in_range(x, lo, hi, inc)
-            picked = sorted(v[0] for v in vals.where(cond).collect())
-            for r, (lo, hi, inc, below, _) in small.items():
-                inside = [v for v in picked if (lo is None or v > lo) and (hi is None or v < hi or (inc and v == hi))]
-                found[r] = inside[r - below]
-                del pending[r]
-        if not pending:
-            break
-        # Split points inside every remaining range: approximate quantiles
-        # plus the range's exact extremes.
-        probs = F.array(*[F.lit(i / SPLITS) for i in range(SPLITS + 1)])
-        ranges = sorted({b[:3] for b in pending.values()}, key=str)
-        aggs = []
-        for k, (lo, hi, inc) in enumerate(ranges):
-            inside = F.when(_in_range(x, lo, hi, inc), x)
-            aggs += [F.percentile_approx(inside, probs, ACCURACY).alias(f"q{k}"), F.min(inside).alias(f"lo{k}"),
-                     F.max(inside).alias(f"hi{k}")]
-        proposals = vals.agg(*aggs).first()
-        splits = sorted({v for k in range(len(ranges))
-                         for v in (proposals[f"q{k}"] or []) + [proposals[f"lo{k}"], proposals[f"hi{k}"]]
-                         if v is not None})
-        # Exact counts per bucket: bucket j holds values in (s[j-1], s[j]];
-        # values equal to a split point are counted apart.
-        bucket = F.when(x <= F.lit(splits[0]), F.lit(0))
-        for j in range(1, len(splits)):
-            bucket = bucket.when(x <= F.lit(splits[j]), F.lit(j))
-        bucket = bucket.otherwise(F.lit(len(splits)))
-        counts = vals.groupBy(bucket.alias("b"), x.isin(splits).alias("eq")).agg(F.count(F.lit(1)).alias("n")).collect()
-        per_bucket, equal = [0] * (len(splits) + 1), [0] * (len(splits) + 1)
-        for row in counts:
-            per_bucket[row["b"]] += row["n"]
-            if row["eq"]:
-                equal[row["b"]] += row["n"]
-        at_or_below, total = [], 0
-        for j in range(len(splits)):
-            total += per_bucket[j]
-            at_or_below.append(total)
-        for r in list(pending):
-            j = next(i for i, c in enumerate(at_or_below) if c > r)
-            below_split = at_or_below[j] - equal[j]
-            if below_split <= r:
-                found[r] = splits[j]
-                del pending[r]
-            else:
-                below = at_or_below[j - 1] if j > 0 else 0
-                pending[r] = (splits[j - 1] if j > 0 else None, splits[j], False, below, below_split - below)
-    return found
+    counts = values.select(F.col(col).cast("double").alias("x")).where("x is not null").groupBy("x").agg(F.count("*").alias("n"))
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(counts.repartitionByRange(parts, "x").withColumn("part", F.spark_partition_id()), "value_counts")
+    # One row per partition.
+    totals = sorted(tuple(r) for r in counts.groupBy("part").agg(F.sum("n")).collect())
+    ends = list(accumulate(n for _, n in totals))
+    wanted: dict[int, list[int]] = {}  # partition -> ranks within it
+    for rank in ranks:
+        i = next(i for i, end in enumerate(ends) if rank < end)
+        wanted.setdefault(i, []).append(rank)
+    end = F.sum("n").over(Window.partitionBy("part").orderBy("x"))
+    placed = counts.where(F.col("part").isin([totals[i][0] for i in wanted])).withColumn("end", end)
+    hit, before = F.lit(False), {}
+    for i, own in wanted.items():
+        before[totals[i][0]] = ends[i] - totals[i][1]
+        for rank in own:
+            inside = rank - before[totals[i][0]]
+            hit = hit | ((F.col("part") == totals[i][0]) & (F.col("end") > inside) & (F.col("end") - F.col("n") <= inside))
+    found = [(before[r["part"]] + r["end"] - r["n"], before[r["part"]] + r["end"], r["x"]) for r in placed.where(hit).collect()]
+    return {rank: next(x for start, stop, x in found if start <= rank < stop) for rank in ranks}
 
 
 def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
@@ -119,7 +54,7 @@ def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> list
     for pos in positions:
         ranks.add(int(math.floor(pos)))
         ranks.add(min(int(math.floor(pos)) + 1, n - 1))
-    at = order_statistics(values, col, sorted(ranks), n)
+    at = order_statistics(values, col, sorted(ranks))
     out = []
     for pos in positions:
         k = int(math.floor(pos))

@@ -52,7 +52,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
             k = f"{i}_{j}"
             aggs += [F.count_if(both).alias(f"n_{k}"), F.sum(cx).alias(f"sx_{k}"), F.sum(cy).alias(f"sy_{k}"),
                      F.sum(cx * cx).alias(f"sxx_{k}"), F.sum(cy * cy).alias(f"syy_{k}"),
-                     F.sum(cx * cy).alias(f"sxy_{k}")]
+                     F.sum(cx * cy).alias(f"sxy_{k}"),
+                     ((F.min(cx) < F.max(cx)) & (F.min(cy) < F.max(cy))).alias(f"varies_{k}")]
     sums = vals.agg(*aggs).first()
     rows = []
     for i, x in enumerate(cols):
@@ -60,7 +61,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
             k = f"{min(i, j)}_{max(i, j)}"
             n = sums[f"n_{k}"]
             corr = None
-            if n >= 2:
+            if n >= 2 and sums[f"varies_{k}"]:
                 sx, sy = sums[f"sx_{k}"], sums[f"sy_{k}"]
                 vxx = sums[f"sxx_{k}"] - sx * sx / n
                 vyy = sums[f"syy_{k}"] - sy * sy / n

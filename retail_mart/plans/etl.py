@@ -8,10 +8,8 @@ output and a rerun produces the same tables.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,19 +24,17 @@ from retail_mart.operators.star import (
     split_fact_rules,
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
-from retail_mart.session import list_files, list_folders, materialize, path_exists, work_root
+from retail_mart.session import list_folders, materialize, path_exists
 from retail_mart.sources.sinks import write_clustered
 
 
 @dataclass
 class LoadResult:
-    """A built star schema plus the lines the load sets aside, and (for a
-    published load) the written analysis frame."""
+    """A built star schema plus the lines the load sets aside."""
 
     lines: DataFrame
     star: Star
     quarantine: DataFrame
-    frame: DataFrame | None = None
 
 
 def build_star(raw_lines: DataFrame, existing: dict[str, DataFrame] | None = None,
@@ -116,8 +112,6 @@ def write_star(result: LoadResult, run_dir: str) -> None:
     from concurrent.futures import ThreadPoolExecutor
 
     star = result.star
-    if not path_exists(result.lines.sparkSession, f"{run_dir}/clean_lines/_SUCCESS"):
-        result.lines.write.mode("overwrite").parquet(f"{run_dir}/clean_lines")
     writes = [
         lambda: star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers"),
         lambda: star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations"),
@@ -175,74 +169,8 @@ def analysis_frame(star: Star) -> DataFrame:
     return wide.select(*ANALYSIS_COLUMNS)
 
 
-# ------------------------------------------------------ published loads
-
-_CODE_HASH: list[str] = []
-
-
-def _code_hash() -> str:
-    """Hash of this package's source, so a published load is reused only by
-    the code that wrote it."""
-    if not _CODE_HASH:
-        h = hashlib.sha256()
-        pkg = Path(__file__).resolve().parent.parent
-        for path in sorted(pkg.rglob("*")):
-            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
-                h.update(str(path.relative_to(pkg)).encode())
-                h.update(path.read_bytes())
-        _CODE_HASH.append(h.hexdigest())
-    return _CODE_HASH[0]
-
-
-INPUT_TABLES = ("order_lines", "customer_dim", "location_dim", "product_dim")
-
-
-def input_fingerprint(spark: SparkSession, folder: str, names=INPUT_TABLES) -> str:
-    """Fingerprint of the input tables (folder, file names, sizes and
-    modification times) and of this code."""
-    h = hashlib.sha256(_code_hash().encode())
-    h.update(folder.rstrip("/").encode())
-    for name in names:
-        files = list_files(spark, f"{folder.rstrip('/')}/{name}.parquet")
-        h.update(f"{name}:{len(files)}".encode())
-        for path, size, mtime in files:
-            h.update(f"{path}:{size}:{mtime}".encode())
-    return h.hexdigest()[:24]
-
-
 def latest_complete_run(spark: SparkSession, root: str) -> str | None:
     """The most recently published complete run under ``root``."""
     runs = [(mtime, name) for name, mtime in list_folders(spark, root)
             if name.startswith("run-") and is_complete(spark, f"{root.rstrip('/')}/{name}")]
     return f"{root.rstrip('/')}/{max(runs)[1]}" if runs else None
-
-
-def read_load(spark: SparkSession, run_dir: str) -> LoadResult:
-    """A published load read back: cleaned lines, star, quarantine and the
-    analysis frame."""
-    return LoadResult(lines=spark.read.parquet(f"{run_dir}/clean_lines"), star=read_star(spark, run_dir),
-                      quarantine=spark.read.parquet(f"{run_dir}/quarantine"),
-                      frame=spark.read.parquet(f"{run_dir}/analysis_frame"))
-
-
-def published_load(spark: SparkSession, folder: str, raw_lines: DataFrame,
-                   existing: dict[str, DataFrame] | None) -> LoadResult:
-    """The load of ``folder``'s tables, built and published once and then
-    read back by every later job over the same, unchanged inputs.
-
-    Published loads live in the shared work folder under the inputs'
-    fingerprint; when the inputs or this code change, the fingerprint
-    changes and the load is rebuilt.
-    """
-    key = input_fingerprint(spark, folder)
-    root = f"{work_root(spark)}/published/{key}"
-    run = latest_complete_run(spark, root)
-    if run is None:
-        run = f"{root}/run-{uuid.uuid4().hex[:12]}"
-        clean_staging(raw_lines).write.mode("overwrite").parquet(f"{run}/clean_lines")
-        write_star(star_from_lines(spark.read.parquet(f"{run}/clean_lines"), existing), run)
-        # Most reports start from the fact joined to its dimensions, so the
-        # joined frame is written once here and they read it with no joins.
-        analysis_frame(read_star(spark, run)).write.mode("overwrite").parquet(f"{run}/analysis_frame")
-        _publish(spark, run, {})
-    return read_load(spark, run)

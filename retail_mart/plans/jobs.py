@@ -28,21 +28,23 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def built_load(spark: SparkSession, folder: str) -> etl.LoadResult:
-    """The load of the folder's lines over its previous dimensions: built
-    and published once per unchanged input, then read back by every report
-    (the way reports read the warehouse's star schema)."""
-    return etl.published_load(spark, folder, read_order_lines(spark, folder), read_dimensions(spark, folder))
+    """The star schema of the folder's lines over its previous dimensions.
+
+    Every job builds what it needs from the given tables. To report several
+    times over one load, run :func:`etl.load_star_schema` and pass
+    ``etl.analysis_frame(etl.read_star(spark, run_dir))`` to the reports.
+    """
+    return etl.build_star(read_order_lines(spark, folder), read_dimensions(spark, folder))
 
 
 def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's order lines as cleaned by the (published) load."""
-    return built_load(spark, folder).lines
+    """The folder's order lines as the load cleans them."""
+    return clean.clean_staging(read_order_lines(spark, folder))
 
 
 def frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis frame of the folder's (published) load."""
-    load = built_load(spark, folder)
-    return load.frame if load.frame is not None else etl.analysis_frame(load.star)
+    """The analysis frame of the folder's lines."""
+    return etl.analysis_frame(built_load(spark, folder).star)
 
 
 # --------------------------------------------------------------- cleaning
@@ -169,6 +171,11 @@ def write_staging_job(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_staging(raw_lines(spark, folder), new_work_dir(spark, "staging"))
 
 
+def to_display_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines under the headers that people see in the sheet."""
+    return sinks.to_display_names(raw_lines(spark, folder))
+
+
 # ---------------------------------------------------------------- quality
 
 

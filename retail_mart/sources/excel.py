@@ -14,6 +14,7 @@ import datetime as dt
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from functools import partial
 from io import BytesIO
 from xml.etree import ElementTree
@@ -35,7 +36,7 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
-CELLS_SCHEMA = "path string, row_num bigint, cells array<string>"
+CELLS_SCHEMA = "path string, row_num bigint, header array<string>, cells array<string>"
 _CHUNK = 5000
 
 
@@ -129,6 +130,8 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | Non
                     text = "TRUE" if v.text == "1" else "FALSE"
                 elif kind == "n" and style in dates:
                     text = _serial_to_iso(v.text, date1904)
+                elif kind == "n" and "e" in v.text.lower():
+                    text = format(Decimal(v.text), "f")  # 1E-4 is 0.0001
                 else:
                     text = v.text
                 cells.extend([None] * (col + 1 - len(cells)))
@@ -140,18 +143,22 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | Non
 def _decode_workbooks(sheet: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            buf = []
+            buf, header = [], None
             for row_num, cells in sheet_rows(bytes(content), sheet):
-                buf.append((path, row_num, cells))
+                if header is None:
+                    header = cells
+                    continue
+                buf.append((path, row_num, header, cells))
                 if len(buf) >= _CHUNK:
-                    yield pd.DataFrame(buf, columns=["path", "row_num", "cells"])
+                    yield pd.DataFrame(buf, columns=["path", "row_num", "header", "cells"])
                     buf = []
             if buf:
-                yield pd.DataFrame(buf, columns=["path", "row_num", "cells"])
+                yield pd.DataFrame(buf, columns=["path", "row_num", "header", "cells"])
 
 
 def read_sheet_cells(spark: SparkSession, path: str, sheet: str = "Data") -> DataFrame:
-    """(path, row_num, cells) of the named sheet of every .xlsx under ``path``."""
+    """(path, row_num, header, cells) of the rows below the header, in the
+    named sheet of every .xlsx under ``path``."""
     ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
@@ -165,16 +172,11 @@ def _header_key(text: F.Column) -> F.Column:
 def typed_sheet_rows(cells: DataFrame) -> DataFrame:
     """Sheet rows -> typed staging rows, columns matched by header name
     (display names or snake_case, any case and padding)."""
-    first = cells.groupBy("path").agg(F.min("row_num").alias("header_row"))
-    headers = cells.join(first, "path").where(F.col("row_num") == F.col("header_row")).select(
-        "path", "header_row",
-        F.map_from_arrays(
-            F.transform("cells", lambda h, i: F.when(F.coalesce(F.trim(h), F.lit("")) == "",
-                                                     F.concat(F.lit(" blank "), i.cast("string")))
-                        .otherwise(_header_key(h))),
-            F.sequence(F.lit(1), F.size("cells"))).alias("positions"),
-    )
-    data = cells.join(headers, "path").where(F.col("row_num") > F.col("header_row"))
+    positions = F.map_from_arrays(
+        F.transform("header", lambda h, i: F.when(F.coalesce(F.trim(h), F.lit("")) == "", F.concat(F.lit(" blank "), i.cast("string")))
+                    .otherwise(_header_key(h))),
+        F.sequence(F.lit(1), F.size("header")))
+    data = cells.withColumn("positions", positions)
     out = []
     for field in STAGING_SCHEMA.fields:
         keys = [field.name, DISPLAY_NAMES[field.name].lower().replace(" ", "_").replace("-", "_")]

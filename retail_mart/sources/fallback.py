@@ -96,7 +96,7 @@ def load_with_fallback(spark: SparkSession, sources: Sequence[Source]) -> tuple[
             df = src.read(spark)
             df.limit(1).collect()
         except Exception as exc:
-            causes.append(f"{src.name}: {str(exc).strip().splitlines()[0][:300]}")
+            causes.append(f"{src.name}: {str(exc).strip()}")
             continue
         return conform_to_staging(df).withColumn("source", F.lit(src.name)), src.name
     raise NoSourceError("no source could be read: " + "; ".join(causes))

@@ -3,8 +3,8 @@
 Files landing in a folder are picked up by a file stream, which records
 every consumed file in its checkpoint, so each file is parsed once, also
 across restarts. Each micro-batch numbers the lines of its files, parses
-them like ``read_csv_typed`` and appends typed staging rows and rejected
-lines under its batch id, so a replayed batch overwrites what it wrote. A
+them like ``read_csv_typed`` and appends them, accepted or rejected, to one
+table under its batch id, so a replayed batch overwrites what it wrote. A
 file arriving again under a name already consumed is skipped: consumed
 names are kept in a small table, one row per file.
 """
@@ -14,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.sources.csv import number_lines, parse_staging_lines
-from retail_mart.schema import STAGING_COLUMNS
+from retail_mart.session import local_path, path_exists
+from retail_mart.sources.csv import decode_path, number_lines, parse_lines, split_parsed
+
+
+# By default a file stream ignores files a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 class ExportSink:
@@ -26,26 +30,22 @@ class ExportSink:
         self.out = out.rstrip("/")
 
     def _done_files(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            done = spark.read.parquet(f"{self.out}/done_files")
-        except Exception:
+        if not path_exists(spark, f"{self.out}/done_files"):
             return None
+        done = spark.read.schema("file_name string, batch_id bigint").parquet(f"{self.out}/done_files")
         return done.where(F.col("batch_id") < batch_id).select("file_name")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        root = self.landing.replace("file://", "file:")
-        rel = F.regexp_replace(F.col("path"), r"^.*?" + root.split(":", 1)[-1].rstrip("/") + "/", "")
+        path, root = decode_path(F.col("path")), local_path(self.landing).split("://", 1)[-1].lstrip("/") + "/"
+        rel = path.substr(F.locate(root, path) + F.lit(len(root)), F.length(path))
         raw = batch.select(rel.alias("file_name"), "block", F.monotonically_increasing_id().alias("mid"), "line")
         done = self._done_files(spark, batch_id)
         if done is not None:
             raw = raw.join(done, on="file_name", how="left_anti")
         raw = raw.persist()
         try:
-            lines = number_lines(raw)
-            good, rejects = parse_staging_lines(lines)
-            good.write.mode("overwrite").parquet(f"{self.out}/staging/batch_id={batch_id}")
-            rejects.write.mode("overwrite").parquet(f"{self.out}/rejects/batch_id={batch_id}")
+            parse_lines(number_lines(raw)).write.mode("overwrite").parquet(f"{self.out}/lines/batch_id={batch_id}")
             raw.select("file_name").distinct().write.mode("overwrite").parquet(
                 f"{self.out}/done_files/batch_id={batch_id}")
         finally:
@@ -59,6 +59,7 @@ def start_export_stream(spark: SparkSession, landing: str, out: str, checkpoint:
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(landing)
         .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
                 F.col("value").alias("line"))
@@ -70,8 +71,8 @@ def start_export_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def read_streamed_staging(spark: SparkSession, out: str) -> DataFrame:
     """Staging rows appended so far, with file name and line number."""
-    return spark.read.parquet(f"{out}/staging").select("file_name", "line_no", *STAGING_COLUMNS)
+    return split_parsed(spark.read.parquet(f"{out}/lines"))[0]
 
 
 def read_streamed_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rejects").select("file_name", "line_no", "line", "reason")
+    return split_parsed(spark.read.parquet(f"{out}/lines"))[1]

@@ -58,28 +58,6 @@ def test_rule_breakers_go_to_quarantine(spark, tmp_path):
     assert quarantine == {2: ["range_quantity"], 3: ["not_null_ship_date"]}
 
 
-def test_published_load_is_reused_until_inputs_change(spark, tmp_path, tables):
-    import shutil
-
-    from retail_mart.session import work_root
-
-    folder = tmp_path / "in"
-    folder.mkdir()
-    for name in ("order_lines", "customer_dim", "product_dim", "location_dim"):
-        shutil.copy(os.path.join(tables, "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
-    raw = spark.read.parquet(str(folder / "order_lines.parquet"))
-    first = etl.published_load(spark, str(folder), raw, None)
-    again = etl.published_load(spark, str(folder), raw, None)
-    assert first.frame.inputFiles() == again.frame.inputFiles()
-    key = etl.input_fingerprint(spark, str(folder))
-    assert etl.latest_complete_run(spark, f"{work_root(spark)}/published/{key}") is not None
-    os.utime(folder / "order_lines.parquet", (1_600_000_000, 1_600_000_000))
-    assert etl.input_fingerprint(spark, str(folder)) != key
-    changed = etl.published_load(spark, str(folder), spark.read.parquet(str(folder / "order_lines.parquet")), None)
-    assert changed.frame.inputFiles() != first.frame.inputFiles()
-    assert sorted(changed.frame.collect()) == sorted(first.frame.collect())
-
-
 def test_fact_files_are_sorted_by_order_date(spark, tmp_path, tables):
     import glob
 

@@ -242,7 +242,7 @@ def test_line_stream_restart_after_failure_neither_loses_nor_repeats(spark, tmp_
         os.link(os.path.join(staged, part), os.path.join(landing, f"b{n}.parquet"))
         os.utime(os.path.join(landing, f"b{n}.parquet"), (1_700_000_000 + n, 1_700_000_000 + n))
     raw = spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    query = (line_stream.deduplicated_lines(raw).writeStream.foreachBatch(_FailOnce(out))
+    query = (line_stream.deduplicated_lines(raw).writeStream.outputMode("update").foreachBatch(_FailOnce(out))
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     with pytest.raises(Exception):
         query.awaitTermination()
