@@ -38,7 +38,7 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, seed: int = 0):
         self.order = np.random.default_rng(seed).permutation(len(vectors))
-        self.vectors = vectors[self.order]
+        self.vectors = vectors[self.order].astype(np.float32)  # exact enough to find the way
         sizes = [len(vectors)]
         while sizes[-1] > 16 * NEIGHBOURS:
             sizes.append(-(-sizes[-1] // 16))
@@ -62,29 +62,35 @@ class Graph:
             ids, sims = np.take_along_axis(ids, best, 1), np.take_along_axis(sims, best, 1)
             chosen = self._spread(ids, sims)
             links[new, :NEIGHBOURS] = chosen
-            # Links lead both ways; a full node keeps the most different close ones.
-            source, target = np.repeat(new, NEIGHBOURS), chosen.ravel()
-            for a, b in zip(source[target >= 0].tolist(), target[target >= 0].tolist()):
-                row = links[b]
-                if a in row:
-                    continue
-                free = np.flatnonzero(row < 0)
-                if len(free):
-                    row[free[0]] = a
-                else:
-                    all_ = np.append(row, a)
-                    cosine = self.vectors[all_] @ self.vectors[b]
-                    by = np.argsort(-cosine, kind="stable")
-                    kept = self._spread(all_[by][None], cosine[by][None])[0]
-                    row[:] = -1
-                    row[:len(kept)] = kept
+            self._link_back(links, np.repeat(new, NEIGHBOURS), chosen.ravel())
             done = int(new[-1]) + 1
 
+    def _link_back(self, links: np.ndarray, source: np.ndarray, target: np.ndarray) -> None:
+        """Links lead both ways. A node that gets more than it can hold keeps
+        the most different close ones."""
+        order = np.argsort(target, kind="stable")
+        source, target = source[order][target[order] >= 0], target[order][target[order] >= 0]
+        rows, first, count = np.unique(target, return_index=True, return_counts=True)
+        ids = np.full((len(rows), links.shape[1] + count.max(initial=0)), -1)
+        ids[:, :links.shape[1]] = links[rows]
+        ids[np.repeat(np.arange(len(rows)), count), links.shape[1] + np.arange(len(target)) - np.repeat(first, count)] = source
+        ids.sort(axis=1)
+        ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
+        ids = -np.sort(-ids, axis=1)  # links first
+        full = (ids >= 0).sum(1) > links.shape[1]
+        links[rows[~full]] = ids[~full, :links.shape[1]]
+        if full.any():
+            ids, own = ids[full], self.vectors[rows[full]]
+            sims = np.where(ids >= 0, np.matmul(self.vectors[ids], own[:, :, None])[..., 0], -2)
+            best = np.argsort(-sims, axis=1, kind="stable")[:, :3 * NEIGHBOURS]
+            kept = self._spread(np.take_along_axis(ids, best, 1), np.take_along_axis(sims, best, 1))
+            links[rows[full]] = np.pad(kept, ((0, 0), (0, links.shape[1] - kept.shape[1])), constant_values=-1)
+
     def _spread(self, ids: np.ndarray, sims: np.ndarray) -> np.ndarray:
         """Pick neighbours, nearest first, that are closer to the node than to
         any picked before; fill up with the nearest left over."""
         n, k = ids.shape
-        between = np.einsum("nid,njd->nij", self.vectors[ids], self.vectors[ids])
+        between = self.vectors[ids] @ self.vectors[ids].transpose(0, 2, 1)
         picked = np.zeros((n, k), bool)
         for j in range(k):
             covered = (picked & (between[:, j] > sims[:, j, None])).any(1)
@@ -125,7 +131,7 @@ class Graph:
             near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
             near = np.where(seen[live[:, None], near], -1, near)
             seen[live[:, None], near] = True
-            cosine = np.where(near >= 0, np.einsum("nkd,nd->nk", self.vectors[near], queries[live]), -2.0)
+            cosine = np.where(near >= 0, np.matmul(self.vectors[near], queries[live][:, :, None])[..., 0], -2.0)
             all_ids, all_sims = np.c_[ids[live], near], np.c_[sims[live], cosine]
             all_open = np.c_[opened[live], near < 0]
             best = np.argsort(-all_sims, axis=1, kind="stable")[:, :width]
@@ -135,15 +141,15 @@ class Graph:
         return ids, sims
 
     def within(self, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, row) found with a cosine of at least ``least``. A beam
+        """Pairs (query, row) found with a cosine of about ``least`` or more. A beam
         that holds nothing else is widened, so no crowd of near copies is cut."""
-        pairs = []
+        pairs, queries, least = [], queries.astype(np.float32), least - 1e-5
         for start in range(0, len(queries), BATCH):
             left, beam = np.arange(start, min(start + BATCH, len(queries))), width
             while len(left):
                 ids, sims = self._beam(queries[left], self._enter(queries[left], len(self.layers) - 1), beam, len(self.layers) - 1)
-                full = (sims[:, -1] >= least - 1e-9) & (beam < len(self.vectors))
-                hit = (sims >= least - 1e-9) & ~full[:, None]
+                full = (sims[:, -1] >= least) & (beam < len(self.vectors))
+                hit = (sims >= least) & ~full[:, None]
                 pairs.append((np.repeat(left, hit.sum(1)), self.order[ids[hit]]))
                 left, beam = left[full], 4 * beam
         return tuple(map(np.concatenate, zip(*pairs))) if pairs else (np.empty(0, int), np.empty(0, int))
