@@ -19,6 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +106,26 @@ class Automaton:
         return total
 
 
+def deal(docs: DataFrame, blocks: int) -> DataFrame:
+    """Rows (block, doc_id, learn, text) with compressed texts, together by block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for part in text_slices(batches):
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array([squeeze(t) for t in as_bytes(part["text"])], pa.binary()))
+
+    # Rows that share an id (they may be copies without end) still spread over the blocks.
+    block = F.pmod(F.xxhash64("doc_id", F.length("text"), F.substring("text", 1, 64)), F.lit(blocks))
+    dealt = docs.select(block.alias("block"), "doc_id", "learn", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return dealt.mapInArrow(run, f"block long, doc_id {kind}, learn boolean, text binary").repartition(blocks, "block")
+
+
+def expanded(part: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts of dealt rows."""
+    return map(zstandard.ZstdDecompressor().decompress, part["text"].to_pylist())
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Rows of (block, word, n): the words of each block and how often its
     training documents have them; a word may come in several rows."""
@@ -120,7 +141,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             seen.clear()
 
         for part in text_slices(batches):
-            for text, block, learn in zip(as_bytes(part["text"]), part["block"].to_pylist(), part["learn"].to_pylist()):
+            for text, block, learn in zip(expanded(part), part["block"].to_pylist(), part["learn"].to_pylist()):
                 if learn:
                     seen[block].update(tokens(text))
                 else:
@@ -172,8 +193,7 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     blocks = 1 + int((size[0] or 0) // BLOCK_BYTES + size[1] // 50_000)
-    # Rows that share an id (they may be copies without end) still spread over the blocks.
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text"), F.substring("text", 1, 64)), F.lit(blocks))).repartition(blocks, "block")
+    dealt = deal(docs, blocks)
 
     asked = materialize(count_words(dealt), "block_words")
     counts = materialize(asked.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word_counts")
@@ -190,7 +210,7 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
         logs = dict(zip(known["word"].to_pylist(), [log10(n + 1) for n in known["n"].to_pylist()]))
         rows = []
         for part in text_slices(texts.to_batches()):
-            for doc_id, text in zip(part["doc_id"].to_pylist(), as_bytes(part["text"])):
+            for doc_id, text in zip(part["doc_id"].to_pylist(), expanded(part)):
                 words = tokens(text)
                 own = [logs.get(w, 0.0) for w in words]
                 rows.append((doc_id, len(words), len(words) - own.count(0.0), sum(own) - len(words) * log_all, model.score(words, own)))
