@@ -147,6 +147,10 @@ class Graph:
         for start in range(0, len(queries), BATCH):
             left, beam = np.arange(start, min(start + BATCH, len(queries))), width
             while len(left):
+                if beam > width and 8 * beam > len(self.vectors):  # such a beam would visit most rows one by one
+                    q, r = np.nonzero(queries[left] @ self.vectors.T >= least)
+                    pairs.append((left[q], self.order[r]))
+                    break
                 ids, sims = self._beam(queries[left], self._enter(queries[left], len(self.layers) - 1), beam, len(self.layers) - 1)
                 full = (sims[:, -1] >= least) & (beam < len(self.vectors))
                 hit = (sims >= least) & ~full[:, None]
