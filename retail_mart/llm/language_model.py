@@ -218,7 +218,8 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
         kinds = (texts.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = asked.select("block", "word").distinct().join(counts, "word").select("block", "word", "n")
+    # A block may ask for a word twice; that costs less than a shuffle of all pairs for distinct ones.
+    answers = asked.select("block", "word").join(counts, "word").select("block", "word", "n")
     scored = dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
