@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart.operators.quantiles import exact_quantiles
@@ -156,6 +156,38 @@ def outlier_rows(df: DataFrame, col: str = "sales", whis: float = 1.5, id_col: s
     return df.select(F.col(id_col), x.alias("value"), side.alias("side")).where(F.col("side").isNotNull())
 
 
+def group_outlier_rows(df: DataFrame, value: str = "shipping_days", by: str = "ship_mode", whis: float = 1.5,
+                       id_cols: Sequence[str] = ("row_id", "order_id")) -> DataFrame:
+    """Lines whose whole-number ``value`` lies strictly beyond the box-plot
+    fences of their ``by`` group, with the fences, marked 'low' or 'high'.
+
+    Lines are counted per group and value before anything is ordered, so a
+    window runs over a group's distinct numbers, not over its lines.
+    """
+    lines = materialize(df.select(*id_cols, by, value).where(F.col(value).isNotNull()), "group_values")
+    running = Window.partitionBy(by).orderBy(value)
+    counts = lines.groupBy(by, value).agg(F.count(F.lit(1)).alias("n")).select(
+        by, F.col(value).cast("double").alias("x"), F.sum("n").over(running).alias("end"),
+        F.sum("n").over(Window.partitionBy(by)).alias("total"))
+
+    def at(position: Column) -> Column:
+        """The value at a 0-based place among the group's sorted lines."""
+        return F.min(F.when(F.col("end") > position, F.col("x")))
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (F.col("total") - 1)
+        low = at(F.floor(place))
+        return low + F.max(place - F.floor(place)) * (at(F.ceil(place)) - low)
+
+    spread = F.col("q3") - F.col("q1")
+    fenced = counts.groupBy(by).agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3")).select(
+        F.col(by).alias("group"), (F.col("q1") - whis * spread).alias("lower_fence"),
+        (F.col("q3") + whis * spread).alias("upper_fence"))
+    side = F.when(F.col(value) > F.col("upper_fence"), "high").when(F.col(value) < F.col("lower_fence"), "low")
+    return lines.join(fenced, F.col(by).eqNullSafe(F.col("group"))).select(
+        *id_cols, by, value, "lower_fence", "upper_fence", side.alias("side")).where(F.col("side").isNotNull())
+
+
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) pairs of the non-NULL values of ``cols``."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _d(c).alias("value")) for c in cols])

@@ -12,6 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_mart.operators.clean import add_profit_margin, add_shipping_days, clean_staging
 from retail_mart.operators.quality import staging_quality_report
@@ -23,11 +24,14 @@ from retail_mart.operators.star import (
     denormalize,
     split_fact_rules,
 )
-from retail_mart.schema import ANALYSIS_COLUMNS, FACT_COLUMNS
+from retail_mart.schema import ANALYSIS_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, LOCATION_COLUMNS, PRODUCT_COLUMNS
 from retail_mart.session import list_folders, materialize, path_exists
 from retail_mart.sources.sinks import write_clustered
 
 
+DIMENSIONS = {"customers": CUSTOMER_COLUMNS, "locations": LOCATION_COLUMNS, "products": PRODUCT_COLUMNS}
+
+
 @dataclass
 class LoadResult:
     """A built star schema plus the lines the load sets aside."""
@@ -147,7 +151,12 @@ def load_star_schema(
     written last, so readers of the latest complete run never see a
     half-written load, and an interrupted run is simply ignored.
     """
-    result = build_star(raw_lines, existing)
+    return publish_load(spark, build_star(raw_lines, existing), out_root)
+
+
+def publish_load(spark: SparkSession, result: LoadResult, out_root: str) -> tuple[str, Star]:
+    """Validate a built load and write it as a complete run (see
+    :func:`load_star_schema`)."""
     counts = validate(result)
     run_dir = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_star(result, run_dir)
@@ -155,6 +164,42 @@ def load_star_schema(
     return run_dir, read_star(spark, run_dir)
 
 
+def reload_star_schema(spark: SparkSession, raw_lines: DataFrame, previous: Star,
+                       out_root: str) -> tuple[str, Star, DataFrame]:
+    """Load the next sheet over a previous load: its lines replace the fact,
+    and its dimension rows are upserted into the previous dimensions.
+
+    Returns the new run folder, its tables, and what became of every dimension
+    key (see :func:`dimension_changes`). The previous run's tables are only
+    read, so they stay intact if this load is refused or stops.
+    """
+    existing = {name: getattr(previous, name) for name in DIMENSIONS}
+    result = build_star(raw_lines, existing)
+    run_dir, star = publish_load(spark, result, out_root)
+    return run_dir, star, dimension_changes(previous, star, result.lines)
+
+
+def dimension_changes(before: Star, after: Star, lines: DataFrame) -> DataFrame:
+    """(dimension, key_value, change) for every dimension key of ``after``:
+    ``added`` if ``before`` lacks it, ``changed`` if another column differs,
+    and otherwise ``unchanged`` if the loaded ``lines`` hold the key or
+    ``kept`` if they don't."""
+    parts = []
+    for name, (key, *rest) in DIMENSIONS.items():
+        old = getattr(before, name).select(key, F.struct(*rest).alias("old"))
+        new = getattr(after, name).select(key, F.struct(*rest).alias("new"))
+        loaded = lines.select(key).distinct().withColumn("loaded", F.lit(True))
+        change = (
+            F.when(F.col("old").isNull(), "added")
+            .when(~F.col("new").eqNullSafe(F.col("old")), "changed")
+            .when(F.col("loaded"), "unchanged")
+            .otherwise("kept")
+        )
+        parts.append(new.join(old, key, "left").join(loaded, key, "left").select(
+            F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key_value"), change.alias("change")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def analysis_frame(star: Star) -> DataFrame:
     """The wide analysis frame: the fact joined to all three dimensions, with
     shipping days and the line's profit margin.

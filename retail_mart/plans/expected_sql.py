@@ -1,8 +1,8 @@
 """Plain-SQL statements of what the jobs in ``jobs.py`` return.
 
 Each constant is one query, written for DuckDB over the input tables
-registered as views under their names (order_lines, export_lines,
-customer_dim, product_dim, location_dim). Queries over the star schema
+registered as views under their names (order_lines, later_lines, export_lines,
+partner_lines, customer_dim, product_dim, location_dim). Queries over the star schema
 start from the common table expressions in ``star_load.sql``. The test
 suite runs them against the same files and compares results with the
 Spark jobs.
@@ -20,6 +20,11 @@ def over_star(body: str) -> str:
     return STAR_LOAD_CTES + "\n" + body
 
 
+def over_later_star(body: str) -> str:
+    """A query over the same expressions for the next sheet's lines."""
+    return STAR_LOAD_CTES.replace("FROM order_lines", "FROM later_lines") + "\n" + body
+
+
 STAGING_SELECT = """row_id, order_id, year, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
 country, city, state, postal_code, region, product_id, category, sub_category, product_name, sales, quantity,
 discount, profit"""
@@ -122,6 +127,13 @@ BUILD_DIM_CUSTOMERS_SQL = over_star("SELECT customer_id, customer_name, segment
 BUILD_DIM_LOCATIONS_SQL = over_star("SELECT postal_code, city, state, country, region FROM dim_locations")
 BUILD_DIM_PRODUCTS_SQL = over_star("SELECT product_id, product_name, category, sub_category FROM dim_products")
 
+UPSERT_CUSTOMERS_SQL = over_later_star("""
+, source AS (SELECT DISTINCT customer_id, customer_name, segment FROM clean_lines WHERE customer_id IS NOT NULL)
+SELECT * FROM source
+UNION ALL
+SELECT customer_id, customer_name, segment FROM customer_dim WHERE customer_id NOT IN (SELECT customer_id FROM source)
+""")
+
 LOAD_FACT_SALES_SQL = over_star(f"SELECT {FACT_SELECT} FROM clean_lines")
 LOAD_STAR_SCHEMA_SQL = over_star(f"SELECT {FACT_SELECT} FROM fact")
 QUARANTINED_LINES_SQL = over_star("SELECT row_id, order_id, rules FROM quarantine")
@@ -368,6 +380,49 @@ SELECT quantile_cont(CAST(quantity AS DOUBLE), 0.5) AS median_qty, avg(CAST(quan
 FROM frame WHERE quantity IS NOT NULL
 """)
 
+EXECUTIVE_INSIGHTS_SQL = over_star("""
+SELECT 1 AS insight, NULL::VARCHAR AS subject, (SELECT corr(CAST(profit AS DOUBLE), CAST(discount AS DOUBLE)) FROM frame) AS value
+UNION ALL
+(SELECT 2, category, CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) AS m FROM frame WHERE category IS NOT NULL
+ GROUP BY category HAVING sum(sales) <> 0 ORDER BY m, category LIMIT 1)
+UNION ALL
+(SELECT 3, category, sum(profit) AS p FROM frame WHERE category IS NOT NULL GROUP BY category ORDER BY p DESC, category LIMIT 1)
+UNION ALL
+(SELECT 4, sub_category, sum(profit) AS p FROM frame WHERE sub_category IS NOT NULL GROUP BY sub_category
+ ORDER BY p, sub_category LIMIT 1)
+UNION ALL
+SELECT 5, NULL, CAST(sum(sales) FILTER (WHERE month(order_date) >= 11) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) FROM frame
+UNION ALL
+(SELECT 6, state, sum(sales) AS s FROM frame WHERE state IS NOT NULL GROUP BY state ORDER BY s DESC, state LIMIT 1)
+UNION ALL
+(SELECT 7, state, sum(profit) AS p FROM frame WHERE state IS NOT NULL GROUP BY state ORDER BY p, state LIMIT 1)
+UNION ALL
+(SELECT 8, ship_mode, count(DISTINCT order_id) / (SELECT count(DISTINCT order_id) FROM frame) AS share FROM frame
+ GROUP BY ship_mode ORDER BY share DESC, ship_mode LIMIT 1)
+UNION ALL
+(SELECT 9, segment, CAST(sum(sales) AS DOUBLE) / (SELECT CAST(sum(sales) AS DOUBLE) FROM frame) AS share FROM frame
+ WHERE segment IS NOT NULL GROUP BY segment ORDER BY share DESC, segment LIMIT 1)
+UNION ALL
+SELECT 10, NULL, quantile_cont(CAST(quantity AS DOUBLE), 0.5) FROM frame
+""")
+
+SHIP_MODE_RETENTION_SQL = over_star("""
+, firsts AS (
+  SELECT customer_id, order_id, order_date, ship_mode FROM frame
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, row_id) = 1
+),
+customers AS (
+  SELECT c.ship_mode,
+         EXISTS (SELECT 1 FROM frame f WHERE f.customer_id = c.customer_id AND f.order_id <> c.order_id
+                 AND f.order_date > c.order_date) AS returned,
+         (SELECT sum(sales) FROM frame f WHERE f.customer_id = c.customer_id AND f.order_id = c.order_id) AS sales
+  FROM firsts c
+)
+SELECT ship_mode, count(*) AS n_customers, count(*) FILTER (WHERE returned) AS n_returned,
+       count(*) FILTER (WHERE returned) / count(*) AS return_rate, avg(CAST(sales AS DOUBLE)) AS avg_first_order
+FROM customers GROUP BY ship_mode
+""")
+
 # ---------------------------------------------------------------- measures
 
 TOTAL_SALES_BY_REGION_SQL = over_star(
@@ -494,6 +549,14 @@ FROM frame, q
 WHERE CAST(sales AS DOUBLE) < q[1] - 1.5 * (q[2] - q[1]) OR CAST(sales AS DOUBLE) > q[2] + 1.5 * (q[2] - q[1])
 """)
 
+SHIP_DELAY_OUTLIERS_SQL = over_later_star("""
+, q AS (SELECT ship_mode, quantile_cont(CAST(shipping_days AS DOUBLE), [0.25, 0.75]) AS q FROM frame GROUP BY ship_mode),
+fences AS (SELECT ship_mode, q[1] - 1.5 * (q[2] - q[1]) AS lower_fence, q[2] + 1.5 * (q[2] - q[1]) AS upper_fence FROM q)
+SELECT row_id, order_id, ship_mode, shipping_days, lower_fence, upper_fence,
+       CASE WHEN shipping_days > upper_fence THEN 'high' ELSE 'low' END AS side
+FROM frame JOIN fences USING (ship_mode) WHERE shipping_days > upper_fence OR shipping_days < lower_fence
+""")
+
 HISTOGRAM_SQL = over_star("""
 , vals AS (SELECT 'sales' AS column_name, CAST(sales AS DOUBLE) AS v FROM frame WHERE sales IS NOT NULL
            UNION ALL SELECT 'profit', CAST(profit AS DOUBLE) FROM frame WHERE profit IS NOT NULL),
@@ -626,6 +689,30 @@ SELECT * FROM named WHERE file_name NOT IN (
   SELECT file_name FROM named GROUP BY file_name, column_name HAVING count(*) > 1)
 """
 
+# Partner files: the same splitting and typing, with each field put where its own file's header says.
+_PARTNER_SPLIT = f"""
+WITH heads AS (
+  SELECT file_name, list_transform(regexp_extract_all(',' || line, ',{_FIELD_RE}', 1),
+    lambda x: regexp_replace(lower(trim(coalesce({_unquote('x')}, ''))), '[ -]', '_', 'g')) AS names
+  FROM partner_lines WHERE line_no = 1
+),
+cut AS (
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(',' || line, ',{_FIELD_RE}', 1), lambda x: {_unquote('x')}) AS r
+  FROM partner_lines WHERE line_no > 1
+),
+split AS (
+  SELECT file_name, line_no, regexp_full_match(line, '{_FIELD_RE}(,{_FIELD_RE})*') AS well_formed,
+         list_transform({[n for n, _ in _STAGING_TYPES]}, lambda c: r[list_position(names, c)]) AS f
+  FROM cut JOIN heads USING (file_name)
+  WHERE len(list_distinct(names)) = len(names) AND len(r) = len(names)
+)"""
+
+LOAD_PARTNER_FILES_SQL = (_typed_lines(strict=True).replace(_export_fields_cte(), _PARTNER_SPLIT) + """
+SELECT file_name, line_no, """ + ", ".join(n for n, _ in _STAGING_TYPES) + """
+FROM typed WHERE well_formed AND conform_errors = 0
+""")
+
 # The load over CSV staging rows with no earlier dimensions, then the report.
 _CSV_LOAD_CTES = (
     STAR_LOAD_CTES.replace(
@@ -642,6 +729,34 @@ _CSV_LOAD_CTES = (
 
 CSV_CATEGORY_REPORT_SQL = _CSV_LOAD_CTES + CATEGORY_REPORT_SQL[len(STAR_LOAD_CTES):]
 
+# ------------------------------------------------------------- second load
+
+
+_DIMENSIONS = {"customers": ("customer_dim", "customer_id", "customer_name, segment"),
+               "locations": ("location_dim", "postal_code", "city, state, country, region"),
+               "products": ("product_dim", "product_id", "product_name, category, sub_category")}
+
+
+def _second_load(body: str) -> str:
+    """A query over the next sheet's load into the first load's dimensions."""
+    sql = over_later_star(body)
+    for name, (table, _, _) in _DIMENSIONS.items():
+        sql = sql.replace(f"FROM {table} c", f"FROM first_{name} c")
+    return sql
+
+
+RELOAD_STAR_SCHEMA_SQL = (
+    "WITH " + ",\n".join(f"first_{name} AS ({over_star(f'SELECT * FROM dim_{name}')})" for name in _DIMENSIONS)
+    + "".join(f",\nsecond_{name} AS ({_second_load(f'SELECT * FROM dim_{name}')})" for name in _DIMENSIONS)
+    + f",\nloaded AS ({_second_load('SELECT customer_id, postal_code, product_id FROM clean_lines')})\n"
+    + "\nUNION ALL\n".join(f"""SELECT '{name}' AS dimension, CAST({key} AS VARCHAR) AS key_value,
+       CASE WHEN {key} NOT IN (SELECT {key} FROM first_{name}) THEN 'added'
+            WHEN ({key}, {rest}) NOT IN (SELECT ({key}, {rest}) FROM first_{name}) THEN 'changed'
+            WHEN {key} IN (SELECT {key} FROM loaded WHERE {key} IS NOT NULL) THEN 'unchanged'
+            ELSE 'kept' END AS change
+FROM second_{name}""" for name, (_, key, rest) in _DIMENSIONS.items())
+)
+
 # --------------------------------------------------------- further reports
 
 CUSTOMER_ORDER_HISTORY_SQL = over_star("""

@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of input tables.
 
 Each job takes a session and the folder holding ``order_lines``,
-``export_lines`` and the previous load's ``customer_dim``,
+``later_lines``, ``export_lines``, ``partner_lines`` and the previous load's ``customer_dim``,
 ``product_dim`` and ``location_dim`` (Parquet), and returns its result as a
 DataFrame. Jobs that write tables write them under the session's shared
 work folder (``spark.checkpoint.dir``) and return what they wrote, read back.
@@ -11,14 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_mart.operators import clean, measures, quality, reports, stats
+from retail_mart.operators import clean, insights, measures, quality, reports, stats
 from retail_mart.operators import star as star_ops
 from retail_mart.plans import etl
 from retail_mart.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, STAGING_COLUMNS
 from retail_mart.session import new_work_dir
 from retail_mart.sources import csv as csv_src
 from retail_mart.sources import sinks
-from retail_mart.sources.tables import read_dimensions, read_export_lines, read_order_lines
+from retail_mart.sources.tables import (
+    read_dimensions,
+    read_export_lines,
+    read_later_lines,
+    read_order_lines,
+    read_partner_lines,
+)
 
 # ------------------------------------------------------------------ inputs
 
@@ -117,10 +123,10 @@ def slice_fact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the distinct customer rows of the cleaned lines into the
-    previous customer dimension; fails naming the keys if a customer has
+    """Merge the distinct customer rows of the next sheet's cleaned lines into
+    the previous customer dimension; fails naming the keys if a customer has
     conflicting rows, and otherwise writes and returns the merged table."""
-    source = clean.distinct_dimension(cleaned_lines(spark, folder), CUSTOMER_COLUMNS)
+    source = clean.distinct_dimension(clean.clean_staging(read_later_lines(spark, folder)), CUSTOMER_COLUMNS)
     merged = star_ops.upsert(read_dimensions(spark, folder)["customers"], source, "customer_id", check=True)
     return sinks.write_table(merged, f"{new_work_dir(spark, 'dim_customers')}")
 
@@ -158,6 +164,15 @@ def load_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     return star.fact.select(*FACT_COLUMNS)
 
 
+def reload_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order lines, then the next sheet over that load, and report
+    what the second load did to every dimension key."""
+    root = new_work_dir(spark, "star")
+    _, first = etl.load_star_schema(spark, read_order_lines(spark, folder), read_dimensions(spark, folder), root)
+    _, _, changes = etl.reload_star_schema(spark, read_later_lines(spark, folder), first, root)
+    return changes
+
+
 def build_analysis_frame_job(spark: SparkSession, folder: str) -> DataFrame:
     return frame(spark, folder)
 
@@ -403,6 +418,33 @@ def csv_category_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_report(star.fact, star.products)
 
 
+def load_partner_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner files by their own headers; rejected lines and the report of
+    missing, unknown and colliding columns are written beside the run."""
+    good, rejects, files = csv_src.parse_lines_by_header(read_partner_lines(spark, folder))
+    run = new_work_dir(spark, "partner_files")
+    sinks.write_table(rejects, f"{run}/rejects")
+    sinks.write_table(files, f"{run}/files")
+    return good
+
+
+# --------------------------------------------------------------- findings
+
+
+def executive_insights_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.executive_insights(frame(spark, folder))
+
+
+def ship_mode_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.ship_mode_retention(frame(spark, folder))
+
+
+def ship_delay_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Late (and impossibly early) shipments of the next sheet."""
+    load = etl.build_star(read_later_lines(spark, folder), read_dimensions(spark, folder))
+    return stats.group_outlier_rows(etl.analysis_frame(load.star), "shipping_days", "ship_mode")
+
+
 def customer_order_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_order_history(frame(spark, folder))
 

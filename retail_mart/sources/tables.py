@@ -8,7 +8,9 @@ from retail_mart.schema import STAGING_COLUMNS
 
 # Tables this library reads from an input folder.
 ORDER_LINES = "order_lines"
+LATER_LINES = "later_lines"
 EXPORT_LINES = "export_lines"
+PARTNER_LINES = "partner_lines"
 CUSTOMER_DIM = "customer_dim"
 PRODUCT_DIM = "product_dim"
 LOCATION_DIM = "location_dim"
@@ -24,11 +26,21 @@ def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ORDER_LINES).select(*STAGING_COLUMNS)
 
 
+def read_later_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The next sheet of raw order lines, in the same layout."""
+    return read_table(spark, folder, LATER_LINES).select(*STAGING_COLUMNS)
+
+
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """CSV export files as (file_name, line_no, line) rows."""
     return read_table(spark, folder, EXPORT_LINES).select("file_name", "line_no", "line")
 
 
+def read_partner_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files of partner shops as (file_name, line_no, line) rows."""
+    return read_table(spark, folder, PARTNER_LINES).select("file_name", "line_no", "line")
+
+
 def read_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The dimensions of the previous load, by star-schema name."""
     return {

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_lines", "export_lines", "customer_dim", "product_dim", "location_dim")
+TABLES = ("order_lines", "later_lines", "export_lines", "partner_lines", "customer_dim", "product_dim", "location_dim")
 
 
 def data_dir(scale: str) -> str:

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
+from retail_mart.operators.star import UpsertConflictError
 from retail_mart.plans import expected_sql as X
 from retail_mart.plans import jobs
 
@@ -29,6 +30,10 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_matches_sql(spark, tables, scale, name, sql):
     folder = os.path.join(tables, scale)
+    if (name, scale) == ("upsert_customers", "odd"):  # NULL names beside real ones: two rows for one customer
+        with pytest.raises(UpsertConflictError):
+            jobs.upsert_customers_job(spark, folder)
+        return
     df = getattr(jobs, f"{name}_job")(spark, folder)
     assert_same_rows(df, sql, folder)
     if name in ORDERED:
