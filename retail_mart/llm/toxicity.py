@@ -29,7 +29,7 @@ DICTIONARY_BYTES = 4 << 10
 TAIL = b"0123456789abcdefghijklmnopqrstuvwxyz/ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WINDOW_BYTES = 48
 # Length of the strings by which the classes are told apart, and how much more frequent one must be.
-GRAM, LEAST_RATIO = 5, 8
+GRAM, LEAST_RATIO = 5, 30
 WORD = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW = re.compile(rb"(?s).{1,%d}(?:[\x00-\x20]|$)|.{%d}" % (WINDOW_BYTES, WINDOW_BYTES))
 PARTS, HELD_OUT = 5, 0
@@ -66,13 +66,15 @@ def grams(text: bytes) -> set[bytes]:
 
 
 def telling_grams(own: Counter, n_own: int, other: Counter, n_other: int) -> set[bytes]:
-    """Strings that are several times as frequent in one class as in the other, by documents."""
-    least = max(3, n_own // 25)
+    """Strings that are many times as frequent in one class as in the other, by documents."""
+    least = max(3, n_own // 50)
     return {g for g, n in own.items() if n >= least and (n + 1) * (n_other + 2) > LEAST_RATIO * (other[g] + 1) * (n_own + 2)}
 
 
 def dictionary(texts: list[bytes], telling: set[bytes]) -> bytes:
-    """A zstandard dictionary trained on what is telling in ``texts``."""
+    """A zstandard dictionary trained on what is telling in ``texts``. Training
+    leaves out some of it, such as the words of a less common language; as far as
+    there is room, they are put in front."""
     samples, seen = [], Counter()
     for text in texts:
         parts = set()
@@ -87,7 +89,8 @@ def dictionary(texts: list[bytes], telling: set[bytes]) -> bytes:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, [x for x in samples if len(x) >= 8], k=16, d=6, f=20).as_bytes()
     except zstandard.ZstdError:  # too little to train on
         trained = b""
-    return trained or b"\0".join(sorted(seen, key=lambda x: (seen[x], x)))[-DICTIONARY_BYTES:]
+    left_out = b"\0".join(sorted((x for x in seen if x not in trained), key=lambda x: (seen[x], x)))
+    return (left_out + trained)[-DICTIONARY_BYTES:]
 
 
 class Scorer:
@@ -96,7 +99,7 @@ class Scorer:
     def __init__(self, model: Model):
         self.model = model
         params = zstandard.ZstdCompressionParameters.from_level(
-            5, source_size=WINDOW_BYTES, min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0)
+            5, source_size=WINDOW_BYTES, dict_size=DICTIONARY_BYTES + len(TAIL), min_match=4, write_content_size=0, write_checksum=0, write_dict_id=0)
 
         def compressor(content: bytes):
             words = zstandard.ZstdCompressionDict(content + TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
