@@ -1,24 +1,26 @@
 """Language-model scores from a weighted backoff automaton.
 
 Word counts of the whole corpus give every token a smoothed probability.
-N-grams of common words become states of an automaton: an arc reads the next
-word with its discounted probability, and a failure arc drops the oldest word
-of the history at the price of its backoff weight. One pass over a text, left
-to right, adds up the log-probabilities.
-
-The table of word counts grows with the corpus, so no task holds all of it.
-Documents are dealt into blocks, and each block is sent the counts of its own
-words only. The states are few: their words make up a fixed share of all
-tokens each, which bounds how many there can be.
+N-grams that training texts hold twice or more are the automaton's arcs: one
+reads the next word with its discounted probability, and a failure arc drops
+the oldest word of the history at the price of its backoff weight.
+
+The model grows with the corpus, so no task holds all of it. Documents are
+dealt into blocks and n-grams, by a hash, into parts. A block asks each part
+for the counts of its own n-grams. An n-gram in the model has all its shorter
+ones there too, so these counts give a block all its probabilities. Backoff
+weights also depend on words that follow a history elsewhere: each block sends
+its share of their sums, and gets the weights of its own histories back.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,8 @@ from pyspark.sql import functions as F
 from retail_mart.llm.tasks import as_bytes, in_share, read_documents, text_slices
 from retail_mart.session import materialize, ship_package
 
-BLOCK_BYTES = 12 << 20  # text of one block
-WORD_SHARE = 4e-5  # a word of a state makes up this share of all tokens, so there are at most 25,000
-NGRAM_SHARE = 4e-6  # the same for an n-gram with a state or arc: at most 250,000 of each length
+BLOCK_BYTES = 6 << 20  # text of one block
+LEAST = 2  # occurrences in training texts that bring an n-gram into the model
 DISCOUNT = 0.5
 ORDER = 3
 END = b""  # no word is empty
@@ -42,72 +43,8 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
-class Automaton:
-    """States of n-grams over common words, built from their counts.
-
-    ``logs`` holds log10(count + 1) of the common words, ``log_all`` the
-    logarithm of the smoothed total; other words are given to :meth:`score`.
-    """
-
-    def __init__(self, words: dict[bytes, int], ngrams: dict[tuple[bytes, ...], int], log_all: float):
-        self.log_all = log_all
-        count = {(w,): n for w, n in words.items()} | ngrams
-        children: dict[tuple, list[bytes]] = defaultdict(list)
-        for gram in ngrams:
-            children[gram[:-1]].append(gram[-1])
-        prob: dict[tuple, float] = {(w,): (n + 1) / 10 ** log_all for w, n in words.items()}
-        back: dict[tuple, float] = {}
-
-        def lower(history: tuple, word: bytes) -> float:
-            weight = 1.0
-            while history:
-                if history + (word,) in prob:
-                    return weight * prob[history + (word,)]
-                weight *= back.get(history, 1.0)
-                history = history[1:]
-            return weight * prob[(word,)]
-
-        for history in sorted(children, key=len):
-            own = {w: (count[history + (w,)] - DISCOUNT) / count[history] for w in children[history]}
-            rest = 1 - sum(lower(history[1:], w) for w in own)
-            back[history] = max(1 - sum(own.values()), 1e-12) / max(rest, 1e-12)
-            prob.update({history + (w,): p for w, p in own.items()})
-
-        number = {history: i for i, history in enumerate(sorted(children, key=len), 1)}
-
-        def state(history: tuple) -> int:
-            while history and history not in number:
-                history = history[1:]
-            return number.get(history, 0)
-
-        self.start = {w: number[(w,)] for w in words if (w,) in number}
-        self.arcs: list[dict[bytes, tuple[float, int]]] = [{}]
-        self.failure = [(0.0, 0)]
-        for history in number:
-            self.arcs.append({w: (math.log10(prob[history + (w,)]), state(history + (w,))) for w in children[history]})
-            self.failure.append((math.log10(back[history]), state(history[1:])))
-
-    def score(self, words: list[bytes], logs: list[float]) -> float:
-        """log10 probability of the words; ``logs`` has log10(count + 1) of each."""
-        arcs, failure, start, log_all = self.arcs, self.failure, self.start, self.log_all
-        total, at = 0.0, 0
-        for word, log in zip(words, logs):
-            while at:
-                arc = arcs[at].get(word)
-                if arc:
-                    total += arc[0]
-                    at = arc[1]
-                    break
-                weight, at = failure[at]
-                total += weight
-            else:
-                total += log - log_all
-                at = start.get(word, 0)
-        return total
-
-
 def deal(docs: DataFrame, blocks: int) -> DataFrame:
-    """Rows (block, doc_id, learn, text) with compressed texts, together by block."""
+    """Rows (block, doc_id, learn, text) with compressed texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -118,64 +55,182 @@ def deal(docs: DataFrame, blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.length("text"), F.substring("text", 1, 64)), F.lit(blocks))
     dealt = docs.select(block.alias("block"), "doc_id", "learn", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.mapInArrow(run, f"block long, doc_id {kind}, learn boolean, text binary").repartition(blocks, "block")
-
-
-def expanded(part: pa.RecordBatch) -> Iterator[bytes]:
-    """The texts of dealt rows."""
-    return map(zstandard.ZstdDecompressor().decompress, part["text"].to_pylist())
-
-
-def count_words(docs: DataFrame) -> DataFrame:
-    """Rows of (block, word, n): the words of each block and how often its
-    training documents have them; a word may come in several rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, Counter] = defaultdict(Counter)
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for block, counts in seen.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(counts), pa.int64()), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
-                    names=["block", "word", "n"])
-            seen.clear()
-
-        for part in text_slices(batches):
-            for text, block, learn in zip(expanded(part), part["block"].to_pylist(), part["learn"].to_pylist()):
-                if learn:
-                    seen[block].update(tokens(text))
-                else:
-                    seen[block].update(dict.fromkeys(tokens(text), 0))
-            if sum(map(len, seen.values())) > 1_000_000:
-                yield from rows()
-        yield from rows()
-
-    return docs.mapInArrow(run, "block long, word binary, n long")
+    return dealt.mapInArrow(run, f"block long, doc_id {kind}, learn boolean, text binary")
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class Block(NamedTuple):
+    """The tokens of some texts, one after another, and their n-grams."""
+
+    starts: np.ndarray  # of each text
+    place: np.ndarray  # of each token in its text
+    learn: np.ndarray  # whether a token is in a training text
+    keys: np.ndarray  # sorted hashes of the different n-grams; those of words are odd
+    entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, among the keys
+
+
+def load_block(texts: pa.Table, order: int) -> Block:
+    """The same texts give the same keys, in any order."""
+    number = Numbers()
+    expand = zstandard.ZstdDecompressor().decompress
+    each = []
+    for part in text_slices(texts.to_batches()):
+        for text in part["text"].to_pylist():
+            words = tokens(expand(text))
+            each.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+    sizes = np.array([len(x) for x in each])
+    starts = np.cumsum(sizes) - sizes
+    word = np.array([xxhash.xxh3_64_intdigest(w) | 1 for w in number], np.uint64)[np.concatenate(each)]
+    place = np.arange(len(word)) - np.repeat(starts, sizes)
+    gram, kinds, entry = word, [], []
+    for k in range(order):
+        if k:
+            h = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:]
+            h ^= h >> np.uint64(29)
+            h *= np.uint64(0xBF58476D1CE4E5B9)
+            h ^= h >> np.uint64(32)
+            gram = word.copy()  # near the start of a text the word stands in for longer ones
+            np.copyto(gram[1:], h & ~np.uint64(1), where=place[1:] >= k)
+        different, own = np.unique(gram, return_inverse=True)
+        kinds.append(different)
+        entry.append(own.astype(np.int32))
+    keys = np.sort(np.concatenate(kinds))
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]  # much faster here than np.unique, which hashes
+    for k in range(order):
+        entry[k] = np.searchsorted(keys, kinds[k]).astype(np.int32)[entry[k]]
+    learn = np.repeat(texts["learn"].to_numpy(), sizes)
+    return Block(starts, place, learn, keys, np.stack(entry))
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Eight-byte values with all first bytes first, which compresses well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """One row for each part that has some of the sorted keys."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    split = lambda x: np.split(x, cuts[1:]) if len(cuts) else []
+    steps = [planes(np.diff(k, prepend=np.uint64(0))) for k in split(keys)]
+    return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()), "keys": pa.array(steps, pa.binary()),
+                     **{name: pa.array([planes(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
+
+
+def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """What the parts answered, in the order of the keys asked for."""
+    found = sorted((p, x) for p, x in zip(rows["part"].to_pylist(), rows[column].to_pylist()) if x is not None)
+    return np.concatenate([from_planes(x, kind) for _, x in found]) if found else np.empty(0, kind)
+
+
+def summed(rows: pa.Table, kind: type, *columns: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Of one part: different keys, the key of each value, sums by key, and where each row ends."""
+    each = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
+    keys, entry = np.unique(np.concatenate(each), return_inverse=True)
+    sums = [np.bincount(entry, np.concatenate([from_planes(x, kind) for x in rows[c].to_pylist()]), len(keys)) for c in columns]
+    return keys, entry, sums, np.cumsum([len(k) for k in each])[:-1]
+
+
+def ask_counts(parts: int, order: int) -> Callable[[pa.Table], pa.Table]:
+    """A block's n-grams and how often its training texts have them."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        block = load_block(texts, order)
+        n = sum(np.bincount(block.entry[k, block.learn & (block.place >= k)], minlength=len(block.keys)) for k in range(order))
+        return by_part(texts["block"][0].as_py(), parts, block.keys, n=n)
+
+    return run
+
+
+def add_counts(rows: pa.Table) -> pa.Table:
+    """Counts over all blocks, zero for n-grams outside the model; the first
+    row also tells how many training tokens and different ones the part has."""
+    keys, entry, (n,), cuts = summed(rows, np.int64, "n")
+    n = n.astype(np.int64)
+    word = keys & np.uint64(1) == 1
+    n[~word & (n < LEAST)] = 0
+    rest = [0] * (rows.num_rows - 1)
+    return pa.table({"block": rows["block"], "part": rows["part"], "n": pa.array([planes(x) for x in np.split(n[entry], cuts)], pa.binary()),
+                     "total": pa.array([int(n[word].sum()), *rest], pa.int64()), "kinds": pa.array([int((n[word] > 0).sum()), *rest], pa.int64())})
+
+
+def probabilities(block: Block, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, tokens): count and probability of the n-gram that ends at each
+    token, both zero where the model has none. ``size`` is the smoothed total."""
+    count = n[block.entry]
+    p = np.zeros(count.shape)
+    p[0] = (count[0] + 1) / size
+    for k in range(1, len(count)):
+        count[k, block.place < k] = 0
+        at = np.flatnonzero(count[k])
+        p[k, at] = (count[k, at] - DISCOUNT) / count[k - 1, at - 1]
+    return count, p
+
+
+def histories(block: Block, n: np.ndarray) -> np.ndarray:
+    """Which of the keys can have followers in the model."""
+    found = np.zeros(len(n), bool)
+    found[block.entry[:-1].ravel()] = True
+    return np.flatnonzero(found & (n >= LEAST))
+
+
+def ask_weights(parts: int, order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A block's histories, with its share of what their followers add up to:
+    each of an n-gram's n occurrences brings one n-th of its probability."""
+
+    def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        block, n = load_block(texts, order), joined(counts, "n", np.int64)
+        count, p = probabilities(block, n, size)
+        own, lower = np.zeros(len(n)), np.zeros(len(n))
+        for k in range(1, order):
+            at = np.flatnonzero((count[k] > 0) & block.learn)
+            history = block.entry[k - 1, at - 1]
+            own += np.bincount(history, p[k, at] / count[k, at], len(n))
+            lower += np.bincount(history, p[k - 1, at] / count[k, at], len(n))
+        asked = histories(block, n)
+        return by_part(texts["block"][0].as_py(), parts, block.keys[asked], own=own[asked], lower=lower[asked])
+
+    return run
 
 
-def count_ngrams(docs: DataFrame, common: frozenset[bytes], order: int) -> DataFrame:
-    """How often training documents hold n-grams, from pairs up, of common words."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array([b" ".join(g) for g in seen], pa.binary()), pa.array(list(seen.values()), pa.int64())], names=["ngram", "n"])
-            seen.clear()
-            return out
-
-        for part in text_slices(batches):
-            for text in as_bytes(part["text"]):
-                words = [w if w in common else None for w in tokens(text)]
-                grams = list(zip(words, words[1:]))
-                for n in range(2, order + 1):
-                    seen.update([g for g in grams if None not in g])
-                    grams = [(*g, w) for g, w in zip(grams, words[n:])] if n < order else []
-            if len(seen) > 500_000:
-                yield rows()
-        yield rows()
+def add_weights(rows: pa.Table) -> pa.Table:
+    """log10 of the backoff weight of each history; zero without followers."""
+    _, entry, (own, lower), cuts = summed(rows, np.float64, "own", "lower")
+    back = np.log10(np.maximum(1 - own, 1e-12) / np.maximum(1 - lower, 1e-12))
+    return pa.table({"block": rows["block"], "part": rows["part"], "back": pa.array([planes(x) for x in np.split(back[entry], cuts)], pa.binary())})
+
 
-    return docs.mapInArrow(run, "ngram binary, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+def score_block(order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Walk the automaton over all texts of a block at once."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block, n = load_block(texts, order), joined(answers, "n", np.int64)
+        count, p = probabilities(block, n, size)
+        back = np.zeros(len(n))
+        back[histories(block, n)] = joined(answers, "back", np.float64)
+        base = np.log10(p[0])
+        score = base.copy()
+        for k in range(1, order):
+            at = np.flatnonzero(block.place >= k)
+            score[at] += back[block.entry[k - 1, at - 1]]
+            at = np.flatnonzero(count[k])
+            score[at] = np.log10(p[k, at])
+        add = lambda x: np.add.reduceat(x, block.starts)
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.diff(np.append(block.starts, len(base))), "n_known": add((count[0] > 0).astype(np.int64)),
+                         "base_score": add(base), "score": add(score)})
+
+    return run
 
 
 def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
@@ -188,40 +243,22 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     and empty texts hold just the end token. Without any training row all
     tokens are unknown. Other columns are ignored; repeated rows each get a row.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    size = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    blocks = 1 + int((size[0] or 0) // BLOCK_BYTES + size[1] // 50_000)
-    dealt = deal(docs, blocks)
-
-    asked = materialize(count_words(dealt), "block_words")
-    counts = materialize(asked.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word_counts")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    log_all = math.log10(total + kinds + 1)
-    common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= max(2, total * WORD_SHARE)).collect()}
-    found = count_ngrams(docs.where("learn").select("text"), frozenset(common), order).where(F.col("n") >= max(2, total * NGRAM_SHARE))
-    ngrams = {tuple(bytes(r["ngram"]).split(b" ")): r["n"] for r in found.collect()}
-    ngrams = {g: n for g, n in ngrams.items() if len(g) == 2 or g[:-1] in ngrams}
-    automaton = spark.sparkContext.broadcast(Automaton(common, ngrams, log_all))
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        log10, model = math.log10, automaton.value
-        logs = dict(zip(known["word"].to_pylist(), [log10(n + 1) for n in known["n"].to_pylist()]))
-        rows = []
-        for part in text_slices(texts.to_batches()):
-            for doc_id, text in zip(part["doc_id"].to_pylist(), expanded(part)):
-                words = tokens(text)
-                own = [logs.get(w, 0.0) for w in words]
-                rows.append((doc_id, len(words), len(words) - own.count(0.0), sum(own) - len(words) * log_all, model.score(words, own)))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = (texts.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    # A block may ask for a word twice; that costs less than a shuffle of all pairs for distinct ones.
-    answers = asked.select("block", "word").join(counts, "word").select("block", "word", "n")
-    scored = dealt.select("block", "doc_id", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
+    bytes_, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    blocks = 1 + int((bytes_ or 0) // BLOCK_BYTES + rows // 50_000)
+    texts = deal(docs, blocks).groupBy("block")
+
+    asked = texts.applyInArrow(ask_counts(blocks, order), "part long, block long, keys binary, n binary")
+    counts = materialize(asked.groupBy("part").applyInArrow(add_counts, "block long, part long, n binary, total long, kinds long"), "ngram_counts")
+    total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    size = total + kinds + 1
+    counts = counts.select("block", "part", "n")
+    asked = texts.cogroup(counts.groupBy("block")).applyInArrow(ask_weights(blocks, order, size), "part long, block long, keys binary, own binary, lower binary")
+    weights = asked.groupBy("part").applyInArrow(add_weights, "block long, part long, back binary")
+    answers = counts.unionByName(weights, allowMissingColumns=True)
+    scored = texts.cogroup(answers.groupBy("block")).applyInArrow(
+        score_block(order, size), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -170,6 +170,70 @@ def test_best_fit_takes_the_fullest_compatible_sequence():
         open_.put(number, room - size, sources | source)
 
 
+class Automaton:
+    """A backoff automaton in plain dictionaries, to compare with; built from counts.
+
+    ``logs`` holds log10(count + 1) of the words, ``log_all`` the
+    logarithm of the smoothed total; other words are given to :meth:`score`.
+    """
+
+    def __init__(self, words: dict[bytes, int], ngrams: dict[tuple[bytes, ...], int], log_all: float):
+        self.log_all = log_all
+        count = {(w,): n for w, n in words.items()} | ngrams
+        children: dict[tuple, list[bytes]] = defaultdict(list)
+        for gram in ngrams:
+            children[gram[:-1]].append(gram[-1])
+        prob: dict[tuple, float] = {(w,): (n + 1) / 10 ** log_all for w, n in words.items()}
+        back: dict[tuple, float] = {}
+
+        def lower(history: tuple, word: bytes) -> float:
+            weight = 1.0
+            while history:
+                if history + (word,) in prob:
+                    return weight * prob[history + (word,)]
+                weight *= back.get(history, 1.0)
+                history = history[1:]
+            return weight * prob[(word,)]
+
+        for history in sorted(children, key=len):
+            own = {w: (count[history + (w,)] - language_model.DISCOUNT) / count[history] for w in children[history]}
+            rest = 1 - sum(lower(history[1:], w) for w in own)
+            back[history] = max(1 - sum(own.values()), 1e-12) / max(rest, 1e-12)
+            prob.update({history + (w,): p for w, p in own.items()})
+
+        number = {history: i for i, history in enumerate(sorted(children, key=len), 1)}
+
+        def state(history: tuple) -> int:
+            while history and history not in number:
+                history = history[1:]
+            return number.get(history, 0)
+
+        self.start = {w: number[(w,)] for w in words if (w,) in number}
+        self.arcs: list[dict[bytes, tuple[float, int]]] = [{}]
+        self.failure = [(0.0, 0)]
+        for history in number:
+            self.arcs.append({w: (math.log10(prob[history + (w,)]), state(history + (w,))) for w in children[history]})
+            self.failure.append((math.log10(back[history]), state(history[1:])))
+
+    def score(self, words: list[bytes], logs: list[float]) -> float:
+        """log10 probability of the words; ``logs`` has log10(count + 1) of each."""
+        arcs, failure, start, log_all = self.arcs, self.failure, self.start, self.log_all
+        total, at = 0.0, 0
+        for word, log in zip(words, logs):
+            while at:
+                arc = arcs[at].get(word)
+                if arc:
+                    total += arc[0]
+                    at = arc[1]
+                    break
+                weight, at = failure[at]
+                total += weight
+            else:
+                total += log - log_all
+                at = start.get(word, 0)
+        return total
+
+
 def test_language_model(spark, monkeypatch):
     texts = prose(400, words=60) + [None, "", "never seen words", "the same " * 2000]
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
@@ -184,6 +248,22 @@ def test_language_model(spark, monkeypatch):
     assert language_model.score_texts(table(spark, []), F.lit(True)).collect() == []
 
 
+@pytest.mark.parametrize("filler", [0, 600_000])
+def test_every_repeated_ngram_counts(spark, monkeypatch, filler):
+    """However large the corpus, an n-gram seen twice is in the model."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    texts = prose(300, words=60) + [None, "never seen words", "filler " * filler]
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(spark, texts), F.col("doc_id") % 5 != 0).collect()}
+    tokens = [[*(t or "").encode().lower().split(), b""] for t in texts]
+    learnt = [t for i, t in enumerate(tokens) if i % 5]
+    words = Counter(w for t in learnt for w in t)
+    ngrams = Counter(g for t in learnt for n in (2, 3) for g in zip(*(t[i:] for i in range(n))))
+    model = Automaton(words, {g: n for g, n in ngrams.items() if n > 1}, math.log10(sum(words.values()) + len(words) + 1))
+    for i, t in enumerate(tokens):
+        want = model.score(t, [math.log10(words[w] + 1) for w in t])
+        assert abs(got[i] - want) < 1e-6 * max(1, -want)
+
+
 def test_automaton_is_a_distribution():
     rng = random.Random(1)
     text = [rng.choice([b"a", b"b", b"c", b"d"]) if rng.random() < 0.6 else b"a" for _ in range(3000)] + [b""]
@@ -191,7 +271,7 @@ def test_automaton_is_a_distribution():
     ngrams = Counter(zip(text, text[1:])) + Counter(zip(text, text[1:], text[2:]))
     ngrams = {g: n for g, n in ngrams.items() if n > 40 and (len(g) == 2 or ngrams[g[:2]] > 40)}
     log_all = math.log10(sum(words.values()) + len(words) + 1)
-    model = language_model.Automaton(dict(words), ngrams, log_all)
+    model = Automaton(dict(words), ngrams, log_all)
     log = lambda w: math.log10(words[w] + 1)
     for history in ([], [b"a"], [b"b", b"a"], [b"c", b"d", b"a"]):
         before = model.score(history, list(map(log, history)))
