@@ -2,7 +2,7 @@
 
 Five filters look at a document: four at its text alone, the fifth at whether a
 document with a smaller id has the same text. A stream reads the documents file by
-file. Each text has a state of its own: the smallest id met so far. When a
+file, and keyed state remembers for each text the smallest id met so far. When a
 smaller one arrives, the document that was thought to be the first is taken
 back from the counters of its part and counted again as a copy. So
 the counters are right after every micro-batch, whatever order the files come in.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import permutations
 
 import numpy as np
@@ -28,7 +28,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from retail_mart.llm.tasks import map_texts
 from retail_mart.session import materialize, new_work_dir, ship_package
 from retail_mart.streaming.exports import ANY_AGE
-from retail_mart.streaming.lines import ROCKSDB_STATE_STORE
 
 FILTERS = "ABCDE"
 COPY = 1 << FILTERS.index("E")  # the filter of repeated texts
@@ -36,6 +35,7 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 CONTINUED = bytes(range(0x80, 0xC0))  # bytes that go on with a character of UTF-8
 SYMBOLS = b"#$%&*|"
 BATCHES = 4  # micro-batches that the files are dealt to, where there are enough
+TEXTS_PER_STATE = 256  # kept together on average, because opening a state costs far more than a look-up in it
 
 COUNTERS = "part string, fails int, good boolean, toxic boolean, n long"
 KEYS = ["part", "fails", "good", "toxic"]
@@ -57,14 +57,15 @@ def measure(texts: list[bytes]) -> dict[str, list]:
     return {"text_key": [hashlib.blake2b(t, digest_size=16).digest() for t in texts], "fails": [failed_filters(t) for t in texts]}
 
 
-def count_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_batch(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """Count the documents of each Arrow batch, and name the first one of each text.
 
     Within a batch, all copies but those of the smallest id are counted as
-    copies at once. What is left per text is one row with ``first`` set, so a text that a
+    copies at once. What is left per text is one row with a ``text_key``, so a text that a
     third of all documents have reaches its state as a row per batch. The counters
-    travel under the key of any text of the batch.
+    travel with any group of the batch.
     """
+    group = lambda key: int.from_bytes(key[:8], "big") % groups
     for batch in batches:
         rows = list(zip(*(batch.column(c).to_pylist() for c in ("text_key", "doc_id", *KEYS))))
         lowest: dict[bytes, int] = {}
@@ -76,52 +77,52 @@ def count_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = doc_id is None or doc_id == lowest[key]
             counts[part, fails if first else fails | COPY, good, toxic] += 1
             if first and doc_id is not None:
-                firsts[key, True, doc_id, part, fails, good, toxic] += 1
-        out = [(*row, n) for row, n in firsts.items()] + [(rows[0][0], False, 0, *row, n) for row, n in counts.items()]
-        kinds = [pa.binary(), pa.bool_(), pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64()]
+                firsts[key, doc_id, part, fails, good, toxic] += 1
+        out = [(group(row[0]), *row, n) for row, n in firsts.items()] + [(group(rows[0][0]), b"", 0, *row, n) for row, n in counts.items()]
+        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.int32(), pa.bool_(), pa.bool_(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(list(zip(*out)) or [()] * 8, kinds)],
-                                         names=["text_key", "first", "doc_id", *KEYS, "n"])
+                                         names=["texts", "text_key", "doc_id", *KEYS, "n"])
 
 
 def settle(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass counters on, and correct them where a text has an earlier document
-    than was thought. The state holds the smallest id and where it is counted."""
+    than was thought. The state holds the smallest id of each text and where it is counted."""
     changes: Counter = Counter()
-    lowest, holders = None, []
-    if state.exists:
-        lowest, *kept = state.get
-        holders = list(zip(*kept))
-    known = lowest
+    held: dict[bytes, tuple[int, list[tuple]]] = {}
+    for text, doc_id, *where in zip(*state.get) if state.exists else ():
+        held.setdefault(text, (doc_id, []))[1].append(tuple(where))
     for frame in frames:
-        columns = (frame[c].tolist() for c in ("first", "doc_id", *KEYS, "n"))
-        for first, doc_id, *where, n in zip(*columns):
-            if not first:
+        for text, doc_id, *where, n in zip(*(frame[c].tolist() for c in ("text_key", "doc_id", *KEYS, "n"))):
+            if not text:
                 changes[tuple(where)] += n
                 continue
-            if lowest is None or doc_id < lowest:
-                late, lowest, holders = holders, doc_id, [(*where, n)]
-            elif doc_id == lowest:
-                holders.append((*where, n))
-                late = []
-            else:
-                late = [(*where, n)]
+            lowest, late = held.get(text, (doc_id, []))
+            if doc_id <= lowest:
+                held[text] = doc_id, [*(late if doc_id == lowest else []), (*where, n)]
+            if doc_id >= lowest:
+                late = [(*where, n)] if doc_id > lowest else []
             for part, fails, good, toxic, m in late:
                 changes[part, fails, good, toxic] -= m
                 changes[part, fails | COPY, good, toxic] += m
-    if lowest is not None and (lowest != known or len(holders) > 1):
-        state.update((lowest, *map(list, zip(*holders))))
+    if held:
+        state.update(tuple(map(list, zip(*((text, doc_id, *where) for text, (doc_id, own) in held.items() for where in own)))))
     if changes:
         yield pd.DataFrame([(*where, n) for where, n in changes.items() if n], columns=[*KEYS, "n"])
 
 
-STATE = "doc_id long, part array<string>, fails array<int>, good array<boolean>, toxic array<boolean>, n array<long>"
+STATE = "text_key array<binary>, doc_id array<long>, part array<string>, fails array<int>, good array<boolean>, toxic array<boolean>, n array<long>"
 
 
 def count_failures(spark: SparkSession, path: str, labels: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Stream the documents of ``path`` and return how many of each part fail
-    which filters: ``part``, ``fails`` (a bit per filter), ``good``, ``toxic`` and ``n``."""
+    which filters: ``part``, ``fails`` (a bit per filter), ``good``, ``toxic`` and ``n``.
+
+    The states lie where the session's state store keeps them: on the executors' heap
+    (some 60 bytes a text), or in RocksDB if the session names it.
+    """
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
+    groups = table.count() // TEXTS_PER_STATE + 1
     work = new_work_dir(spark, "filter_audit")
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(
         *[F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(mark) for c, mark in (("quality", "good"), ("toxic", "toxic"))])
@@ -132,17 +133,11 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, batches: i
     seen = map_texts(docs, measure, "text_key binary, fails int", columns=("doc_id", "part")).join(marks, "doc_id", "left")
     ship_package(spark)
     seen = seen.select("text_key", F.col("doc_id").cast("long"), "part", "fails", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")])
-    counted = seen.mapInArrow(count_batch, f"text_key binary, first boolean, doc_id long, {COUNTERS}")
-    changes = counted.groupBy("text_key").applyInPandasWithState(settle, COUNTERS, STATE, "append", GroupStateTimeout.NoTimeout)
-
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB_STATE_STORE)  # one small row for each distinct text, on disk
-    try:
-        query = (changes.writeStream.format("parquet").option("path", f"{work}/changes").option("checkpointLocation", f"{work}/checkpoint")
-                 .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(setting, before)
+    counted = seen.mapInArrow(lambda batches: count_batch(batches, groups), f"texts long, text_key binary, doc_id long, {COUNTERS}")
+    changes = counted.groupBy("texts").applyInPandasWithState(settle, COUNTERS, STATE, "append", GroupStateTimeout.NoTimeout)
+
+    query = (changes.writeStream.format("parquet").option("path", f"{work}/changes").option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema(COUNTERS).parquet(f"{work}/changes").groupBy(*KEYS).agg(F.sum("n").alias("n")).where("n > 0")
 
