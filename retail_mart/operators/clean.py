@@ -132,14 +132,36 @@ def add_profit_margin(df: DataFrame) -> DataFrame:
     return df.withColumn("profit_margin", divide_or_null(F.col("profit"), F.col("sales")))
 
 
+ALONE = "__alone"
+
+
+def duplicate_groups(staging: DataFrame) -> DataFrame:
+    """Staging lines with the ids trimmed, and the column :data:`ALONE`: the
+    whole raw line where a value of the duplicate key or the row id is NULL,
+    else NULL. Such a line is a duplicate of its exact copies only."""
+    keyed = _all_not_null([*DUPLICATE_KEY, "row_id"])
+    lines = staging.select(*STAGING_COLUMNS, F.when(~keyed, F.struct(*STAGING_COLUMNS)).alias(ALONE))
+    return trim_text(lines, [c for c in DUPLICATE_KEY if c in TRIMMED_COLUMNS])
+
+
+def clean_values(lines: DataFrame) -> DataFrame:
+    """Trimmed text, filled postal codes and standard categories; one row each."""
+    return standardize_categories(fill_postal_code(trim_text(lines)))
+
+
 def clean_staging(staging: DataFrame) -> DataFrame:
     """Clean raw staging lines.
 
-    Exact repeated rows count once; then text is trimmed, missing postal
+    Exact repeated rows count once; text is trimmed, missing postal
     codes are filled, categories standardized, and re-exported lines (equal
     order, customer, product and sales) are dropped in favour of the lowest
-    row id. Cleaning cleaned lines changes nothing.
+    row id. Cleaning cleaned lines changes nothing. Lines that share their row
+    id are taken for copies of one line.
+
+    The input is read once. Each task keeps the lowest line of a key before the
+    one shuffle, so a line repeated a million times is sent once per task. What
+    doesn't decide about duplicates is cleaned afterwards, on the lines that stay.
     """
-    lines = staging.select(*STAGING_COLUMNS).distinct()
-    lines = standardize_categories(fill_postal_code(trim_text(lines)))
-    return dedup_keep_lowest(lines, DUPLICATE_KEY, "row_id")
+    others = [c for c in STAGING_COLUMNS if c not in DUPLICATE_KEY]  # the row id comes first and decides
+    kept = duplicate_groups(staging).groupBy(*DUPLICATE_KEY, ALONE).agg(F.min(F.struct(*others)).alias("line"))
+    return clean_values(kept.select(*DUPLICATE_KEY, "line.*").select(*STAGING_COLUMNS))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_mart.operators.clean import latest_per_key
 from retail_mart.schema import (
     CUSTOMER_COLUMNS,
     DENORMALIZED_COLUMNS,
@@ -23,6 +22,7 @@ from retail_mart.schema import (
     LOCATION_COLUMNS,
     PRODUCT_COLUMNS,
 )
+from retail_mart.session import materialize, new_work_dir
 
 
 class UpsertConflictError(ValueError):
@@ -38,19 +38,18 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, check: bool =
     """Merge ``source`` into ``target`` on ``key``: new keys are inserted,
     known keys take the source's attributes, nothing is deleted.
 
-    With ``check`` the source is first verified to hold each key once; on a
-    conflict :class:`UpsertConflictError` is raised before anything can be
-    written. Every conflicting key is written to a table in the shared work
-    folder, and the message names the table, the number of keys and the
-    first of them.
+    With ``check`` the source is computed once, into the shared work folder,
+    and verified to hold each key once; on a conflict
+    :class:`UpsertConflictError` is raised before anything of the target can be
+    written. Every conflicting key is written to a table beside it, and the
+    message names the table, the number of keys and the first of them.
     """
     source = source.where(F.col(key).isNotNull())
     if check:
+        source = materialize(source, "upsert_source")
         conflicts = conflicting_keys(source, key)
         first = [r[key] for r in conflicts.orderBy(key).select(key).limit(20).collect()]
         if first:
-            from retail_mart.session import new_work_dir
-
             path = new_work_dir(source.sparkSession, "upsert_conflicts")
             conflicts.write.parquet(path)
             total = source.sparkSession.read.parquet(path).count()
@@ -65,9 +64,14 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, check: bool =
 
 
 def _latest_attributes(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    key = columns[0]
-    latest = latest_per_key(lines.select(*columns, "row_id").where(F.col(key).isNotNull()), key, "row_id")
-    return latest.select(*columns)
+    """Per key (the first column) the attributes of its latest line; a NULL
+    row id counts as the latest. Lines are first reduced to the few variants of
+    each key, so what is ranked is about as long as the dimension."""
+    key, *attributes = columns
+    rank = F.max(F.coalesce("row_id", F.lit((1 << 63) - 1)))
+    variants = lines.where(F.col(key).isNotNull()).groupBy(*columns).agg(rank.alias("rank"))
+    latest = variants.groupBy(key).agg(F.max_by(F.struct(*attributes), "rank").alias("latest"))
+    return latest.select(key, "latest.*")
 
 
 def build_dim_customers(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:

@@ -9,7 +9,11 @@ output and a rerun produces the same tables.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +30,9 @@ from retail_mart.operators.star import (
 )
 from retail_mart.schema import ANALYSIS_COLUMNS, CUSTOMER_COLUMNS, FACT_COLUMNS, LOCATION_COLUMNS, PRODUCT_COLUMNS
 from retail_mart.session import list_folders, materialize, path_exists
-from retail_mart.sources.sinks import write_clustered
+from retail_mart.sources.sinks import write_clustered, write_table
 
+T = TypeVar("T")
 
 DIMENSIONS = {"customers": CUSTOMER_COLUMNS, "locations": LOCATION_COLUMNS, "products": PRODUCT_COLUMNS}
 
@@ -102,30 +107,33 @@ def is_complete(spark: SparkSession, run_dir: str) -> bool:
     return path_exists(spark, f"{run_dir}/manifest/_SUCCESS")
 
 
+def at_once(*jobs: Callable[[], T]) -> list[T]:
+    """Run independent Spark jobs side by side, which keeps the cluster busy
+    while any one of them has few tasks left."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return [started.result() for started in [pool.submit(job) for job in jobs]]
+
+
+def stage_dimensions(result: LoadResult) -> LoadResult:
+    """The load with its dimensions computed and stored in the shared work
+    folder, so that validating and writing them doesn't compute them again."""
+    stored = at_once(*[partial(materialize, getattr(result.star, name), f"dim_{name}") for name in DIMENSIONS])
+    return replace(result, star=replace(result.star, **dict(zip(DIMENSIONS, stored))))
+
+
 def write_star(result: LoadResult, run_dir: str) -> None:
-    """Write the dimensions, the quarantine and the fact.
+    """Write the dimensions, the quarantine and the fact side by side.
 
-    The tables are independent, so they are written by concurrent Spark
-    jobs, which keeps the cluster busy while any one job has few tasks
-    left. The fact is range-partitioned on order date, so each task writes
+    The fact is range-partitioned on order date, so each task writes
     a narrow date range (spreading a busy year over many tasks instead of
     one), sorted within the task, into one folder per order year: a year
     filter prunes folders and a date range skips files by their min/max
     statistics.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     star = result.star
-    writes = [
-        lambda: star.customers.write.mode("overwrite").parquet(f"{run_dir}/dim_customers"),
-        lambda: star.locations.write.mode("overwrite").parquet(f"{run_dir}/dim_locations"),
-        lambda: star.products.write.mode("overwrite").parquet(f"{run_dir}/dim_products"),
-        lambda: result.quarantine.write.mode("overwrite").parquet(f"{run_dir}/quarantine"),
-        lambda: write_clustered(star.fact, f"{run_dir}/fact_sales"),
-    ]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for future in [pool.submit(w) for w in writes]:
-            future.result()
+    tables = {f"dim_{name}": getattr(star, name) for name in DIMENSIONS} | {"quarantine": result.quarantine}
+    at_once(partial(write_clustered, star.fact, f"{run_dir}/fact_sales"),
+            *[partial(write_table, table, f"{run_dir}/{name}") for name, table in tables.items()])
 
 
 def read_star(spark: SparkSession, run_dir: str) -> Star:
@@ -157,6 +165,7 @@ def load_star_schema(
 def publish_load(spark: SparkSession, result: LoadResult, out_root: str) -> tuple[str, Star]:
     """Validate a built load and write it as a complete run (see
     :func:`load_star_schema`)."""
+    result = stage_dimensions(result)
     counts = validate(result)
     run_dir = f"{out_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     write_star(result, run_dir)

@@ -777,3 +777,85 @@ SELECT g.state, last_day(g.month) AS month_end, CAST(coalesce(s.sales, 0) AS DEC
        CAST(coalesce(s.profit, 0) AS DECIMAL(22,4)) AS profit
 FROM grid g LEFT JOIN sums s ON s.state = g.state AND s.month = g.month
 """)
+
+# ------------------------------------------------ later sheets and planning
+
+_BOTH_FACTS = (f"WITH old_fact AS ({over_star('SELECT * FROM fact')}),\nnew_fact AS ({over_later_star('SELECT * FROM fact')})")
+
+LINE_CHANGES_TO_MONTHS_SQL = _BOTH_FACTS + """,
+restated AS (
+  SELECT * FROM new_fact
+  UNION ALL SELECT * FROM old_fact WHERE order_date < DATE '2023-07-01' AND row_id NOT IN (SELECT row_id FROM new_fact)
+),
+dates AS (SELECT order_date FROM old_fact UNION ALL SELECT order_date FROM new_fact),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH))::DATE AS month FROM dates),
+before AS (SELECT date_trunc('month', order_date) AS month, sum(sales) AS sales, sum(profit) AS profit,
+                  count_if(row_id NOT IN (SELECT row_id FROM restated)) AS n FROM old_fact GROUP BY 1),
+after AS (SELECT date_trunc('month', order_date) AS month, sum(sales) AS sales, sum(profit) AS profit,
+                 count_if(row_id NOT IN (SELECT row_id FROM old_fact)) AS n FROM restated GROUP BY 1)
+SELECT last_day(m.month) AS month_end, CAST(coalesce(b.sales, 0) AS DECIMAL(22,4)) AS sales_before, CAST(coalesce(a.sales, 0) AS DECIMAL(22,4)) AS sales_after,
+       CAST(coalesce(b.profit, 0) AS DECIMAL(22,4)) AS profit_before, CAST(coalesce(a.profit, 0) AS DECIMAL(22,4)) AS profit_after,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS n_added, CAST(coalesce(b.n, 0) AS BIGINT) AS n_removed
+FROM months m LEFT JOIN before b ON b.month = m.month LEFT JOIN after a ON a.month = m.month
+"""
+
+CUSTOMER_HISTORY_SQL = (
+    "WITH " + ",\n".join(f"first_{name} AS ({over_star(f'SELECT * FROM dim_{name}')})" for name in _DIMENSIONS)
+    + f",\nsecond_customers AS ({_second_load('SELECT * FROM dim_customers')}),\n"
+    + f"lines AS ({over_later_star('SELECT * FROM fact')})" + """
+SELECT l.row_id, l.order_id, l.order_date, l.customer_id,
+       CASE WHEN f.customer_id IS NOT NULL AND l.order_date <= (SELECT max(order_date) FROM order_lines) THEN f.customer_name ELSE s.customer_name END AS customer_name,
+       CASE WHEN f.customer_id IS NOT NULL AND l.order_date <= (SELECT max(order_date) FROM order_lines) THEN f.segment ELSE s.segment END AS segment,
+       l.sales, l.profit
+FROM lines l LEFT JOIN first_customers f ON f.customer_id = l.customer_id LEFT JOIN second_customers s ON s.customer_id = l.customer_id
+""")
+
+DISCOUNT_CAP_SAVINGS_SQL = over_star("""
+SELECT state, sub_category, CAST(coalesce(sum(sales), 0) AS DECIMAL(22,4)) AS sales, CAST(coalesce(sum(profit), 0) AS DECIMAL(22,4)) AS profit,
+       sum(CASE WHEN discount > 0.2 AND discount < 1 THEN CAST(sales AS DOUBLE) * 0.8 / (1 - CAST(discount AS DOUBLE)) ELSE CAST(sales AS DOUBLE) END) AS capped_sales,
+       sum(CAST(profit AS DOUBLE) + CASE WHEN discount > 0.2 AND discount < 1 THEN CAST(sales AS DOUBLE) * (0.8 / (1 - CAST(discount AS DOUBLE)) - 1) ELSE 0 END)
+         AS capped_profit,
+       count_if(discount > 0.2 AND discount < 1) AS n_capped
+FROM frame GROUP BY state, sub_category
+""")
+
+# Sets grow by one higher product at a time, each with the orders that contain it.
+PRODUCTS_BOUGHT_TOGETHER_SQL = over_star("""
+, bought AS (SELECT DISTINCT order_id, product_id FROM fact WHERE product_id IS NOT NULL),
+total AS (SELECT count(DISTINCT order_id) AS n FROM fact),
+single AS (SELECT product_id, list(order_id) AS orders, count(*) AS n FROM bought GROUP BY product_id HAVING count(*) >= 5),
+sets AS (
+  WITH RECURSIVE grown AS (
+    SELECT [product_id] AS products, orders, n / (SELECT n FROM total) AS share FROM single
+    UNION ALL
+    SELECT list_append(g.products, s.product_id), list_intersect(g.orders, s.orders), g.share * s.n / (SELECT n FROM total)
+    FROM grown g JOIN single s ON s.product_id > g.products[-1] AND len(list_intersect(g.orders, s.orders)) >= 5
+  )
+  SELECT * FROM grown
+)
+SELECT products, CAST(len(orders) AS BIGINT) AS n_orders, len(orders) / (SELECT n FROM total) / share AS lift FROM sets WHERE len(products) > 1
+""")
+
+
+def _channel(name: str, lines: str) -> str:
+    """Counting lines of one channel, whose staging rows the query ``lines`` gives."""
+    clean = STAR_LOAD_CTES.replace("FROM order_lines", f"FROM ({lines})")
+    return clean + f"""
+SELECT '{name}' AS channel, customer_id, order_id, sales FROM clean_lines
+WHERE customer_id IS NOT NULL AND row_id IS NOT NULL AND order_id IS NOT NULL AND order_date IS NOT NULL AND ship_date IS NOT NULL AND ship_mode IS NOT NULL
+  AND sales >= 0 AND quantity > 0 AND discount BETWEEN 0 AND 1
+"""
+
+
+CHANNEL_CUSTOMERS_SQL = (
+    "WITH lines AS ((" + ")\nUNION ALL (".join(_channel(name, lines) for name, lines in (
+        ("sheet", "SELECT * FROM order_lines"), ("store", READ_CSV_TYPED_SQL), ("partner", LOAD_PARTNER_FILES_SQL))) + """)),
+customers AS (
+  SELECT customer_id, concat_ws('+', CASE WHEN bool_or(channel = 'sheet') THEN 'sheet' END, CASE WHEN bool_or(channel = 'store') THEN 'store' END,
+                                CASE WHEN bool_or(channel = 'partner') THEN 'partner' END) AS channels
+  FROM lines GROUP BY customer_id
+)
+SELECT channels, count(DISTINCT customer_id) AS n_customers, count(DISTINCT (channel, order_id)) AS n_orders, CAST(sum(sales) AS DECIMAL(22,4)) AS sales,
+       CAST(sum(sales) AS DOUBLE) / count(DISTINCT customer_id) AS sales_per_customer
+FROM lines JOIN customers USING (customer_id) GROUP BY channels
+""")

@@ -9,9 +9,12 @@ work folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_mart.operators import clean, insights, measures, quality, reports, stats
+from retail_mart.operators import changes, channels, clean, insights, measures, planning, quality, reports, stats
 from retail_mart.operators import star as star_ops
 from retail_mart.plans import etl
 from retail_mart.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, STAGING_COLUMNS
@@ -451,3 +454,66 @@ def customer_order_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.group_monthly_trend(frame(spark, folder), "state")
+
+
+# ------------------------------------------------ later sheets and planning
+
+# The next sheet holds the orders placed from this day on.
+LATER_LINES_SINCE = dt.date(2023, 7, 1)
+
+
+def _fact_of(lines: DataFrame) -> DataFrame:
+    return star_ops.split_fact_rules(clean.clean_staging(lines))[0]
+
+
+def line_changes_to_months_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month totals of the order lines, brought up to date with the next sheet."""
+    root = new_work_dir(spark, "month_totals")
+    before = changes.store_months(_fact_of(read_order_lines(spark, folder)), f"{root}/first")
+    sheet = sinks.write_table(_fact_of(read_later_lines(spark, folder)), f"{root}/sheet")
+    after, changed = changes.restate_months(before, sheet, LATER_LINES_SINCE, f"{root}/second")
+    return changes.compare_months(before, after, changed)
+
+
+def customer_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The next sheet's fact lines with the customer values of their order
+    date. The first load's values hold up to the last order date it saw."""
+    root = new_work_dir(spark, "customer_history")
+    lines = read_order_lines(spark, folder)
+    later = sinks.write_table(clean.clean_staging(read_later_lines(spark, folder)), f"{root}/later_lines")
+    first = sinks.write_table(star_ops.build_dim_customers(clean.clean_staging(lines), read_dimensions(spark, folder)["customers"]), f"{root}/first")
+    last_day = lines.agg(F.max("order_date")).first()[0]
+    history = changes.start_history(first)
+    if last_day:
+        history = changes.extend_history(history, star_ops.build_dim_customers(later, first), last_day + dt.timedelta(days=1))
+    history = sinks.write_table(history, f"{root}/history")
+    fact, _ = star_ops.split_fact_rules(later)
+    return changes.customers_as_of(fact, history).select(
+        "row_id", "order_id", "order_date", "customer_id", "customer_name", "segment", "sales", "profit")
+
+
+def channel_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the channels they use. Lines and files that don't parse, and
+    lines that break a fact rule, are written beside the run."""
+    root = new_work_dir(spark, "channels")
+    store, bad_store = csv_src.parse_staging_lines(read_export_lines(spark, folder))
+    partner, bad_partner, files = csv_src.parse_lines_by_header(read_partner_lines(spark, folder))
+    rejects = bad_store.withColumn("channel", F.lit("store")).unionByName(bad_partner.withColumn("channel", F.lit("partner")))
+    sinks.write_table(rejects, f"{root}/rejects")
+    sinks.write_table(files, f"{root}/files")
+    sheets = {"sheet": read_order_lines(spark, folder), "store": store.select(*STAGING_COLUMNS), "partner": partner.select(*STAGING_COLUMNS)}
+    fact, quarantine = channels.channel_lines(sheets)
+    sinks.write_table(quarantine, f"{root}/quarantine")
+    return channels.channel_customers(sinks.write_table(fact, f"{root}/fact"), list(sheets))
+
+
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.products_bought_together(_fact_of(read_order_lines(spark, folder)))
+
+
+def discount_cap_savings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.discount_cap_savings(frame(spark, folder))
+
+
+def sales_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.sales_forecast(frame(spark, folder))

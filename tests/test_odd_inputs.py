@@ -62,6 +62,30 @@ def test_line_stream_takes_old_files_and_drops_late_copies(spark, tmp_path):
     assert sorted(r.row_id for r in lines.read_streamed_fact(spark, str(tmp_path / "out")).collect()) == [1, 2]
 
 
+def test_files_in_any_order_give_the_batch_load(spark, tmp_path, tables):
+    from retail_mart.operators.reports import monthly_trend
+    from retail_mart.plans.etl import build_star
+    from retail_mart.sources.tables import read_order_lines
+
+    lines_in = read_order_lines(spark, f"{tables}/odd").where("row_id is null or row_id % 3 = 0")
+    # The same order again under lower and higher row ids, one of them with another date, and one that breaks a rule.
+    again = lines_in.where("row_id % 5 = 0").withColumns({"row_id": F.expr("row_id - 100000"), "order_date": F.expr("order_date - 40"),
+                                                          "quantity": F.expr("if(row_id % 2 = 0, 0, quantity)")})
+    again = again.unionByName(again.withColumn("row_id", F.expr("row_id - 100000"))).unionByName(lines_in.where("row_id % 7 = 0").withColumn("row_id", F.expr("row_id + 500000")))
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+    everything = lines_in.unionByName(again)
+    everything.repartitionByRange(5, F.col("row_id").desc()).write.parquet(str(landing))  # highest row ids first
+    for k, path in enumerate(sorted(landing.glob("*.parquet"))):
+        os.utime(path, (1_700_000_000 + k,) * 2)
+    lines.start_line_stream(spark, str(landing), out, str(tmp_path / "checkpoint"), files_per_batch=1).awaitTermination()
+    batch = build_star(everything)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert spark.read.parquet(f"{out}/replaced").count() > 100
+    assert rows(lines.read_streamed_fact(spark, out)) == rows(batch.star.fact)
+    assert rows(lines.read_streamed_quarantine(spark, out)) == rows(batch.quarantine)
+    assert rows(lines.read_month_totals(spark, out)) == rows(monthly_trend(batch.star.fact))
+
+
 def test_workbook_numbers_with_exponents(spark):
     import io
     import zipfile

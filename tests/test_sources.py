@@ -139,6 +139,19 @@ def test_fallback_order_and_errors(spark, tmp_path):
     assert "database" in str(err.value) and "csv: no files" in str(err.value) and "excel: no files" in str(err.value)
 
 
+def test_fallback_gives_every_column_its_value(spark, tmp_path):
+    rows = ['7,O-7,2022,1/9/2022,2022-01-12,Standard,C7,"Ann ""B"" Lee",Consumer,Tarn,Elm,North,,West,P7,Office,Desks,"Desk, oak",10.5,3,0.2,-1.25',
+            "8,O-8,,2022-02-28,,Express,C8,Bo,Business,Tarn,Elm,North,5401.0,West,P8,Office,Lamps,Lamp,7,1,0,"]
+    _write(str(tmp_path / "csv" / "x.csv"), [HEADER, *rows])
+    df, _ = load_with_fallback(spark, [database_source("jdbc:unknown-driver://nowhere/db", "staging_sales"), csv_source(str(tmp_path / "csv"))])
+    shared = ("Tarn", "Elm", "North")
+    assert sorted(map(tuple, df.collect())) == [
+        (7, "O-7", 2022, dt.date(2022, 1, 9), dt.date(2022, 1, 12), "Standard", "C7", 'Ann "B" Lee', "Consumer", *shared, None, "West", "P7",
+         "Office", "Desks", "Desk, oak", Decimal("10.5000"), 3, Decimal("0.20"), Decimal("-1.2500"), "csv"),
+        (8, "O-8", None, dt.date(2022, 2, 28), None, "Express", "C8", "Bo", "Business", *shared, 5401, "West", "P8",
+         "Office", "Lamps", "Lamp", Decimal("7.0000"), 1, Decimal("0.00"), None, "csv")]
+
+
 def test_export_stream_parses_each_file_once(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     # "9,cut" is made up for the test: a line cut short, which is rejected.
