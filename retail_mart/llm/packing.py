@@ -1,137 +1,183 @@
-"""Training sequences packed by best fit, without conflicts.
+"""Token sequences for training, packed by best fit without conflicts.
 
-Texts are cut to the sequence length and put, longest first, into the fullest
+Texts are encoded, cut to the sequence length and put, longest first, into the fullest
 sequence that still takes them. A sequence never holds two texts of one source
 or of one group of duplicates, so no batch repeats itself.
 
-Open sequences are ordered by the room left in them. Each carries its sources
-as a bitmap; where the tightest room has only conflicting sequences, the search
+Open sequences are ordered by the room left in them. Each carries a bitmap of its sources and
+duplicate groups; where the tightest room has only conflicting sequences, the search
 goes on to the next larger room until it finds a compatible one.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.tasks import map_texts, read_documents
-from retail_mart.session import materialize, ship_package
+from retail_mart.llm.pieces import CHUNK, MARK, TABLE_WORDS, WordTable
+from retail_mart.llm.tasks import read_documents, text_slices
+from retail_mart.session import ship_package
 
 SEQUENCE_TOKENS = 2048
+# Texts that are packed together: as many rows, or as many bytes.
 PART_ROWS = 20_000
+PART_BYTES = 48 << 20
 
 
 class OpenSequences:
-    """Sequences by room left, and within a room by the bitmap of their sources."""
+    """Sequences by room left, and within a room by the bitmap of what they hold."""
 
     def __init__(self, length: int):
         self.rooms: list[dict[int, list[int]]] = [{} for _ in range(length + 1)]
         self.total = np.zeros(length + 1, np.int64)
-        self.taken: dict[int, np.ndarray] = {}  # source -> sequences holding it, by room
+        self.taken: dict[int, np.ndarray] = {}  # source or group -> sequences holding it, by room
+        self.done = 0  # groups without further texts, which can't conflict any more
 
-    def _count(self, room: int, sources: int, by: int) -> None:
+    def _count(self, room: int, marks: int, by: int) -> None:
         self.total[room] += by
-        while sources:
-            low = sources & -sources
+        marks &= ~self.done
+        while marks:
+            low = marks & -marks
             counts = self.taken.get(low)
             if counts is None:
                 counts = self.taken[low] = np.zeros_like(self.total)
             counts[room] += by
-            sources ^= low
-
-    def put(self, sequence: int, room: int, sources: int) -> None:
-        self.rooms[room].setdefault(sources, []).append(sequence)
-        self._count(room, sources, 1)
-
-    def take(self, size: int, source: int) -> tuple[int, int, int] | None:
-        """The fullest sequence with room for ``size`` and without ``source``."""
-        free = self.total[size:]
-        if source in self.taken:
-            free = free - self.taken[source][size:]
-        room = size + int((free > 0).argmax()) if len(free) else 0
-        if not len(free) or free[room - size] <= 0:
-            return None
-        held = self.rooms[room]
-        sources = next(s for s in held if not s & source)
-        sequence = held[sources].pop()
-        if not held[sources]:
-            del held[sources]
-        self._count(room, sources, -1)
-        return sequence, room, sources
+            marks ^= low
+
+    def put(self, sequence: int, room: int, marks: int) -> None:
+        self.rooms[room].setdefault(marks, []).append(sequence)
+        self._count(room, marks, 1)
+
+    def take(self, size: int, source: int, group: int = 0) -> tuple[int, int, int] | None:
+        """The fullest sequence with room for ``size`` and without ``source`` and ``group``."""
+        held = [self.taken[x][size:] for x in (source, group) if x in self.taken]
+        free = self.total[size:] - (np.maximum(*held) if len(held) > 1 else held[0] if held else 0)
+        for room in size + np.flatnonzero(free > 0):
+            marks = next((m for m in self.rooms[room] if not m & (source | group)), None)
+            if marks is None:
+                continue  # each sequence with this room has one of the two
+            sequence = self.rooms[room][marks].pop()
+            if not self.rooms[room][marks]:
+                del self.rooms[room][marks]
+            self._count(room, marks, -1)
+            return sequence, int(room), marks
+        return None
+
+    def close(self, group: int) -> None:
+        self.done |= group
+        self.taken.pop(group, None)
 
 
 def pack(frame: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Best fit over the pieces of one part; adds ``sequence`` and ``offset``.
-
-    A duplicate group's pieces follow one another, and a sequence that took one
-    is put back only after the group's last: within a group no sequence can be
-    met twice.
-    """
-    longest = frame.groupby("cluster", dropna=False)["n_tokens"].transform("max")
-    frame = frame.assign(longest=longest).sort_values(["longest", "cluster", "n_tokens", "doc_id", "piece"], ascending=[False, True, False, True, True], ignore_index=True)
+    """Best fit over the pieces of one part; adds ``sequence`` and ``offset``."""
+    frame = frame.sort_values(["n_tokens", "cluster", "doc_id", "piece"], ascending=[False, True, True, True], ignore_index=True)
     bits = {s: 1 << i for i, s in enumerate(frame["source"].drop_duplicates())}
-    open_, held, last, made = OpenSequences(length), [], None, 0
+    left = frame["cluster"].value_counts()
+    left = left[left > 1].to_dict()  # a piece that is alone in its group conflicts with none
+    bits |= {c: 1 << i for i, c in enumerate(left, len(bits))}
+    open_, made = OpenSequences(length), 0
     sequence, offset = np.empty(len(frame), np.int64), np.empty(len(frame), np.int64)
-    for i, (size, source, cluster) in enumerate(zip(frame["n_tokens"].tolist(), frame["source"].map(bits).tolist(), frame["cluster"].tolist())):
-        if cluster != last:
-            for entry in held:
-                open_.put(*entry)
-            held, last = [], cluster
-        found = open_.take(size, source)
+    for i, (size, source, cluster) in enumerate(zip(frame["n_tokens"].tolist(), frame["source"].tolist(), frame["cluster"].tolist())):
+        group = bits[cluster] if cluster in left else 0
+        found = open_.take(size, bits[source], group)
         if found is None:
             found, made = (made, length, 0), made + 1
         sequence[i], offset[i] = found[0], length - found[1]
         if found[1] > size:
-            held.append((found[0], found[1] - size, found[2] | source))
+            open_.put(found[0], found[1] - size, found[2] | bits[source] | group)
+        if group:
+            left[cluster] -= 1
+            if not left[cluster]:
+                open_.close(group)
     return frame.assign(sequence=sequence, offset=offset)
 
 
-def pack_sequences(docs: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pack documents into sequences of ``length`` tokens.
+class Encoder(WordTable):
+    """Ids of texts as 32-bit integers, closed by the model's end token."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self.end = np.int32(self.model.eos_id()).tobytes()
+        self.packed: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> bytes:
+        words = CHUNK.findall(" " + text.replace(MARK, " ")) if text else []
+        new = list(set(words) - self.packed.keys())
+        if new:
+            if len(self.packed) > TABLE_WORDS:
+                self.packed, new = {}, list(set(words))
+            mark = [self.model.piece_to_id(MARK)]  # of a lone marker, for which the library returns nothing
+            self.packed.update((w, np.array(own or mark, np.int32).tobytes()) for w, own in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
+        return b"".join([*map(self.packed.__getitem__, words), self.end])
+
+
+def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Encode whole texts with a SentencePiece model and pack them into
+    sequences of up to ``length`` tokens.
 
-    ``docs`` has ``doc_id``, ``source``, ``cluster`` (long: a duplicate group)
-    and ``n_tokens`` (long, at least 1). Longer documents are cut into pieces.
     Returns per piece ``doc_id``, ``piece``, ``start`` (its first token in the
     document), ``n_tokens``, ``sequence_id``, ``offset`` (its place there),
-    ``source`` and ``cluster``. Null sources count as one source; a null
-    cluster is no group. Documents are dealt into parts of bounded size that are
+    ``source``, ``cluster`` and ``ids``. The pieces of a sequence in the order of their
+    offsets are the sequence; those of a document by ``start`` are its tokens and the
+    end token. Longer documents are cut into pieces.
+
+    Texts equal but for case and spacing form a duplicate group (``cluster``). Null and
+    empty texts are just an end token. Null sources count as one source. Repeated rows are
+    packed each, never together; of equally full sequences any may be taken. Other columns are
+    ignored, and an empty table gives no rows. Documents are dealt row by row into parts of bounded size that are
     packed on their own, at the cost of one part-filled end each.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    size = F.greatest(F.coalesce(F.col("n_tokens"), F.lit(1)), F.lit(1)).cast("long")
-    # Spread by row, not by id or group: those may hold any share of the rows.
-    rows = materialize(docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-                                   F.coalesce(F.col("cluster"), F.xxhash64(F.lit("alone"), "doc_id", F.monotonically_increasing_id())).alias("cluster"),
-                                   size.alias("n_tokens"), F.monotonically_increasing_id().alias("row")), "pack_rows")
-    pieces = rows.select("doc_id", "source", "cluster", "row", F.col("n_tokens").alias("all"), F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("n_tokens") - 1, F.lit(length).cast("long"))).alias("piece", "start"))
-    pieces = pieces.withColumn("n_tokens", F.least(F.lit(length).cast("long"), F.col("all") - F.col("start"))).drop("all")
-    total = rows.agg(F.sum(F.ceil(F.col("n_tokens") / length))).first()[0] or 0
-    parts = 1 + int(total) // PART_ROWS
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    packed = pieces.withColumn("part", F.pmod(F.xxhash64("row", "piece"), F.lit(parts))).drop("row").groupBy("part").applyInPandas(
-        lambda frame: pack(frame, length)[["part", "doc_id", "piece", "start", "n_tokens", "sequence", "offset", "source", "cluster"]],
-        f"part long, doc_id {kind}, piece int, start long, n_tokens long, sequence long, offset long, source string, cluster long")
-    # Sequence numbers of a part stay below two to the power of 32.
-    return packed.select("doc_id", "piece", "start", "n_tokens", (F.col("part") * (1 << 32) + F.col("sequence")).alias("sequence_id"), "offset", "source", "cluster")
-
-
-def pack_documents(docs: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pack whole texts. Tokens are words between ASCII white space and one end
-    token; texts equal but for case and spacing form a duplicate group. Null and
-    empty texts are one end token long."""
     import xxhash
 
-    def measure(texts: list[bytes]) -> dict[str, list]:
-        words = [t.split() for t in texts]
-        return {"n_tokens": [len(w) + 1 for w in words],
-                "cluster": [xxhash.xxh64_intdigest(b" ".join(w).lower()) - (1 << 63) for w in words]}
+    with open(model_path, "rb") as f:
+        model = f.read()
+    ship_package(docs.sparkSession)
+    docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    parts = 1 + rows // PART_ROWS + (size or 0) // PART_BYTES
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-    return pack_sequences(map_texts(docs, measure, "n_tokens long, cluster long", ("doc_id", "source")), length)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, turn = Encoder(model), TaskContext.get().partitionId()
+        for batch in text_slices(batches):
+            out: list[tuple] = []
+            for k, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+                ids = encoder.ids(text.decode("utf-8", "replace"))
+                cluster = xxhash.xxh64_intdigest(b" ".join(text.split()).lower()) - (1 << 63)
+                for piece, start in enumerate(range(0, len(ids), 4 * length)):
+                    own = ids[start:start + 4 * length]
+                    turn += 1
+                    out.append((turn % parts, k, piece, start // 4, len(own) // 4, cluster, own))
+            part, row, piece, start, n, cluster, ids = zip(*out) if out else [()] * 7
+            row = pa.array(row, pa.int64())
+            columns = {"part": pa.array(part, pa.int64()), "doc_id": batch["doc_id"].take(row), "source": batch["source"].take(row), "piece": pa.array(piece, pa.int32()),
+                       "start": pa.array(start, pa.int64()), "n_tokens": pa.array(n, pa.int64()), "cluster": pa.array(cluster, pa.int64()), "ids": pa.array(ids, pa.binary())}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    def fill(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = pack(frame, length)
+        # Sequence numbers of a part stay below two to the power of 32.
+        frame["sequence_id"] = frame["part"] * (1 << 32) + frame["sequence"]
+        frame["ids"] = [np.frombuffer(x, np.int32) for x in frame["ids"]]
+        return frame[["doc_id", "piece", "start", "n_tokens", "sequence_id", "offset", "source", "cluster", "ids"]]
+
+    pieces = docs.mapInArrow(encode, f"part long, doc_id {kind}, source string, piece int, start long, n_tokens long, cluster long, ids binary")
+    return pieces.groupBy("part").applyInPandas(
+        fill, f"doc_id {kind}, piece int, start long, n_tokens long, sequence_id long, offset long, source string, cluster long, ids array<int>")
+
+
+def tokenizer_path() -> str:
+    """The tokenizer model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences from all documents."""
-    return pack_documents(read_documents(spark, folder))
+    return pack_documents(read_documents(spark, folder), tokenizer_path())

@@ -134,40 +134,47 @@ def test_shards(spark, monkeypatch):
 
 
 def test_packing(spark, monkeypatch):
-    texts = prose(700) + ["same text again"] * 150 + [None, "", "w " * 1000]
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=packing.tokenizer_path())
+    texts = prose(700) + ["same text again"] * 150 + ["Same  text again"] * 20 + [None, "", "w " * 1000]
     for part_rows in (20_000, 100):
         monkeypatch.setattr(packing, "PART_ROWS", part_rows)
-        got = packing.pack_documents(table(spark, texts), 256).collect()
+        got = packing.pack_documents(table(spark, texts, 3).withColumn("source", F.when(F.col("source") != "s1", F.col("source"))), packing.tokenizer_path(), 256).collect()
         pieces, sequences = defaultdict(list), defaultdict(list)
         for r in got:
-            pieces[r.doc_id].append((r.start, r.n_tokens))
+            assert r.n_tokens == len(r.ids)
+            pieces[r.doc_id].append((r.start, r.ids))
             sequences[r.sequence_id].append(r)
         for i, text in enumerate(texts):
-            at = 0
-            for start, n in sorted(pieces[i]):
-                assert start == at and 0 < n <= 256
-                at += n
-            assert at == len((text or "").split()) + 1
+            ids = model.encode(text or "") + [model.eos_id()]
+            copies = 1 + (i < 3)
+            assert sorted(pieces[i]) == sorted([(k, ids[k:k + 256]) for k in range(0, len(ids), 256)] * copies)
+            if copies == 1:
+                assert model.decode([x for _, own in sorted(pieces[i]) for x in own]) == model.decode(model.encode(text or ""))
         for rows in sequences.values():
             end = 0
             for r in sorted(rows, key=lambda r: r.offset):
                 assert r.offset == end
                 end += r.n_tokens
             assert end <= 256 and len({r.source for r in rows}) == len({r.cluster for r in rows}) == len(rows)
-    assert packing.pack_documents(table(spark, []), 256).collect() == []
+    assert packing.pack_documents(table(spark, []), packing.tokenizer_path(), 256).collect() == []
 
 
 def test_best_fit_takes_the_fullest_compatible_sequence():
     rng = random.Random(9)
     open_, plain = packing.OpenSequences(50), {}
     for i in range(3000):
-        size, source = rng.randint(1, 30), 1 << rng.choice([0, 0, 0, 1, 2, 3, 4])
-        found = open_.take(size, source)
-        fits = [room for room, sources in plain.values() if room >= size and not sources & source]
+        size, source, group = rng.randint(1, 30), 1 << rng.choice([0, 0, 0, 1, 2, 3, 4]), rng.choice([0, 0, 32, 64, 128])
+        if i == 2000:
+            open_.close(32)
+        group = 0 if i >= 2000 and group == 32 else group
+        found = open_.take(size, source, group)
+        fits = [room for room, marks in plain.values() if room >= size and not marks & (source | group)]
         assert (found[1] if found else None) == min(fits, default=None)
-        number, room, sources = found or (i + 10_000, 50, 0)
-        plain[number] = (room - size, sources | source)
-        open_.put(number, room - size, sources | source)
+        number, room, marks = found or (i + 10_000, 50, 0)
+        plain[number] = (room - size, marks | source | group)
+        open_.put(number, room - size, marks | source | group)
 
 
 class Automaton:

@@ -52,12 +52,16 @@ def test_repeats_are_cut_from_later_rows(spark, late):
     assert run(spark, pipeline.cut_repeats, rows) == Counter([(late, GOOD), (late, ""), (late, ""), (1, OTHER), (late, THIRD)])
 
 
-def test_packing_takes_every_row(spark):
+def test_packed_sequences_decode_to_the_texts(spark):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=pipeline.tokenizer_path())
     docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in ROWS], SCHEMA)
-    packed = Counter()
-    for r in pipeline.pack(spark, docs, "").collect():
-        packed[r.doc_id] += r.n_tokens
-    want = Counter()
-    for i, t in ROWS:
-        want[i] += len(t.split()) + 1
-    assert packed == want
+    packed = pipeline.pack(spark, docs, "").collect()
+    assert Counter((r.doc_id, model.decode(r.ids)) for r in packed) == Counter(ROWS)
+
+
+def test_stages_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).collect() == [], name
