@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.packing import pack_documents
+from retail_mart.llm.packing import pack_documents, tokenizer_path
 from retail_mart.llm.quality import apply_quality_rules
 from retail_mart.llm.simhash import group_near_copies
 from retail_mart.llm.suffixes import remove_repeats
@@ -81,8 +81,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences from what is left."""
-    return pack_documents(docs)
+    """Training sequences from what is left, with their token ids."""
+    return pack_documents(docs, tokenizer_path())
 
 
 STAGES = [
