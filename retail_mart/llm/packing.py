@@ -107,15 +107,15 @@ class Encoder(WordTable):
         self.end = np.int32(self.model.eos_id()).tobytes()
         self.packed: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        words = CHUNK.findall(" " + text.replace(MARK, " ")) if text else []
-        new = list(set(words) - self.packed.keys())
-        if new:
-            if len(self.packed) > TABLE_WORDS:
-                self.packed, new = {}, list(set(words))
-            mark = [self.model.piece_to_id(MARK)]  # of a lone marker, for which the library returns nothing
-            self.packed.update((w, np.array(own or mark, np.int32).tobytes()) for w, own in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
-        return b"".join([*map(self.packed.__getitem__, words), self.end])
+    def ids(self, texts: list[str]) -> list[bytes]:
+        split = [CHUNK.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
+        if len(self.packed) > TABLE_WORDS:
+            self.packed = {}
+        packed = self.packed
+        new = [w for w in set().union(*split) if w not in packed]
+        mark = [self.model.piece_to_id(MARK)]  # of a lone marker, for which the library returns nothing
+        packed.update((w, np.array(own or mark, np.int32).tobytes()) for w, own in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
+        return [b"".join([*map(packed.__getitem__, words), self.end]) for words in split]
 
 
 def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -148,8 +148,8 @@ def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKE
         encoder, turn = Encoder(model), TaskContext.get().partitionId()
         for batch in text_slices(batches):
             out: list[tuple] = []
-            for k, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
-                ids = encoder.ids(text.decode("utf-8", "replace"))
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for k, (text, ids) in enumerate(zip(texts, encoder.ids([t.decode("utf-8", "replace") for t in texts]))):
                 cluster = xxhash.xxh64_intdigest(b" ".join(text.split()).lower()) - (1 << 63)
                 for piece, start in enumerate(range(0, len(ids), 4 * length)):
                     own = ids[start:start + 4 * length]
