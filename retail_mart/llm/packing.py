@@ -12,6 +12,7 @@ goes on to the next larger room until it finds a compatible one.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,8 @@ from retail_mart.session import ship_package
 SEQUENCE_TOKENS = 2048
 # Texts that are packed together: as many rows, or as many bytes.
 PART_ROWS = 20_000
-PART_BYTES = 48 << 20
+PART_BYTES = 24 << 20
+PACKED = ["doc_id", "piece", "start", "n_tokens", "sequence_id", "offset", "source", "cluster"]
 
 
 class OpenSequences:
@@ -100,21 +102,22 @@ def pack(frame: pd.DataFrame, length: int) -> pd.DataFrame:
 
 
 class Encoder(WordTable):
-    """Ids of texts as 32-bit integers, closed by the model's end token."""
+    """Ids of texts as packed integers, closed by the model's end token."""
 
     def __init__(self, model: bytes):
         super().__init__(model)
-        self.end = np.int32(self.model.eos_id()).tobytes()
+        self.kind = "H" if self.model.get_piece_size() <= 1 << 16 else "i"  # two bytes an id where they do
+        self.end = array(self.kind, [self.model.eos_id()]).tobytes()
         self.packed: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         split = [CHUNK.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         if len(self.packed) > TABLE_WORDS:
             self.packed = {}
-        packed = self.packed
+        packed, kind = self.packed, self.kind
         new = [w for w in set().union(*split) if w not in packed]
         mark = [self.model.piece_to_id(MARK)]  # of a lone marker, for which the library returns nothing
-        packed.update((w, np.array(own or mark, np.int32).tobytes()) for w, own in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
+        packed.update((w, array(kind, own or mark).tobytes()) for w, own in zip(new, self.model.encode([w[1:] for w in new], num_threads=1)))
         return [b"".join([*map(packed.__getitem__, words), self.end]) for words in split]
 
 
@@ -142,35 +145,41 @@ def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKE
     docs = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     parts = 1 + rows // PART_ROWS + (size or 0) // PART_BYTES
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    kind = Encoder(model).kind
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, turn = Encoder(model), TaskContext.get().partitionId()
+        width = array(kind).itemsize
         for batch in text_slices(batches):
             out: list[tuple] = []
             texts = batch["text"].cast(pa.binary()).to_pylist()
             for k, (text, ids) in enumerate(zip(texts, encoder.ids([t.decode("utf-8", "replace") for t in texts]))):
                 cluster = xxhash.xxh64_intdigest(b" ".join(text.split()).lower()) - (1 << 63)
-                for piece, start in enumerate(range(0, len(ids), 4 * length)):
-                    own = ids[start:start + 4 * length]
+                for piece, start in enumerate(range(0, len(ids), width * length)):
+                    own = ids[start:start + width * length]
                     turn += 1
-                    out.append((turn % parts, k, piece, start // 4, len(own) // 4, cluster, own))
+                    out.append((turn % parts, k, piece, start // width, len(own) // width, cluster, own))
             part, row, piece, start, n, cluster, ids = zip(*out) if out else [()] * 7
             row = pa.array(row, pa.int64())
             columns = {"part": pa.array(part, pa.int64()), "doc_id": batch["doc_id"].take(row), "source": batch["source"].take(row), "piece": pa.array(piece, pa.int32()),
                        "start": pa.array(start, pa.int64()), "n_tokens": pa.array(n, pa.int64()), "cluster": pa.array(cluster, pa.int64()), "ids": pa.array(ids, pa.binary())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    def fill(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = pack(frame, length)
+    def fill(rows: pa.Table) -> pa.Table:
+        frame = rows.drop_columns("ids").to_pandas()
+        frame = pack(frame.assign(row=np.arange(len(frame))), length)
+        ids = pa.concat_arrays(rows["ids"].chunks).take(pa.array(frame["row"]))
+        flat = np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int32)
+        ends = np.cumsum(frame["n_tokens"].to_numpy())
         # Sequence numbers of a part stay below two to the power of 32.
         frame["sequence_id"] = frame["part"] * (1 << 32) + frame["sequence"]
-        frame["ids"] = [np.frombuffer(x, np.int32) for x in frame["ids"]]
-        return frame[["doc_id", "piece", "start", "n_tokens", "sequence_id", "offset", "source", "cluster", "ids"]]
+        out = {c: rows["doc_id"].take(pa.array(frame["row"])) if c == "doc_id" else pa.array(frame[c]) for c in PACKED}
+        return pa.table(out | {"ids": pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), flat)})
 
-    pieces = docs.mapInArrow(encode, f"part long, doc_id {kind}, source string, piece int, start long, n_tokens long, cluster long, ids binary")
-    return pieces.groupBy("part").applyInPandas(
-        fill, f"doc_id {kind}, piece int, start long, n_tokens long, sequence_id long, offset long, source string, cluster long, ids array<int>")
+    pieces = docs.mapInArrow(encode, f"part long, doc_id {id_type}, source string, piece int, start long, n_tokens long, cluster long, ids binary")
+    return pieces.groupBy("part").applyInArrow(
+        fill, f"doc_id {id_type}, piece int, start long, n_tokens long, sequence_id long, offset long, source string, cluster long, ids array<int>")
 
 
 def tokenizer_path() -> str:
