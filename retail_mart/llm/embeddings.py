@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.components import connected_components, forest
+from retail_mart.llm.components import connected_components, local_components
 from retail_mart.session import materialize, ship_package
 
 LEAST_COSINE = 0.93
@@ -170,24 +170,66 @@ class Shard:
     def links(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, own: bool) -> pa.RecordBatch:
         """Rows (a, b, n): links that connect what is close, and with b null
         how many vectors a is linked to."""
-        audit = np.random.default_rng(1).permutation(len(ids))[:AUDITED]
-        exact = {(q, r) for q, r in zip(*np.nonzero(vectors[audit] @ self.vectors.T >= self.least))}
-        while self.width < len(self.vectors):
-            found = set(zip(*(x.tolist() for x in self.graph.within(vectors[audit], self.least, self.width))))
-            if len(exact & found) >= LEAST_RECALL * len(exact):
-                break
-            self.width *= 2
-        q, r = self.graph.within(vectors, self.least, self.width)
+        self._widen(vectors, own)
+        found = np.zeros((len(ids), len(self.ids)), bool)  # a byte for each pair that may be close, whatever the number of links
+        for start in range(0, len(ids), BATCH):
+            q, r = self.graph.within(vectors[start:start + BATCH], self.least, self.width)
+            found[start + q, r] = True
         if own:  # found from either end
-            q, r = np.unique(np.stack([np.minimum(q, r), np.maximum(q, r)])[:, q != r], axis=1)
-        close = np.concatenate([np.einsum("nd,nd->n", vectors[q[i:i + 65536]], self.vectors[r[i:i + 65536]]) >= self.least for i in range(0, len(q), 65536)] or [np.empty(0, bool)])
-        q, r = q[close], r[close]
-        nodes, at = np.unique(np.r_[ids[q], self.ids[r]], return_inverse=True)
-        counts = np.bincount(at, np.r_[self.copies[r], copies[q]], len(nodes)).astype(np.int64)
-        a, b = forest(ids[q], self.ids[r])
+            found |= found.T
+            np.fill_diagonal(found, False)
+        nodes, base = (ids, 0) if own else (np.r_[ids, self.ids], len(ids))
+        counts, group = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for start in range(0, len(ids), BATCH):
+            near = found[start:start + BATCH]
+            self._verify(vectors[start:start + BATCH], near)
+            weight = near.astype(float)
+            counts[start:start + len(near)] += (weight @ self.copies).astype(np.int64)
+            if not own:
+                counts[base:] += (copies[start:start + BATCH] @ weight).astype(np.int64)
+            q, r = np.nonzero(near)
+            a, b = group[start + q], group[base + r]
+            joined, low = local_components(a[a != b], b[a != b])  # what is connected already needs no more links
+            to = np.arange(len(nodes))
+            to[joined] = low
+            group = to[group]
+        apart = group != np.arange(len(nodes))
+        a, b = nodes[apart], nodes[group[apart]]
+        nodes, counts = nodes[counts > 0], counts[counts > 0]
         return pa.RecordBatch.from_arrays([pa.array(np.r_[nodes, a], pa.int64()), pa.array([*[None] * len(nodes), *b.tolist()], pa.int64()),
                                            pa.array(np.r_[counts, np.zeros(len(a), np.int64)], pa.int64())], names=["a", "b", "n"])
 
+    def _verify(self, vectors: np.ndarray, near: np.ndarray) -> None:
+        """Keep the pairs whose cosine in double precision is high enough."""
+        q, r = np.nonzero(near)
+        if 8 * len(q) > near.size:  # for a crowd, one product of matrices is faster than a product for each pair
+            near &= vectors @ self.vectors.T >= self.least
+            return
+        for i in range(0, len(q), 65536):
+            own, other = q[i:i + 65536], r[i:i + 65536]
+            near[own, other] = np.einsum("nd,nd->n", vectors[own], self.vectors[other]) >= self.least
+
+    def _widen(self, vectors: np.ndarray, own: bool) -> None:
+        """Compare searches with all close pairs of some vectors, and widen the
+        beam until enough are found. Matches of vectors with themselves don't count, and
+        where links are rare more vectors are looked at."""
+        order = np.random.default_rng(1).permutation(len(vectors))
+        for end in range(AUDITED, 8 * AUDITED + 1, AUDITED):
+            audit = order[:end]
+            exact = vectors[audit] @ self.vectors.T >= self.least
+            if own:
+                exact[np.arange(len(audit)), audit] = False
+            if exact.sum() >= AUDITED or end >= len(order):
+                break
+        while exact.any() and self.width < len(self.vectors):
+            missed = exact.copy()
+            for start in range(0, len(audit), BATCH):
+                q, r = self.graph.within(vectors[audit[start:start + BATCH]], self.least, self.width)
+                missed[start + q, r] = False
+            if missed.sum() <= (1 - LEAST_RECALL) * exact.sum():
+                break
+            self.width *= 2
+
 
 def search_shards(least: float):
     """Build each shard from its own rows, which come first, and let the rows
@@ -232,7 +274,7 @@ def link_vectors(rows: DataFrame, least: float = LEAST_COSINE, shard_rows: int =
 
     ``rows`` has ``vec_id``, ``embedding`` (array of numbers) and ``label``.
     Returns ``vec_id``, ``n_links``, ``component_id`` (smallest id reachable)
-    and ``kept`` (it is that smallest one). Rows with a null label, and vectors
+    and ``kept`` (it is that smallest one). Rows with a null id or label, and vectors
     that are null, empty, zero or hold a null or non-finite number, link with
     nothing; vectors of different length neither. Equal vectors are searched
     once. Other columns are ignored; repeated rows count as vectors of their own.
@@ -240,8 +282,8 @@ def link_vectors(rows: DataFrame, least: float = LEAST_COSINE, shard_rows: int =
     ship_package(rows.sparkSession)
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x)) & F.exists(vector, lambda x: x != 0)
-    rows = rows.select("vec_id", "embedding", "label", F.coalesce(F.col("label").isNotNull() & finite, F.lit(False)).alias("valid"))
-    kinds = materialize(rows.where("valid and vec_id is not null").groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")), "vectors")
+    rows = rows.select("vec_id", "embedding", "label", F.coalesce(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite, F.lit(False)).alias("valid"))
+    kinds = materialize(rows.where("valid").groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")), "vectors")
     sized = kinds.withColumn("size", F.size("embedding"))
     shards = sized.groupBy("label", "size").agg((1 + F.floor(F.count("*") / shard_rows)).alias("shards"))
     dealt = sized.join(shards, ["label", "size"]).withColumn("home", F.pmod(F.xxhash64("node"), F.col("shards")))
@@ -256,7 +298,7 @@ def link_vectors(rows: DataFrame, least: float = LEAST_COSINE, shard_rows: int =
         "label", "embedding", F.lit(True).alias("valid"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(kinds, ["label", "embedding", "valid"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:

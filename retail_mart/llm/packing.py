@@ -30,6 +30,7 @@ SEQUENCE_TOKENS = 2048
 # Texts that are packed together: as many rows, or as many bytes.
 PART_ROWS = 20_000
 PART_BYTES = 24 << 20
+SMALL = bytes(range(256)).lower()  # A-Z in lower case
 PACKED = ["doc_id", "piece", "start", "n_tokens", "sequence_id", "offset", "source", "cluster"]
 
 
@@ -155,7 +156,7 @@ def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKE
             out: list[tuple] = []
             texts = batch["text"].cast(pa.binary()).to_pylist()
             for k, (text, ids) in enumerate(zip(texts, encoder.ids([t.decode("utf-8", "replace") for t in texts]))):
-                cluster = xxhash.xxh64_intdigest(b" ".join(text.split()).lower()) - (1 << 63)
+                cluster = xxhash.xxh64_intdigest(text.translate(SMALL, b" \t\n\r\v\f")) - (1 << 63)
                 for piece, start in enumerate(range(0, len(ids), width * length)):
                     own = ids[start:start + width * length]
                     turn += 1

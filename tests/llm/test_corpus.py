@@ -114,6 +114,31 @@ def test_vectors(spark, shard_rows):
     assert all(r.n_links == 0 and r.component_id == r.vec_id and r.kept for i, r in got.items() if i >= 1000)
 
 
+def test_a_crowd_of_close_vectors():
+    """All of a full shard's vectors link to each other: 33 million pairs, counted in bounded memory."""
+    import tracemalloc
+
+    rng = np.random.default_rng(5)
+    n = 8192
+    vectors = rng.normal(size=64) + 0.05 * rng.normal(size=(n, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, copies = np.arange(n), np.ones(n, np.int64)
+    tracemalloc.start()
+    rows = embeddings.Shard(ids, copies, vectors, 0.93).links(ids, copies, vectors, own=True).to_pandas()
+    assert tracemalloc.get_traced_memory()[1] < 1e9
+    tracemalloc.stop()
+    counts = rows[rows.b.isna()]
+    assert len(counts) == n and (counts.n == n - 1).all() and len(rows) - n == n - 1
+
+
+def test_vectors_without_ids_and_repeated_rows(spark):
+    schema = "vec_id long, embedding array<double>, label int"
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (None, [1.0, 0.0], 1)]
+    got = sorted(tuple(r) for r in embeddings.link_vectors(spark.createDataFrame(rows, schema)).fillna(-1, ["vec_id", "component_id"]).collect())
+    assert got == [(-1, 0, -1, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+    assert embeddings.link_vectors(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_shards(spark, monkeypatch):
     texts = prose(900) + ["hot text " * 9] * 300 + [None, "", "x" * 20_000]
     for chunk_rows, items in ((50_000, 16_384), (20, 300)):  # each group alone, and in bundles
