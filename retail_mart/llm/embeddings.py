@@ -155,7 +155,7 @@ class Graph:
                 full = (sims[:, -1] >= least) & (beam < len(self.vectors))
                 hit = (sims >= least) & ~full[:, None]
                 pairs.append((np.repeat(left, hit.sum(1)), self.order[ids[hit]]))
-                left, beam = left[full], 4 * beam
+                left, beam = left[full], 16 * beam
         return tuple(map(np.concatenate, zip(*pairs))) if pairs else (np.empty(0, int), np.empty(0, int))
 
 
