@@ -31,6 +31,7 @@ SEQUENCE_TOKENS = 2048
 PART_ROWS = 20_000
 PART_BYTES = 24 << 20
 SMALL = bytes(range(256)).lower()  # A-Z in lower case
+ENCODED_BYTES = 2 << 20  # of text encoded at once; workers keep the memory that this takes for later stages
 PACKED = ["doc_id", "piece", "start", "n_tokens", "sequence_id", "offset", "source", "cluster"]
 
 
@@ -152,7 +153,7 @@ def pack_documents(docs: DataFrame, model_path: str, length: int = SEQUENCE_TOKE
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, turn = Encoder(model), TaskContext.get().partitionId()
         width = array(kind).itemsize
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=ENCODED_BYTES):
             out: list[tuple] = []
             texts = batch["text"].cast(pa.binary()).to_pylist()
             for k, (text, ids) in enumerate(zip(texts, encoder.ids([t.decode("utf-8", "replace") for t in texts]))):
