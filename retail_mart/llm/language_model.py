@@ -1,16 +1,20 @@
 """Language-model scores from a weighted backoff automaton.
 
 Word counts of the whole corpus give every token a smoothed probability.
-N-grams that training texts hold twice or more are the automaton's arcs: one
-reads the next word with its discounted probability, and a failure arc drops
-the oldest word of the history at the price of its backoff weight.
-
-The model grows with the corpus, so no task holds all of it. Documents are
-dealt into blocks and n-grams, by a hash, into parts. A block asks each part
-for the counts of its own n-grams. An n-gram in the model has all its shorter
-ones there too, so these counts give a block all its probabilities. Backoff
-weights also depend on words that follow a history elsewhere: each block sends
-its share of their sums, and gets the weights of its own histories back.
+N-grams that training texts hold twice or more are the automaton's states and
+arcs: an arc reads the next word with its discounted probability, and a failure
+arc drops the oldest word of the history at the price of its backoff weight.
+
+The model grows with the corpus, so no task holds all of it. Texts are numbered
+word by word once and stored in blocks; n-grams belong, by their hash, to parts.
+
+1. Blocks send short fingerprints of their n-grams, and parts answer which may
+   occur twice. Most n-grams occur once and go no further.
+2. Blocks send counts of the others. Parts add them up and return to each block
+   the n-grams of its own that are in the model, with their counts.
+3. Backoff weights also depend on words that follow a history in other blocks:
+   each block sends its share of their sums and gets the weights back.
+4. Each block builds the automaton of its own n-grams and walks its texts.
 """
 
 from __future__ import annotations
@@ -22,13 +26,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.llm.tasks import as_bytes, in_share, read_documents, text_slices
 from retail_mart.session import materialize, ship_package
 
-BLOCK_BYTES = 6 << 20  # text of one block
+BLOCK_BYTES = 4 << 20  # text of one block; one part is for as much text
+TOKEN_BYTES = 6  # of an average token, with the space after it
+FINGERPRINT_BITS = 27  # beyond those that tell the part
 LEAST = 2  # occurrences in training texts that bring an n-gram into the model
 DISCOUNT = 0.5
 ORDER = 3
@@ -43,19 +50,14 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
-def deal(docs: DataFrame, blocks: int) -> DataFrame:
-    """Rows (block, doc_id, learn, text) with compressed texts."""
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, with the first bytes of all of them first."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        for part in text_slices(batches):
-            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array([squeeze(t) for t in as_bytes(part["text"])], pa.binary()))
 
-    # Rows that share an id (they may be copies without end) still spread over the blocks.
-    block = F.pmod(F.xxhash64("doc_id", F.length("text"), F.substring("text", 1, 64)), F.lit(blocks))
-    dealt = docs.select(block.alias("block"), "doc_id", "learn", "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return dealt.mapInArrow(run, f"block long, doc_id {kind}, learn boolean, text binary")
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 class Numbers(dict):
@@ -66,169 +68,291 @@ class Numbers(dict):
         return number
 
 
+def number_words(docs: DataFrame) -> DataFrame:
+    """One row for each block of texts: ids, training flags and token counts of
+    the texts, hashes of the block's different words, and every token's number
+    among them."""
+    limit = BLOCK_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for i, part in enumerate(text_slices(batches, limit=limit)):
+            number = Numbers()
+            each = []
+            for text in as_bytes(part["text"]):
+                words = tokens(text)
+                each.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
+            hashes = np.array([xxhash.xxh3_64_intdigest(w) | 1 for w in number], np.uint64)
+            whole = lambda values: pa.ListArray.from_arrays([0, part.num_rows], values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([first + i]), whole(part["doc_id"]), whole(part["learn"]), whole(pa.array([len(x) for x in each], pa.int64())),
+                 pa.array([sum(map(len, each))], pa.int64()), pa.array([pack(hashes)]), pa.array([pack(np.concatenate(each))])],
+                names=["block", "doc_id", "learn", "sizes", "n_tokens", "words", "tokens"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"block long, doc_id array<{kind}>, learn array<boolean>, sizes array<long>, n_tokens long, words binary, tokens binary")
+
+
 class Block(NamedTuple):
-    """The tokens of some texts, one after another, and their n-grams."""
+    """The tokens of some texts, one after another."""
 
     starts: np.ndarray  # of each text
     place: np.ndarray  # of each token in its text
     learn: np.ndarray  # whether a token is in a training text
-    keys: np.ndarray  # sorted hashes of the different n-grams; those of words are odd
-    entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, among the keys
-
-
-def load_block(texts: pa.Table, order: int) -> Block:
-    """The same texts give the same keys, in any order."""
-    number = Numbers()
-    expand = zstandard.ZstdDecompressor().decompress
-    each = []
-    for part in text_slices(texts.to_batches()):
-        for text in part["text"].to_pylist():
-            words = tokens(expand(text))
-            each.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-    sizes = np.array([len(x) for x in each])
+    token: np.ndarray  # number of each token's word
+    words: np.ndarray  # key of each word; odd
+    grams: list[np.ndarray]  # by order: key of the n-gram that ends at each token; even for two words and more
+
+
+def load_block(row: pa.Table, order: int) -> Block:
+    sizes = row["sizes"].combine_chunks().flatten().to_numpy()
+    learn = np.repeat(row["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False), sizes)
     starts = np.cumsum(sizes) - sizes
-    word = np.array([xxhash.xxh3_64_intdigest(w) | 1 for w in number], np.uint64)[np.concatenate(each)]
-    place = np.arange(len(word)) - np.repeat(starts, sizes)
-    gram, kinds, entry = word, [], []
-    for k in range(order):
-        if k:
-            h = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:]
-            h ^= h >> np.uint64(29)
-            h *= np.uint64(0xBF58476D1CE4E5B9)
-            h ^= h >> np.uint64(32)
-            gram = word.copy()  # near the start of a text the word stands in for longer ones
-            np.copyto(gram[1:], h & ~np.uint64(1), where=place[1:] >= k)
-        different, own = np.unique(gram, return_inverse=True)
-        kinds.append(different)
-        entry.append(own.astype(np.int32))
-    keys = np.sort(np.concatenate(kinds))
-    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]  # much faster here than np.unique, which hashes
-    for k in range(order):
-        entry[k] = np.searchsorted(keys, kinds[k]).astype(np.int32)[entry[k]]
-    learn = np.repeat(texts["learn"].to_numpy(), sizes)
-    return Block(starts, place, learn, keys, np.stack(entry))
-
-
-def planes(values: np.ndarray) -> bytes:
-    """Eight-byte values with all first bytes first, which compresses well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
-def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One row for each part that has some of the sorted keys."""
+    words, token = unpack(row["words"][0].as_py(), np.uint64), unpack(row["tokens"][0].as_py(), np.uint32)
+    place = np.arange(len(token), dtype=np.int32) - np.repeat(starts, sizes).astype(np.int32)
+    grams = [words[token]]
+    for _ in range(1, order):
+        h = grams[-1].copy()
+        h[1:] = grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + grams[0][1:]
+        h ^= h >> np.uint64(29)
+        h *= np.uint64(0xBF58476D1CE4E5B9)
+        h ^= h >> np.uint64(32)
+        grams.append(h & ~np.uint64(1))
+    return Block(starts, place, learn, token, words, grams)
+
+
+def count_ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the different n-grams of two words and more, and how often training texts have them."""
+    marked = [gram[block.place >= k] | block.learn[block.place >= k] for k, gram in enumerate(block.grams) if k]
+    marked = np.sort(np.concatenate(marked or [np.empty(0, np.uint64)]))
+    keys = marked & ~np.uint64(1)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first) if len(first) else first
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Place of each wanted key among the sorted keys, -1 without one."""
+    if not len(keys):
+        return np.full(len(wanted), -1, np.int32)
+    at = np.searchsorted(keys, wanted).astype(np.int32)
+    at[at == len(keys)] = 0
+    at[keys[at] != wanted] = -1
+    return at
+
+
+def by_part(block: int, parts: int, keys: np.ndarray, shift: int = 0, **values: np.ndarray) -> pa.Table:
+    """One row for each part that has some of the sorted keys; ``shift`` leaves
+    out their last bits."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
     split = lambda x: np.split(x, cuts[1:]) if len(cuts) else []
-    steps = [planes(np.diff(k, prepend=np.uint64(0))) for k in split(keys)]
-    return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()), "keys": pa.array(steps, pa.binary()),
-                     **{name: pa.array([planes(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
+    return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()),
+                     "keys": pa.array([pack_keys(k) for k in split(keys >> np.uint64(shift))], pa.binary()),
+                     **{name: pa.array([pack(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
 
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
-def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
-    """What the parts answered, in the order of the keys asked for."""
+
+def joined(rows: pa.Table, column: str, read: Callable[[bytes], np.ndarray], kind: type) -> np.ndarray:
+    """What all parts answered, in the order of the keys."""
     found = sorted((p, x) for p, x in zip(rows["part"].to_pylist(), rows[column].to_pylist()) if x is not None)
-    return np.concatenate([from_planes(x, kind) for _, x in found]) if found else np.empty(0, kind)
+    return np.concatenate([np.empty(0, kind), *(read(x) for _, x in found)])
+
+
+def ask_repeated(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fingerprints of a block's n-grams; ``n`` is 0, 1 or, for more, 2."""
+    shift = max(0, 64 - FINGERPRINT_BITS - parts.bit_length())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                keys, n = count_ngrams(load_block(row, order))
+                yield from by_part(row["block"][0].as_py(), parts, keys, shift, n=np.minimum(n, LEAST).astype(np.uint8)).to_batches()
+
+    return run
 
 
-def summed(rows: pa.Table, kind: type, *columns: str) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """Of one part: different keys, the key of each value, sums by key, and where each row ends."""
-    each = [np.cumsum(from_planes(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
-    keys, entry = np.unique(np.concatenate(each), return_inverse=True)
-    sums = [np.bincount(entry, np.concatenate([from_planes(x, kind) for x in rows[c].to_pylist()]), len(keys)) for c in columns]
-    return keys, entry, sums, np.cumsum([len(k) for k in each])[:-1]
+def find_repeated(rows: pa.Table) -> pa.Table:
+    """A bit for each fingerprint: whether training texts may hold its n-gram
+    twice. Different n-grams with one fingerprint only bring needless counts."""
+    asked = [(unpack_keys(k), unpack(n, np.uint8)) for k, n in zip(rows["keys"].to_pylist(), rows["n"].to_pylist())]
+    once = np.sort(np.concatenate([k[n == 1] for k, n in asked]))
+    repeated = np.sort(np.concatenate([once[1:][once[1:] == once[:-1]], *(k[n == LEAST] for k, n in asked)]))
+    bits = [pack((find(repeated, k) >= 0).astype(np.uint8)) for k, _ in asked]
+    return pa.table({"block": rows["block"], "part": rows["part"], "repeated": pa.array(bits, pa.binary())})
 
 
-def ask_counts(parts: int, order: int) -> Callable[[pa.Table], pa.Table]:
-    """A block's n-grams and how often its training texts have them."""
+def ask_counts(parts: int, order: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A block's words and possibly repeated n-grams, with their counts in its training texts."""
 
-    def run(texts: pa.Table) -> pa.Table:
-        block = load_block(texts, order)
-        n = sum(np.bincount(block.entry[k, block.learn & (block.place >= k)], minlength=len(block.keys)) for k in range(order))
-        return by_part(texts["block"][0].as_py(), parts, block.keys, n=n)
+    def run(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = load_block(row, order)
+        keys, n = count_ngrams(block)
+        repeated = joined(answers, "repeated", lambda x: unpack(x, np.uint8), np.uint8) > 0
+        keys = np.concatenate([keys[repeated], block.words])
+        n = np.concatenate([n[repeated], np.bincount(block.token[block.learn], minlength=len(block.words))])
+        sort = np.argsort(keys)
+        return by_part(row["block"][0].as_py(), parts, keys[sort], n=n[sort])
 
     return run
 
 
+def summed(rows: pa.Table, kind: type, *columns: str) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Of one part: different keys, for each row the places of its own among them, and sums by key."""
+    each = [unpack_keys(k) for k in rows["keys"].to_pylist()]
+    keys = np.sort(np.concatenate(each))
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
+    entries = [np.searchsorted(keys, k) for k in each]
+    sums = [np.zeros(len(keys), kind) for _ in columns]
+    for total, column in zip(sums, columns):
+        for entry, values in zip(entries, rows[column].to_pylist()):
+            total[entry] += unpack(values, kind)
+    return keys, entries, sums
+
+
 def add_counts(rows: pa.Table) -> pa.Table:
-    """Counts over all blocks, zero for n-grams outside the model; the first
-    row also tells how many training tokens and different ones the part has."""
-    keys, entry, (n,), cuts = summed(rows, np.int64, "n")
-    n = n.astype(np.int64)
+    """For each block its n-grams that are in the model, with counts over all
+    blocks; the first row also tells how many training tokens and different
+    ones the part has."""
+    keys, entries, (n,) = summed(rows, np.int64, "n")
     word = keys & np.uint64(1) == 1
     n[~word & (n < LEAST)] = 0
+    entries = [entry[n[entry] > 0] for entry in entries]
     rest = [0] * (rows.num_rows - 1)
-    return pa.table({"block": rows["block"], "part": rows["part"], "n": pa.array([planes(x) for x in np.split(n[entry], cuts)], pa.binary()),
+    return pa.table({"block": rows["block"], "part": rows["part"], "keys": pa.array([pack_keys(keys[e]) for e in entries], pa.binary()),
+                     "n": pa.array([pack(n[e]) for e in entries], pa.binary()),
                      "total": pa.array([int(n[word].sum()), *rest], pa.int64()), "kinds": pa.array([int((n[word] > 0).sum()), *rest], pa.int64())})
 
 
-def probabilities(block: Block, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(order, tokens): count and probability of the n-gram that ends at each
-    token, both zero where the model has none. ``size`` is the smoothed total."""
-    count = n[block.entry]
-    p = np.zeros(count.shape)
-    p[0] = (count[0] + 1) / size
-    for k in range(1, len(count)):
-        count[k, block.place < k] = 0
-        at = np.flatnonzero(count[k])
-        p[k, at] = (count[k, at] - DISCOUNT) / count[k - 1, at - 1]
-    return count, p
+class Model(NamedTuple):
+    """The n-grams of one block that are in the model."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, -1 without one
+
+
+def load_model(block: Block, answers: pa.Table) -> Model:
+    keys = joined(answers, "keys", unpack_keys, np.uint64)
+    entry = np.stack([find(keys, gram) for gram in block.grams])
+    entry[0] = find(keys, block.words)[block.token]
+    for k in range(1, len(entry)):
+        entry[k, block.place < k] = -1
+    return Model(keys, joined(answers, "n", lambda x: unpack(x, np.int64), np.int64), entry)
+
 
+def probabilities(model: Model, size: int) -> np.ndarray:
+    """Probability of each n-gram's last word after the others. ``size`` is the smoothed total."""
+    p = (model.n + 1) / size
+    for k in range(1, len(model.entry)):
+        at = np.flatnonzero(model.entry[k] >= 0)
+        p[model.entry[k, at]] = (model.n[model.entry[k, at]] - DISCOUNT) / model.n[model.entry[k - 1, at - 1]]
+    return p
 
-def histories(block: Block, n: np.ndarray) -> np.ndarray:
-    """Which of the keys can have followers in the model."""
-    found = np.zeros(len(n), bool)
-    found[block.entry[:-1].ravel()] = True
-    return np.flatnonzero(found & (n >= LEAST))
+
+def histories(model: Model) -> np.ndarray:
+    """N-grams that can have followers in the model."""
+    found = np.zeros(len(model.n), bool)
+    for entry in model.entry[:-1]:
+        found[entry[entry >= 0]] = True
+    return np.flatnonzero(found & (model.n >= LEAST))
 
 
 def ask_weights(parts: int, order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A block's histories, with its share of what their followers add up to:
     each of an n-gram's n occurrences brings one n-th of its probability."""
 
-    def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        block, n = load_block(texts, order), joined(counts, "n", np.int64)
-        count, p = probabilities(block, n, size)
-        own, lower = np.zeros(len(n)), np.zeros(len(n))
+    def run(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = load_block(row, order)
+        model = load_model(block, answers)
+        p = probabilities(model, size)
+        own, lower = np.zeros(len(p)), np.zeros(len(p))
         for k in range(1, order):
-            at = np.flatnonzero((count[k] > 0) & block.learn)
-            history = block.entry[k - 1, at - 1]
-            own += np.bincount(history, p[k, at] / count[k, at], len(n))
-            lower += np.bincount(history, p[k - 1, at] / count[k, at], len(n))
-        asked = histories(block, n)
-        return by_part(texts["block"][0].as_py(), parts, block.keys[asked], own=own[asked], lower=lower[asked])
+            at = np.flatnonzero((model.entry[k] >= 0) & block.learn)
+            gram, history = model.entry[k, at], model.entry[k - 1, at - 1]
+            own += np.bincount(history, p[gram] / model.n[gram], len(p))
+            lower += np.bincount(history, p[model.entry[k - 1, at]] / model.n[gram], len(p))
+        asked = histories(model)
+        return by_part(row["block"][0].as_py(), parts, model.keys[asked], own=own[asked], lower=lower[asked])
 
     return run
 
 
 def add_weights(rows: pa.Table) -> pa.Table:
     """log10 of the backoff weight of each history; zero without followers."""
-    _, entry, (own, lower), cuts = summed(rows, np.float64, "own", "lower")
+    _, entries, (own, lower) = summed(rows, np.float64, "own", "lower")
     back = np.log10(np.maximum(1 - own, 1e-12) / np.maximum(1 - lower, 1e-12))
-    return pa.table({"block": rows["block"], "part": rows["part"], "back": pa.array([planes(x) for x in np.split(back[entry], cuts)], pa.binary())})
+    return pa.table({"block": rows["block"], "part": rows["part"], "back": pa.array([pack(back[e]) for e in entries], pa.binary())})
+
+
+class Automaton:
+    """States are histories: 0 is the empty one, any other the place of its n-gram in the model plus 1.
+
+    An arc leads from a state by a word to the longest history that the model
+    has for what was read. Where a state has no arc for a word, its failure arc
+    leads to the history without its oldest word.
+    """
+
+    def __init__(self, block: Block, model: Model, log: np.ndarray, back: np.ndarray, unseen: float):
+        order, m = len(model.entry), len(model.n)
+        source, word, target = (np.zeros(m, np.int64) for _ in range(3))
+        fail = np.zeros(m + 1, np.int64)
+        for k, entry in enumerate(model.entry):
+            at = np.flatnonzero(entry >= 0)
+            gram = entry[at]
+            word[gram] = block.token[at]
+            if k:
+                source[gram] = model.entry[k - 1, at - 1] + 1
+                fail[gram + 1] = model.entry[k - 1, at] + 1
+            target[gram] = gram + 1 if k < order - 1 else fail[gram + 1]
+        self.kinds = len(block.words)
+        self.arcs = dict(zip((source * self.kinds + word).tolist(), range(m)))
+        self.target, self.log = target.tolist(), log.tolist()
+        self.fail, self.back = fail.tolist(), [0.0, *back.tolist()]
+        self.unseen = unseen
+
+    def score(self, words: list[int]) -> float:
+        """log10 probability of a text, read from left to right."""
+        arcs, kinds, target, log, fail, back = self.arcs.get, self.kinds, self.target, self.log, self.fail, self.back
+        total, state = 0.0, 0
+        for word in words:
+            arc = arcs(state * kinds + word)
+            while arc is None and state:
+                total += back[state]
+                state = fail[state]
+                arc = arcs(state * kinds + word)
+            if arc is None:
+                total += self.unseen
+            else:
+                total += log[arc]
+                state = target[arc]
+        return total
 
 
 def score_block(order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Walk the automaton over all texts of a block at once."""
-
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, n = load_block(texts, order), joined(answers, "n", np.int64)
-        count, p = probabilities(block, n, size)
-        back = np.zeros(len(n))
-        back[histories(block, n)] = joined(answers, "back", np.float64)
-        base = np.log10(p[0])
-        score = base.copy()
-        for k in range(1, order):
-            at = np.flatnonzero(block.place >= k)
-            score[at] += back[block.entry[k - 1, at - 1]]
-            at = np.flatnonzero(count[k])
-            score[at] = np.log10(p[k, at])
-        add = lambda x: np.add.reduceat(x, block.starts)
-        return pa.table({"doc_id": texts["doc_id"], "n_tokens": np.diff(np.append(block.starts, len(base))), "n_known": add((count[0] > 0).astype(np.int64)),
-                         "base_score": add(base), "score": add(score)})
+    """Build a block's automaton and walk its texts."""
+
+    def run(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = load_block(row, order)
+        model = load_model(block, answers)
+        log = np.log10(probabilities(model, size))
+        back = np.zeros(len(log))
+        back[histories(model)] = joined(answers, "back", lambda x: unpack(x, np.float64), np.float64)
+        known = model.entry[0] >= 0
+        base = np.full(len(known), -np.log10(size))
+        base[known] = log[model.entry[0, known]]
+        automaton = Automaton(block, model, log, back, -float(np.log10(size)))
+        ends = np.append(block.starts[1:], len(base))
+        return pa.table({"doc_id": row["doc_id"].combine_chunks().flatten(), "n_tokens": ends - block.starts,
+                         "n_known": np.add.reduceat(known.astype(np.int64), block.starts), "base_score": np.add.reduceat(base, block.starts),
+                         "score": [automaton.score(block.token[a:b].tolist()) for a, b in zip(block.starts, ends)]})
 
     return run
 
@@ -245,16 +369,18 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    bytes_, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
-    blocks = 1 + int((bytes_ or 0) // BLOCK_BYTES + rows // 50_000)
-    texts = deal(docs, blocks).groupBy("block")
-
-    asked = texts.applyInArrow(ask_counts(blocks, order), "part long, block long, keys binary, n binary")
-    counts = materialize(asked.groupBy("part").applyInArrow(add_counts, "block long, part long, n binary, total long, kinds long"), "ngram_counts")
+    blocks = materialize(number_words(docs), "numbered_words")
+    parts = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) * TOKEN_BYTES // BLOCK_BYTES
+    texts = blocks.groupBy("block")
+
+    asked = blocks.mapInArrow(ask_repeated(parts, order), "part long, block long, keys binary, n binary")
+    repeated = asked.groupBy("part").applyInArrow(find_repeated, "block long, part long, repeated binary")
+    asked = texts.cogroup(repeated.groupBy("block")).applyInArrow(ask_counts(parts, order), "part long, block long, keys binary, n binary")
+    counts = materialize(asked.groupBy("part").applyInArrow(add_counts, "block long, part long, keys binary, n binary, total long, kinds long"), "ngram_counts")
     total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     size = total + kinds + 1
-    counts = counts.select("block", "part", "n")
-    asked = texts.cogroup(counts.groupBy("block")).applyInArrow(ask_weights(blocks, order, size), "part long, block long, keys binary, own binary, lower binary")
+    counts = counts.select("block", "part", "keys", "n")
+    asked = texts.cogroup(counts.groupBy("block")).applyInArrow(ask_weights(parts, order, size), "part long, block long, keys binary, own binary, lower binary")
     weights = asked.groupBy("part").applyInArrow(add_weights, "block long, part long, back binary")
     answers = counts.unionByName(weights, allowMissingColumns=True)
     scored = texts.cogroup(answers.groupBy("block")).applyInArrow(
