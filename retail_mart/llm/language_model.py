@@ -8,13 +8,12 @@ arc drops the oldest word of the history at the price of its backoff weight.
 The model grows with the corpus, so no task holds all of it. Texts are numbered
 word by word once and stored in blocks; n-grams belong, by their hash, to parts.
 
-1. Blocks send short fingerprints of their n-grams, and parts answer which may
-   occur twice. Most n-grams occur once and go no further.
-2. Blocks send counts of the others. Parts add them up and return to each block
-   the n-grams of its own that are in the model, with their counts.
-3. Backoff weights also depend on words that follow a history in other blocks:
-   each block sends its share of their sums and gets the weights back.
-4. Each block builds the automaton of its own n-grams and walks its texts.
+1. Blocks send their n-grams, as short fingerprints, with their counts. Parts
+   add them up and answer with the total of each.
+2. Backoff weights also depend on words that follow a history in other blocks.
+   Of all blocks that have an n-gram, the part names one to report it, and each
+   block gets the weights of its own histories back.
+3. Each block builds the automaton of its own n-grams and walks its texts.
 """
 
 from __future__ import annotations
@@ -31,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.llm.tasks import as_bytes, in_share, read_documents, text_slices
-from retail_mart.session import materialize, ship_package
+from retail_mart.session import materialize, new_work_dir, ship_package
 
 BLOCK_BYTES = 4 << 20  # text of one block; one part is for as much text
-TOKEN_BYTES = 6  # of an average token, with the space after it
-FINGERPRINT_BITS = 27  # beyond those that tell the part
+MOST_BUCKETS = 50_000
+FINGERPRINT_BITS = 40  # of an n-gram, beyond those that tell its part
 LEAST = 2  # occurrences in training texts that bring an n-gram into the model
 DISCOUNT = 0.5
 ORDER = 3
@@ -94,202 +93,166 @@ def number_words(docs: DataFrame) -> DataFrame:
 
 
 class Block(NamedTuple):
-    """The tokens of some texts, one after another."""
+    """The tokens of some texts, one after another, and their n-grams."""
 
     starts: np.ndarray  # of each text
-    place: np.ndarray  # of each token in its text
-    learn: np.ndarray  # whether a token is in a training text
     token: np.ndarray  # number of each token's word
-    words: np.ndarray  # key of each word; odd
-    grams: list[np.ndarray]  # by order: key of the n-gram that ends at each token; even for two words and more
+    keys: np.ndarray  # sorted hashes of the different n-grams; those of words are odd
+    n: np.ndarray  # how often the block's training texts have each
+    entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, among the keys; -1 near the start of a text
 
 
 def load_block(row: pa.Table, order: int) -> Block:
+    """The same row always gives the same keys."""
     sizes = row["sizes"].combine_chunks().flatten().to_numpy()
-    learn = np.repeat(row["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False), sizes)
     starts = np.cumsum(sizes) - sizes
+    learn = np.repeat(row["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False), sizes)
     words, token = unpack(row["words"][0].as_py(), np.uint64), unpack(row["tokens"][0].as_py(), np.uint32)
-    place = np.arange(len(token), dtype=np.int32) - np.repeat(starts, sizes).astype(np.int32)
-    grams = [words[token]]
-    for _ in range(1, order):
-        h = grams[-1].copy()
-        h[1:] = grams[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + grams[0][1:]
+    place = np.arange(len(token)) - np.repeat(starts, sizes)
+    word = words[token]
+    gram, keys, n = word, [words], [np.bincount(token[learn], minlength=len(words))]
+    entry = np.full((order, len(token)), -1, np.int32)
+    entry[0] = token
+    for k in range(1, order):
+        h = gram.copy()
+        h[1:] = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:]
         h ^= h >> np.uint64(29)
         h *= np.uint64(0xBF58476D1CE4E5B9)
         h ^= h >> np.uint64(32)
-        grams.append(h & ~np.uint64(1))
-    return Block(starts, place, learn, token, words, grams)
-
-
-def count_ngrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the different n-grams of two words and more, and how often training texts have them."""
-    marked = [gram[block.place >= k] | block.learn[block.place >= k] for k, gram in enumerate(block.grams) if k]
-    marked = np.sort(np.concatenate(marked or [np.empty(0, np.uint64)]))
-    keys = marked & ~np.uint64(1)
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first) if len(first) else first
-
-
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted key among the sorted keys, -1 without one."""
-    if not len(keys):
-        return np.full(len(wanted), -1, np.int32)
-    at = np.searchsorted(keys, wanted).astype(np.int32)
-    at[at == len(keys)] = 0
-    at[keys[at] != wanted] = -1
-    return at
-
-
-def by_part(block: int, parts: int, keys: np.ndarray, shift: int = 0, **values: np.ndarray) -> pa.Table:
-    """One row for each part that has some of the sorted keys; ``shift`` leaves
-    out their last bits."""
+        gram = h & ~np.uint64(1)
+        at = np.flatnonzero(place >= k)
+        at = at[np.argsort(gram[at])]
+        found = gram[at]
+        new = np.r_[True, found[1:] != found[:-1]][:len(found)]
+        own = np.cumsum(new) - 1
+        entry[k, at] = own + sum(map(len, keys))
+        keys.append(found[new])
+        n.append(np.bincount(own[learn[at]], minlength=len(keys[-1])))
+    keys, n = np.concatenate(keys), np.concatenate(n)
+    sort = np.argsort(keys)
+    rank = np.full(len(keys) + 1, -1, np.int32)  # the last one is for no n-gram
+    rank[sort] = np.arange(len(keys))
+    return Block(starts, token, keys[sort], n[sort], rank[entry])
+
+
+def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
+    """One row for each part that has some of the sorted keys. Keys are cut to
+    fingerprints that, at any size of the corpus, are shared by about one in a
+    million n-grams."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
     split = lambda x: np.split(x, cuts[1:]) if len(cuts) else []
+    short = keys >> np.uint64(max(1, 64 - FINGERPRINT_BITS - parts.bit_length())) << np.uint64(1) | keys & np.uint64(1)
     return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()),
-                     "keys": pa.array([pack_keys(k) for k in split(keys >> np.uint64(shift))], pa.binary()),
+                     "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in split(short)], pa.binary()),
                      **{name: pa.array([pack(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
 
 
-def pack_keys(keys: np.ndarray) -> bytes:
-    return pack(np.diff(keys, prepend=np.uint64(0)))
-
-
-def unpack_keys(data: bytes) -> np.ndarray:
-    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
-
-
-def joined(rows: pa.Table, column: str, read: Callable[[bytes], np.ndarray], kind: type) -> np.ndarray:
-    """What all parts answered, in the order of the keys."""
+def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """What the parts answered, in the order of the keys asked for."""
     found = sorted((p, x) for p, x in zip(rows["part"].to_pylist(), rows[column].to_pylist()) if x is not None)
-    return np.concatenate([np.empty(0, kind), *(read(x) for _, x in found)])
-
-
-def ask_repeated(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Fingerprints of a block's n-grams; ``n`` is 0, 1 or, for more, 2."""
-    shift = max(0, 64 - FINGERPRINT_BITS - parts.bit_length())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = pa.Table.from_batches([batch.slice(i, 1)])
-                keys, n = count_ngrams(load_block(row, order))
-                yield from by_part(row["block"][0].as_py(), parts, keys, shift, n=np.minimum(n, LEAST).astype(np.uint8)).to_batches()
-
-    return run
-
-
-def find_repeated(rows: pa.Table) -> pa.Table:
-    """A bit for each fingerprint: whether training texts may hold its n-gram
-    twice. Different n-grams with one fingerprint only bring needless counts."""
-    asked = [(unpack_keys(k), unpack(n, np.uint8)) for k, n in zip(rows["keys"].to_pylist(), rows["n"].to_pylist())]
-    once = np.sort(np.concatenate([k[n == 1] for k, n in asked]))
-    repeated = np.sort(np.concatenate([once[1:][once[1:] == once[:-1]], *(k[n == LEAST] for k, n in asked)]))
-    bits = [pack((find(repeated, k) >= 0).astype(np.uint8)) for k, _ in asked]
-    return pa.table({"block": rows["block"], "part": rows["part"], "repeated": pa.array(bits, pa.binary())})
-
-
-def ask_counts(parts: int, order: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A block's words and possibly repeated n-grams, with their counts in its training texts."""
-
-    def run(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = load_block(row, order)
-        keys, n = count_ngrams(block)
-        repeated = joined(answers, "repeated", lambda x: unpack(x, np.uint8), np.uint8) > 0
-        keys = np.concatenate([keys[repeated], block.words])
-        n = np.concatenate([n[repeated], np.bincount(block.token[block.learn], minlength=len(block.words))])
-        sort = np.argsort(keys)
-        return by_part(row["block"][0].as_py(), parts, keys[sort], n=n[sort])
-
-    return run
+    return np.concatenate([np.empty(0, kind), *(unpack(x, kind) for _, x in found)])
 
 
 def summed(rows: pa.Table, kind: type, *columns: str) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Of one part: different keys, for each row the places of its own among them, and sums by key."""
-    each = [unpack_keys(k) for k in rows["keys"].to_pylist()]
+    each = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
     keys = np.sort(np.concatenate(each))
     keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
     entries = [np.searchsorted(keys, k) for k in each]
     sums = [np.zeros(len(keys), kind) for _ in columns]
     for total, column in zip(sums, columns):
         for entry, values in zip(entries, rows[column].to_pylist()):
-            total[entry] += unpack(values, kind)
+            np.add.at(total, entry, unpack(values, kind))  # a row may hold a fingerprint twice
     return keys, entries, sums
 
 
+def ask_counts(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A block's n-grams and how often its training texts have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                block = load_block(row, order)
+                yield from by_part(row["block"][0].as_py(), parts, block.keys, n=block.n).to_batches()
+
+    return run
+
+
 def add_counts(rows: pa.Table) -> pa.Table:
-    """For each block its n-grams that are in the model, with counts over all
-    blocks; the first row also tells how many training tokens and different
-    ones the part has."""
+    """Counts over all blocks, zero for n-grams outside the model, and whether
+    the block is the one to report an n-gram. The first row also tells how many
+    training tokens and different ones the part has."""
     keys, entries, (n,) = summed(rows, np.int64, "n")
     word = keys & np.uint64(1) == 1
     n[~word & (n < LEAST)] = 0
-    entries = [entry[n[entry] > 0] for entry in entries]
+    reporter = np.zeros(len(keys), np.int64)
+    for i, entry in enumerate(entries):
+        reporter[entry] = i
     rest = [0] * (rows.num_rows - 1)
-    return pa.table({"block": rows["block"], "part": rows["part"], "keys": pa.array([pack_keys(keys[e]) for e in entries], pa.binary()),
-                     "n": pa.array([pack(n[e]) for e in entries], pa.binary()),
+    return pa.table({"block": rows["block"], "part": rows["part"], "n": pa.array([pack(n[e]) for e in entries], pa.binary()),
+                     "report": pa.array([pack(((reporter[e] == i) & (n[e] > 0)).view(np.uint8)) for i, e in enumerate(entries)], pa.binary()),
                      "total": pa.array([int(n[word].sum()), *rest], pa.int64()), "kinds": pa.array([int((n[word] > 0).sum()), *rest], pa.int64())})
 
 
-class Model(NamedTuple):
-    """The n-grams of one block that are in the model."""
+def load_model(row: pa.Table, answers: pa.Table, order: int) -> Block:
+    """A block with counts of the whole corpus; n-grams outside the model have no entry, but words keep theirs."""
+    block = load_block(row, order)
+    n = joined(answers, "n", np.int64)
+    longer = block.entry[1:]
+    longer[n[longer] == 0] = -1
+    return block._replace(n=n)
 
-    keys: np.ndarray
-    n: np.ndarray
-    entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, -1 without one
 
-
-def load_model(block: Block, answers: pa.Table) -> Model:
-    keys = joined(answers, "keys", unpack_keys, np.uint64)
-    entry = np.stack([find(keys, gram) for gram in block.grams])
-    entry[0] = find(keys, block.words)[block.token]
-    for k in range(1, len(entry)):
-        entry[k, block.place < k] = -1
-    return Model(keys, joined(answers, "n", lambda x: unpack(x, np.int64), np.int64), entry)
-
-
-def probabilities(model: Model, size: int) -> np.ndarray:
+def probabilities(block: Block, size: int) -> np.ndarray:
     """Probability of each n-gram's last word after the others. ``size`` is the smoothed total."""
-    p = (model.n + 1) / size
-    for k in range(1, len(model.entry)):
-        at = np.flatnonzero(model.entry[k] >= 0)
-        p[model.entry[k, at]] = (model.n[model.entry[k, at]] - DISCOUNT) / model.n[model.entry[k - 1, at - 1]]
+    p = (block.n + 1) / size
+    for k in range(1, len(block.entry)):
+        at = np.flatnonzero(block.entry[k] >= 0)
+        p[block.entry[k, at]] = (block.n[block.entry[k, at]] - DISCOUNT) / block.n[block.entry[k - 1, at - 1]]
     return p
 
 
-def histories(model: Model) -> np.ndarray:
-    """N-grams that can have followers in the model."""
-    found = np.zeros(len(model.n), bool)
-    for entry in model.entry[:-1]:
-        found[entry[entry >= 0]] = True
-    return np.flatnonzero(found & (model.n >= LEAST))
+def missed(block: Block) -> np.ndarray:
+    """Which n-grams are left by a failure arc somewhere in the block."""
+    found = np.zeros(len(block.n), bool)
+    follows = np.ones(block.token.shape, bool)
+    follows[block.starts] = False
+    for k in range(1, len(block.entry)):
+        at = np.flatnonzero(follows & (block.entry[k] < 0))
+        history = block.entry[k - 1, at - 1]
+        found[history[history >= 0]] = True
+    return found & (block.n >= LEAST)
 
 
 def ask_weights(parts: int, order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A block's histories, with its share of what their followers add up to:
-    each of an n-gram's n occurrences brings one n-th of its probability."""
+    """Histories whose weights a block needs, and what the followers that it reports add up to."""
 
     def run(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = load_block(row, order)
-        model = load_model(block, answers)
-        p = probabilities(model, size)
+        block = load_model(row, answers, order)
+        p, report = probabilities(block, size), joined(answers, "report", np.uint8) > 0
         own, lower = np.zeros(len(p)), np.zeros(len(p))
         for k in range(1, order):
-            at = np.flatnonzero((model.entry[k] >= 0) & block.learn)
-            gram, history = model.entry[k, at], model.entry[k - 1, at - 1]
-            own += np.bincount(history, p[gram] / model.n[gram], len(p))
-            lower += np.bincount(history, p[model.entry[k - 1, at]] / model.n[gram], len(p))
-        asked = histories(model)
-        return by_part(row["block"][0].as_py(), parts, model.keys[asked], own=own[asked], lower=lower[asked])
+            last = np.full(len(p), -1)  # a place of each n-gram
+            at = np.flatnonzero(block.entry[k] >= 0)
+            last[block.entry[k, at]] = at
+            at = last[report & (last >= 0)]
+            history = block.entry[k - 1, at - 1]
+            own += np.bincount(history, p[block.entry[k, at]], len(p))
+            lower += np.bincount(history, p[block.entry[k - 1, at]], len(p))
+        asked = missed(block) | (own > 0)
+        return by_part(row["block"][0].as_py(), parts, block.keys[asked], own=own[asked], lower=lower[asked], asked=missed(block)[asked].view(np.uint8))
 
     return run
 
 
 def add_weights(rows: pa.Table) -> pa.Table:
-    """log10 of the backoff weight of each history; zero without followers."""
+    """log10 of the backoff weight of each history asked for; zero without followers."""
     _, entries, (own, lower) = summed(rows, np.float64, "own", "lower")
-    back = np.log10(np.maximum(1 - own, 1e-12) / np.maximum(1 - lower, 1e-12))
-    return pa.table({"block": rows["block"], "part": rows["part"], "back": pa.array([pack(back[e]) for e in entries], pa.binary())})
+    back = np.log10(np.maximum(1 - own, 1e-12) / np.maximum(1 - lower, 1e-12)).astype(np.float32)
+    asked = [unpack(x, np.uint8) > 0 for x in rows["asked"].to_pylist()]
+    return pa.table({"block": rows["block"], "part": rows["part"], "back": pa.array([pack(back[e[a]]) for e, a in zip(entries, asked)], pa.binary())})
 
 
 class Automaton:
@@ -300,39 +263,37 @@ class Automaton:
     leads to the history without its oldest word.
     """
 
-    def __init__(self, block: Block, model: Model, log: np.ndarray, back: np.ndarray, unseen: float):
-        order, m = len(model.entry), len(model.n)
-        source, word, target = (np.zeros(m, np.int64) for _ in range(3))
+    def __init__(self, block: Block, log: np.ndarray, back: np.ndarray):
+        order, m = len(block.entry), len(block.n)
+        source, target = np.zeros(m, np.int64), np.zeros(m, np.int64)
+        word = np.full(m, -1)
         fail = np.zeros(m + 1, np.int64)
-        for k, entry in enumerate(model.entry):
+        for k, entry in enumerate(block.entry):
             at = np.flatnonzero(entry >= 0)
             gram = entry[at]
             word[gram] = block.token[at]
             if k:
-                source[gram] = model.entry[k - 1, at - 1] + 1
-                fail[gram + 1] = model.entry[k - 1, at] + 1
+                source[gram] = block.entry[k - 1, at - 1] + 1
+                fail[gram + 1] = block.entry[k - 1, at] + 1
             target[gram] = gram + 1 if k < order - 1 else fail[gram + 1]
-        self.kinds = len(block.words)
-        self.arcs = dict(zip((source * self.kinds + word).tolist(), range(m)))
-        self.target, self.log = target.tolist(), log.tolist()
-        self.fail, self.back = fail.tolist(), [0.0, *back.tolist()]
-        self.unseen = unseen
+        arcs = np.flatnonzero(word >= 0)
+        target[block.n < LEAST] = 0  # nothing in the model follows a word seen once
+        self.kinds = int(word.max()) + 1
+        self.arcs = dict(zip((source[arcs] * self.kinds + word[arcs]).tolist(), zip(log[arcs].tolist(), target[arcs].tolist())))
+        self.failure = list(zip([0.0, *back.tolist()], fail.tolist()))
 
     def score(self, words: list[int]) -> float:
         """log10 probability of a text, read from left to right."""
-        arcs, kinds, target, log, fail, back = self.arcs.get, self.kinds, self.target, self.log, self.fail, self.back
+        arcs, kinds, failure = self.arcs.get, self.kinds, self.failure
         total, state = 0.0, 0
         for word in words:
             arc = arcs(state * kinds + word)
-            while arc is None and state:
-                total += back[state]
-                state = fail[state]
+            while arc is None:  # the empty history has an arc for every word
+                weight, state = failure[state]
+                total += weight
                 arc = arcs(state * kinds + word)
-            if arc is None:
-                total += self.unseen
-            else:
-                total += log[arc]
-                state = target[arc]
+            log, state = arc
+            total += log
         return total
 
 
@@ -340,23 +301,31 @@ def score_block(order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
     """Build a block's automaton and walk its texts."""
 
     def run(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = load_block(row, order)
-        model = load_model(block, answers)
-        log = np.log10(probabilities(model, size))
+        block = load_model(row, answers, order)
+        log = np.log10(probabilities(block, size))
         back = np.zeros(len(log))
-        back[histories(model)] = joined(answers, "back", lambda x: unpack(x, np.float64), np.float64)
-        known = model.entry[0] >= 0
-        base = np.full(len(known), -np.log10(size))
-        base[known] = log[model.entry[0, known]]
-        automaton = Automaton(block, model, log, back, -float(np.log10(size)))
-        ends = np.append(block.starts[1:], len(base))
+        back[missed(block)] = joined(answers, "back", np.float32)
+        automaton = Automaton(block, log, back)
+        ends = np.append(block.starts[1:], len(block.token))
+        add = lambda x: np.add.reduceat(x, block.starts)
         return pa.table({"doc_id": row["doc_id"].combine_chunks().flatten(), "n_tokens": ends - block.starts,
-                         "n_known": np.add.reduceat(known.astype(np.int64), block.starts), "base_score": np.add.reduceat(base, block.starts),
+                         "n_known": add((block.n[block.entry[0]] > 0).astype(np.int64)), "base_score": add(log[block.entry[0]]),
                          "score": [automaton.score(block.token[a:b].tolist()) for a, b in zip(block.starts, ends)]})
 
     return run
 
 
+def in_buckets(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Write the rows once, in buckets of ``column``, so that grouping by it needs no shuffle."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "numbered_words")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files stay, as those of other intermediate tables
+    return written
+
+
 def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     """Score every whole text by a model learnt from the rows where the column
     expression ``learn`` holds.
@@ -369,20 +338,18 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = materialize(number_words(docs), "numbered_words")
-    parts = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) * TOKEN_BYTES // BLOCK_BYTES
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = in_buckets(number_words(docs), "block", min(parts, MOST_BUCKETS))
     texts = blocks.groupBy("block")
 
-    asked = blocks.mapInArrow(ask_repeated(parts, order), "part long, block long, keys binary, n binary")
-    repeated = asked.groupBy("part").applyInArrow(find_repeated, "block long, part long, repeated binary")
-    asked = texts.cogroup(repeated.groupBy("block")).applyInArrow(ask_counts(parts, order), "part long, block long, keys binary, n binary")
-    counts = materialize(asked.groupBy("part").applyInArrow(add_counts, "block long, part long, keys binary, n binary, total long, kinds long"), "ngram_counts")
+    asked = blocks.mapInArrow(ask_counts(parts, order), "part long, block long, keys binary, n binary")
+    counts = materialize(asked.groupBy("part").applyInArrow(add_counts, "block long, part long, n binary, report binary, total long, kinds long"), "ngram_counts")
     total, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     size = total + kinds + 1
-    counts = counts.select("block", "part", "keys", "n")
-    asked = texts.cogroup(counts.groupBy("block")).applyInArrow(ask_weights(parts, order, size), "part long, block long, keys binary, own binary, lower binary")
+    counts = counts.select("block", "part", "n", "report")
+    asked = texts.cogroup(counts.groupBy("block")).applyInArrow(ask_weights(parts, order, size), "part long, block long, keys binary, own binary, lower binary, asked binary")
     weights = asked.groupBy("part").applyInArrow(add_weights, "block long, part long, back binary")
-    answers = counts.unionByName(weights, allowMissingColumns=True)
+    answers = counts.drop("report").unionByName(weights, allowMissingColumns=True)
     scored = texts.cogroup(answers.groupBy("block")).applyInArrow(
         score_block(order, size), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
