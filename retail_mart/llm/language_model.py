@@ -136,13 +136,14 @@ def load_block(row: pa.Table, order: int) -> Block:
 
 
 def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One row for each part that has some of the sorted keys. Keys are cut to
-    fingerprints that, at any size of the corpus, are shared by about one in a
-    million n-grams."""
+    """One row for each part that has some of the sorted keys. Words keep whole
+    keys. Those of longer n-grams are cut to fingerprints which, at any size of
+    the corpus, about one in a million n-grams shares with another."""
     part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
     split = lambda x: np.split(x, cuts[1:]) if len(cuts) else []
-    short = keys >> np.uint64(max(1, 64 - FINGERPRINT_BITS - parts.bit_length())) << np.uint64(1) | keys & np.uint64(1)
+    cut = np.uint64(max(1, 64 - FINGERPRINT_BITS - parts.bit_length()))
+    short = np.where(keys & np.uint64(1), keys, keys >> cut << cut)
     return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()),
                      "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in split(short)], pa.binary()),
                      **{name: pa.array([pack(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
@@ -197,12 +198,19 @@ def add_counts(rows: pa.Table) -> pa.Table:
 
 
 def load_model(row: pa.Table, answers: pa.Table, order: int) -> Block:
-    """A block with counts of the whole corpus; n-grams outside the model have no entry, but words keep theirs."""
+    """A block with counts of the whole corpus; n-grams outside the model have no entry, but words keep theirs.
+
+    No n-gram counts more often than the shorter ones in it, which also settles
+    most cases of two with the same fingerprint."""
     block = load_block(row, order)
-    n = joined(answers, "n", np.int64)
-    longer = block.entry[1:]
-    longer[n[longer] == 0] = -1
-    return block._replace(n=n)
+    n = np.append(joined(answers, "n", np.int64), 0)  # the last one is for no n-gram
+    for k in range(1, order):
+        at = np.flatnonzero(n[block.entry[k]])
+        gram = block.entry[k, at]
+        n[gram] = np.minimum(n[gram], np.minimum(n[block.entry[k - 1, at - 1]], n[block.entry[k - 1, at]]))
+        n[gram[n[gram] < LEAST]] = 0
+        block.entry[k, n[block.entry[k]] == 0] = -1
+    return block._replace(n=n[:-1])
 
 
 def probabilities(block: Block, size: int) -> np.ndarray:
