@@ -286,19 +286,27 @@ class Automaton:
             target[gram] = gram + 1 if k < order - 1 else fail[gram + 1]
         arcs = np.flatnonzero(word >= 0)
         target[block.n < LEAST] = 0  # nothing in the model follows a word seen once
+        target[word == block.token[-1]] = 0  # nor the end of a text
+        source, word, target, log, back = source[arcs], word[arcs], target[arcs], log[arcs], np.append(0.0, back)
+        left = np.zeros(m + 1, bool)
+        left[source] = True
+        for _ in range(1, order):  # what leads to a history without arcs here goes on by its failure arc at once
+            on = np.flatnonzero(~left[target])
+            log[on] += back[target[on]]
+            target[on] = fail[target[on]]
         self.kinds = int(word.max()) + 1
-        self.arcs = dict(zip((source[arcs] * self.kinds + word[arcs]).tolist(), zip(log[arcs].tolist(), target[arcs].tolist())))
-        self.failure = list(zip([0.0, *back.tolist()], fail.tolist()))
+        self.arcs = dict(zip((source * self.kinds + word).tolist(), zip(log.tolist(), target.tolist())))
+        self.back, self.fail = back.tolist(), fail.tolist()
 
     def score(self, words: list[int]) -> float:
         """log10 probability of a text, read from left to right."""
-        arcs, kinds, failure = self.arcs.get, self.kinds, self.failure
+        arcs, kinds, back, fail = self.arcs.get, self.kinds, self.back, self.fail
         total, state = 0.0, 0
         for word in words:
             arc = arcs(state * kinds + word)
             while arc is None:  # the empty history has an arc for every word
-                weight, state = failure[state]
-                total += weight
+                total += back[state]
+                state = fail[state]
                 arc = arcs(state * kinds + word)
             log, state = arc
             total += log
