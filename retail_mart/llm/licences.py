@@ -35,6 +35,11 @@ TEMPLATES = [
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("cc-by", "licensed under cc by 4 0", "cc by 4"),
+    ("cc-by", "licensed under cc by 3 0", "cc by 3"),
+    ("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution 4"),
+    ("cc-by", "creative commons attribution 3 0 unported license", "creative commons attribution 3"),
+    ("bsd", "bsd 3 clause license", "bsd 3 clause"),
+    ("bsd", "bsd 2 clause license", "bsd 2 clause"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
@@ -117,9 +122,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
             places, base = [], set()
             if b" license " in line:
                 for phrase, label in phrases:
-                    at = line.find(phrase)
+                    at, before, word = line.find(phrase), 0, 0
                     while at >= 0:
-                        places.append(line.count(b" ", 0, at))
+                        word += line.count(b" ", before, at)
+                        before = at
+                        places.append(word)
                         base.add(label)
                         at = line.find(phrase, at + 1)
             found = find_notices(words, index)

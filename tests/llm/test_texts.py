@@ -82,6 +82,14 @@ def test_licences(spark, prose):
     assert licences.scan_licences(docs(spark, [])).collect() == []
 
 
+def test_common_notices_and_a_long_text_of_them(spark):
+    texts = ["Licensed under CC BY 3.0", "Creative Commons Attribution 4.0 International License", "BSD 3-Clause License",
+             "a creative commons attribution for 4 people", "under the MIT License " * 100_000]
+    got = {r.doc_id: r for r in licences.scan_licences(docs(spark, texts)).collect()}
+    assert [got[i].labels for i in range(5)] == ["cc-by", "cc-by", "bsd", "", "mit"]
+    assert (got[4].n_base, got[4].first_word, got[4].last_word) == (100_000, 2, 399_998)
+
+
 def test_toxicity_on_held_out_documents(spark, tables):
     folder = f"{tables}/sf0.1"
     scored = toxicity.score_corpus(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
