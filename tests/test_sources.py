@@ -167,6 +167,17 @@ def test_export_stream_parses_each_file_once(spark, tmp_path):
         ("s1.csv", 4)]
 
 
+def test_export_stream_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(5):
+        _write(os.path.join(landing, f"s{i}.csv"), [HEADER, _line(2 * i), _line(2 * i + 1)])
+    export_stream.start_export_stream(spark, landing, out, ckpt).awaitTermination()
+    assert [f for f in os.listdir(os.path.join(out, "lines")) if f.startswith("batch_id=")] == ["batch_id=0"]
+    staged = export_stream.read_streamed_staging(spark, out).collect()
+    assert sorted((r["file_name"], r["line_no"], r["row_id"]) for r in staged) == [
+        (f"s{i}.csv", n + 2, 2 * i + n) for i in range(5) for n in (0, 1)]
+
+
 def test_line_stream_equals_batch_load(spark, tmp_path):
     names = STAGING_COLUMNS
     base = {"year": 2022, "order_date": dt.date(2022, 1, 5), "ship_date": dt.date(2022, 1, 7), "ship_mode": "S",
