@@ -12,29 +12,45 @@ from retail_mart.schema import MONEY_SUM
 from retail_mart.session import materialize
 
 
+def _kept_sets(held: DataFrame, min_orders: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """The sets of ``held`` (``order``, ``items``) that ``min_orders`` orders hold,
+    with their number of orders, and the rows of ``held`` with such a set."""
+    counts = materialize(held.groupBy("items").agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= min_orders), f"{name}_counts")
+    return counts, materialize(held.join(counts.select("items"), "items", "left_semi"), f"{name}_held")
+
+
 def products_bought_together(fact: DataFrame, min_orders: int = 5) -> DataFrame:
     """All sets of two or more products that ``min_orders`` orders contain.
 
     Returns ``products`` (sorted ids), ``n_orders`` and ``lift``: how much more often the
-    set is bought than if its products were bought independently. The sets
-    are found by FP-growth, which deals the orders to tasks by product and builds no
-    candidates that don't occur.
+    set is bought than if its products were bought independently. The sets grow by one
+    product at a time: whatever is in a common set is itself common, so an order's larger
+    sets are put together from those of its sets that enough orders hold.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    bought = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    orders = materialize(bought.select("items"), "order_products")
-    total = orders.count()
+    bought = materialize(fact.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("order"), "product_id").distinct(), "order_products")
+    total = bought.agg(F.count_distinct("order")).first()[0]
     if not total:
         return fact.sparkSession.createDataFrame([], "products array<string>, n_orders bigint, lift double")
-    # The share is half an order low, so that rounding can't ask for one order more.
-    found = FPGrowth(minSupport=min(1.0, (min_orders - 0.5) / total)).fit(orders).freqItemsets
-    found = materialize(found.withColumn("products", F.array_sort("items")).drop("items"), "product_sets")
-    single = found.where(F.size("products") == 1).select(F.col("products")[0].alias("product"), F.log(F.col("freq") / total).alias("share"))
-    sets = found.where(F.size("products") > 1)
-    expected = sets.select("products", F.explode("products").alias("product")).join(single, "product").groupBy("products").agg(F.sum("share").alias("share"))
-    return sets.join(expected, "products").select(
-        "products", F.col("freq").alias("n_orders"), F.exp(F.log(F.col("freq") / total) - F.col("share")).alias("lift"))
+    single = materialize(bought.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_orders), "common_products").select(F.col("product_id").alias("product"), F.log(F.col("n") / total).alias("share"))
+    common = bought.join(single.select(F.col("product").alias("product_id")), "product_id", "left_semi")
+    # Each product with those after it in its order: pairs are made one by one, however long the order is.
+    orders = common.groupBy("order").agg(F.sort_array(F.collect_list("product_id")).alias("all")).where(F.size("all") > 1)
+    firsts = orders.select("order", "all", F.posexplode("all").alias("at", "first"))
+    pairs = firsts.select("order", "first", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("second"))
+    counts, held = _kept_sets(pairs.select("order", F.array("first", "second").alias("items")), min_orders, "product_pairs")
+    sets, size = counts, 2
+    while not held.isEmpty():
+        # Two sets that differ in their last product only make one with both.
+        start, last = F.slice("items", 1, size - 1).alias("start"), F.element_at("items", -1)
+        left, right = held.select("order", start, "items", last.alias("last")), held.select("order", start, last.alias("next"))
+        longer = left.join(right, ["order", "start"]).where(F.col("last") < F.col("next"))
+        size += 1
+        counts, held = _kept_sets(longer.select("order", F.array_append("items", F.col("next")).alias("items")), min_orders, f"product_sets_{size}")
+        sets = sets.unionByName(counts)
+    expected = sets.select("items", F.explode("items").alias("product")).join(single, "product").groupBy("items").agg(F.sum("share").alias("share"))
+    return sets.join(expected, "items").select(
+        F.col("items").alias("products"), "n_orders", F.exp(F.log(F.col("n_orders") / total) - F.col("share")).alias("lift"))
 
 
 def discount_cap_savings(df: DataFrame, cap: Decimal = Decimal("0.20")) -> DataFrame:

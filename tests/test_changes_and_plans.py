@@ -57,6 +57,15 @@ def test_bundles(spark):
     assert planning.products_bought_together(lines, 7).collect() == [] == planning.products_bought_together(lines.limit(0)).collect()
 
 
+def test_larger_sets_bought_together(spark):
+    orders = {1: "ABC", 2: "ABC", 3: "ABCD", 4: "AB", 5: "DA", 6: "D"}
+    lines = spark.createDataFrame([(str(o), p) for o, ps in orders.items() for p in ps + ps[0]], "order_id string, product_id string")
+    got = {"".join(r.products): r.n_orders for r in planning.products_bought_together(lines, 2).collect()}
+    assert got == {"AB": 4, "AC": 3, "AD": 2, "BC": 3, "ABC": 3}
+    # Three orders can't hold anything five times.
+    assert planning.products_bought_together(lines.where("order_id < 4"), 5).collect() == []
+
+
 def test_discount_cap(spark):
     rows = [("N", "Desks", "50", "0.50", "-10"), ("N", "Desks", "10", "0.20", "1"), ("N", "Desks", "0", "1", "-3"), (None, None, "7", None, None)]
     df = spark.createDataFrame([(s, c, Decimal(a), d and Decimal(d), p and Decimal(p)) for s, c, a, d, p in rows],
