@@ -351,3 +351,17 @@ def test_approx_orders_within_five_percent(spark, tables):
         if n < 100:
             assert approx[k] == n
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_cleaning_groups_lines_only_after_sending_them(spark):
+    """No task sorts all the lines that it reads, and copies are still thinned out before."""
+    base = {"order_id": "O1", "customer_id": "C1", "product_id": "P1", "sales": Decimal(1)}
+    rows = [base | {"row_id": i, "city": city} for i, city in [(7, "a"), (7, "a"), (7, "b"), (9, "a"), (8, "c")]]
+    rows += [base | {"row_id": i, "order_id": None} for i in (1, 1, 2)] + [base | {"row_id": 3, "product_id": "P2"}]
+    lines = _staging(spark, rows).coalesce(1)
+    thinned = sorted((r.row_id, r.city or "") for r in clean.drop_near_copies(lines).collect())
+    assert thinned == [(1, ""), (2, ""), (3, ""), (7, "a"), (7, "b")]
+    cleaned = clean.clean_staging(lines)
+    assert sorted((r.row_id, r.city) for r in cleaned.collect() if r.row_id > 2) == [(3, None), (7, "a")]
+    before_sending = cleaned._jdf.queryExecution().sparkPlan().toString().split("Exchange")[1]
+    assert "MapInArrow" in before_sending and "Aggregate" not in before_sending and "Sort" not in before_sending
