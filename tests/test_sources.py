@@ -207,7 +207,7 @@ def test_line_stream_equals_batch_load(spark, tmp_path):
         os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
     lines_all = spark.createDataFrame([r for b in batches for r in b], STAGING_SCHEMA)
     expected, _ = star_ops.split_fact_rules(clean.clean_staging(lines_all))
-    q = line_stream.start_line_stream(spark, landing, out, ckpt)
+    q = line_stream.start_line_stream(spark, landing, out, ckpt, files_per_batch=1)
     q.awaitTermination()
     got = line_stream.read_streamed_fact(spark, out)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.select(*FACT_COLUMNS).collect())
@@ -219,6 +219,17 @@ def test_line_stream_equals_batch_load(spark, tmp_path):
     assert len(months) == 8
 
 
+def test_line_stream_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    base = {"order_date": dt.date(2022, 1, 5), "ship_date": dt.date(2022, 1, 7), "ship_mode": "S", "customer_id": "C1", "product_id": "P1",
+            "sales": Decimal(1), "quantity": 1, "discount": Decimal(0)}
+    rows = [tuple((base | {"row_id": i, "order_id": f"O{i}"}).get(n) for n in STAGING_COLUMNS) for i in range(4)]
+    spark.createDataFrame(rows, STAGING_SCHEMA).repartition(4, "row_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    line_stream.start_line_stream(spark, landing, out, ckpt).awaitTermination()
+    assert [f for f in os.listdir(os.path.join(out, "fact_sales")) if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert sorted(r["row_id"] for r in line_stream.read_streamed_fact(spark, out).collect()) == [0, 1, 2, 3]
+
+
 def test_create_star_schema_and_display_names(spark, tmp_path):
     paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
     fact = spark.read.parquet(paths["fact_sales"])
@@ -270,7 +281,7 @@ def test_line_stream_restart_after_failure_neither_loses_nor_repeats(spark, tmp_
              .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     with pytest.raises(Exception):
         query.awaitTermination()
-    line_stream.start_line_stream(spark, landing, out, ckpt).awaitTermination()
+    line_stream.start_line_stream(spark, landing, out, ckpt, files_per_batch=1).awaitTermination()
     got = sorted(r["row_id"] for r in line_stream.read_streamed_fact(spark, out).collect())
     assert got == sorted(r[0] for r in all_rows)
     months = {r["month_end"]: r["sales"] for r in line_stream.read_month_totals(spark, out).collect()}
