@@ -9,11 +9,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from retail_mart import session as sessions
 from retail_mart.operators import clean
 from retail_mart.operators import star as star_ops
 from retail_mart.schema import FACT_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
 from retail_mart.sources import csv as csv_src
-from retail_mart.sources import excel, sinks
+from retail_mart.sources import excel, sinks, tables
 from retail_mart.sources.fallback import NoSourceError, csv_source, database_source, excel_source, load_with_fallback
 from retail_mart.streaming import exports as export_stream
 from retail_mart.streaming import lines as line_stream
@@ -230,6 +231,24 @@ def test_line_stream_takes_small_files_together(spark, tmp_path):
     assert sorted(r["row_id"] for r in line_stream.read_streamed_fact(spark, out).collect()) == [0, 1, 2, 3]
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """A session with 2 shuffle partitions; afterwards it has its own number again."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_shuffles_grow_with_the_table(spark, tmp_path, monkeypatch, few_partitions):
+    spark.createDataFrame([], STAGING_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    tables.read_order_lines(spark, str(tmp_path))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    monkeypatch.setattr(sessions, "SHUFFLE_BYTES", 100)
+    tables.read_order_lines(spark, str(tmp_path))
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 10
+
+
 def test_create_star_schema_and_display_names(spark, tmp_path):
     paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
     fact = spark.read.parquet(paths["fact_sales"])
