@@ -223,7 +223,7 @@ def test_line_stream_equals_batch_load(spark, tmp_path):
 def test_line_stream_takes_small_files_together(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     base = {"order_date": dt.date(2022, 1, 5), "ship_date": dt.date(2022, 1, 7), "ship_mode": "S", "customer_id": "C1", "product_id": "P1",
-            "sales": Decimal(1), "quantity": 1, "discount": Decimal(0)}
+            "sales": Decimal(1), "quantity": 1, "discount": Decimal(0), "profit": Decimal(0)}
     rows = [tuple((base | {"row_id": i, "order_id": f"O{i}"}).get(n) for n in STAGING_COLUMNS) for i in range(4)]
     spark.createDataFrame(rows, STAGING_SCHEMA).repartition(4, "row_id").write.option("maxRecordsPerFile", 1).parquet(landing)
     line_stream.start_line_stream(spark, landing, out, ckpt).awaitTermination()
@@ -249,6 +249,16 @@ def test_shuffles_grow_with_the_table(spark, tmp_path, monkeypatch, few_partitio
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 10
 
 
+def test_line_stream_state_is_spread_by_what_has_landed(spark, tmp_path, monkeypatch, few_partitions):
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    row = {"row_id": 1, "order_id": "O1", "order_date": dt.date(2022, 1, 5), "customer_id": "C1", "product_id": "P1", "sales": Decimal(1)}
+    spark.createDataFrame([tuple(row.get(n) for n in STAGING_COLUMNS)], STAGING_SCHEMA).coalesce(1).write.parquet(landing)
+    monkeypatch.setattr(sessions, "SHUFFLE_BYTES", 10)
+    monkeypatch.setattr(line_stream, "MOST_STATE_PARTITIONS", 5)
+    line_stream.start_line_stream(spark, landing, out, ckpt).awaitTermination()
+    assert len([f for f in os.listdir(os.path.join(ckpt, "state", "0")) if f.isdigit()]) == 5
+
+
 def test_create_star_schema_and_display_names(spark, tmp_path):
     paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
     fact = spark.read.parquet(paths["fact_sales"])
