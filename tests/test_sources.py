@@ -259,6 +259,18 @@ def test_line_stream_state_is_spread_by_what_has_landed(spark, tmp_path, monkeyp
     assert len([f for f in os.listdir(os.path.join(ckpt, "state", "0")) if f.isdigit()]) == 5
 
 
+def test_numbering_lines_neither_sorts_nor_shuffles_them(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = spark.createDataFrame([("a.csv", 0, 5, "x"), ("a.csv", 0, 6, "y")], "file_name string, block long, mid long, line string")
+        numbered = csv_src.number_lines(raw)
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in numbered.collect()) == [("a.csv", 1, "x"), ("a.csv", 2, "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_create_star_schema_and_display_names(spark, tmp_path):
     paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
     fact = spark.read.parquet(paths["fact_sales"])
