@@ -74,3 +74,16 @@ def test_fact_files_are_sorted_by_order_date(spark, tmp_path, tables):
         year = int(f.split("order_year=")[1].split(os.sep)[0])
         dates = pq.read_table(f, columns=["order_date"]).column("order_date").to_pylist()
         assert dates == sorted(dates) and all(d.year == year for d in dates)
+
+
+def test_frame_lines_are_already_together_by_customer(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = etl.analysis_frame(etl.build_star(_lines(spark, [{"row_id": 1}, {"row_id": 2, "sales": Decimal("5")}])).star)
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                    for df in (frame.select("customer_id", "sales"), frame.groupBy("customer_id").sum("sales"))]
+        assert shuffles[0] == shuffles[1]
+        assert [tuple(r) for r in frame.groupBy("customer_id").sum("sales").collect()] == [("C1", Decimal("15.0000"))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
