@@ -271,6 +271,28 @@ def test_numbering_lines_neither_sorts_nor_shuffles_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.fixture
+def large_merges(spark):
+    """A session that merges shuffled partitions up to 256 MB, whatever the number of cores; afterwards it has its own settings again."""
+    conf = {"advisoryPartitionSizeInBytes": "256m", "coalescePartitions.parallelismFirst": "false", "coalescePartitions.minPartitionSize": "1"}
+    before = {name: spark.conf.get(f"spark.sql.adaptive.{name}") for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+
+
+def test_cleaned_lines_are_not_merged_into_large_tasks(spark, tmp_path, monkeypatch, large_merges):
+    line = {"customer_id": "C1", "product_id": "P1", "order_date": dt.date(2020, 1, 1), "sales": Decimal(1), "quantity": 1}
+    rows = [tuple({**line, "row_id": i, "order_id": f"O{i}"}.get(c) for c in STAGING_COLUMNS) for i in range(2000)]
+    spark.createDataFrame(rows, STAGING_SCHEMA).write.parquet(str(tmp_path / "order_lines.parquet"))
+    monkeypatch.setattr(sessions, "MERGED_BYTES", 1000, raising=False)
+    cleaned = clean.clean_staging(tables.read_order_lines(spark, str(tmp_path)))
+    assert cleaned.count() == 2000
+    assert cleaned.rdd.getNumPartitions() >= 8
+
+
 def test_create_star_schema_and_display_names(spark, tmp_path):
     paths = sinks.create_star_schema(spark, str(tmp_path / "db"))
     fact = spark.read.parquet(paths["fact_sales"])
