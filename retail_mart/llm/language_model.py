@@ -38,6 +38,7 @@ FINGERPRINT_BITS = 40  # of an n-gram, beyond those that tell its part
 LEAST = 2  # occurrences in training texts that bring an n-gram into the model
 DISCOUNT = 0.5
 ORDER = 3
+PIECE = 64  # tokens of a text that are read one after another
 END = b""  # no word is empty
 PARTS, HELD_OUT = 7, 2
 
@@ -51,7 +52,7 @@ def tokens(text: bytes) -> list[bytes]:
 
 def pack(values: np.ndarray) -> bytes:
     """Compressed numbers, with the first bytes of all of them first."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
@@ -102,6 +103,16 @@ class Block(NamedTuple):
     entry: np.ndarray  # (order, tokens): the n-gram that ends at a token, among the keys; -1 near the start of a text
 
 
+def sorted_places(keys: np.ndarray) -> np.ndarray:
+    """The places of the keys in sorted order. Numbers sort much faster than places do,
+    so each place is first sorted in the last bits of its key; what these bits decide comes after."""
+    bits = np.uint64(len(keys).bit_length())
+    both = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    place = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = keys[place]
+    return place if (found[1:] >= found[:-1]).all() else place[np.argsort(found, kind="stable")]
+
+
 def load_block(row: pa.Table, order: int) -> Block:
     """The same row always gives the same keys."""
     sizes = row["sizes"].combine_chunks().flatten().to_numpy()
@@ -121,7 +132,7 @@ def load_block(row: pa.Table, order: int) -> Block:
         h ^= h >> np.uint64(32)
         gram = h & ~np.uint64(1)
         at = np.flatnonzero(place >= k)
-        at = at[np.argsort(gram[at])]
+        at = at[sorted_places(gram[at])]
         found = gram[at]
         new = np.r_[True, found[1:] != found[:-1]][:len(found)]
         own = np.cumsum(new) - 1
@@ -129,7 +140,7 @@ def load_block(row: pa.Table, order: int) -> Block:
         keys.append(found[new])
         n.append(np.bincount(own[learn[at]], minlength=len(keys[-1])))
     keys, n = np.concatenate(keys), np.concatenate(n)
-    sort = np.argsort(keys)
+    sort = sorted_places(keys)
     rank = np.full(len(keys) + 1, -1, np.int32)  # the last one is for no n-gram
     rank[sort] = np.arange(len(keys))
     return Block(starts, token, keys[sort], n[sort], rank[entry])
@@ -249,8 +260,9 @@ def ask_weights(parts: int, order: int, size: int) -> Callable[[pa.Table, pa.Tab
             history = block.entry[k - 1, at - 1]
             own += np.bincount(history, p[block.entry[k, at]], len(p))
             lower += np.bincount(history, p[block.entry[k - 1, at]], len(p))
-        asked = missed(block) | (own > 0)
-        return by_part(row["block"][0].as_py(), parts, block.keys[asked], own=own[asked], lower=lower[asked], asked=missed(block)[asked].view(np.uint8))
+        left = missed(block)
+        asked = left | (own > 0)
+        return by_part(row["block"][0].as_py(), parts, block.keys[asked], own=own[asked], lower=lower[asked], asked=left[asked].view(np.uint8))
 
     return run
 
@@ -294,23 +306,46 @@ class Automaton:
             on = np.flatnonzero(~left[target])
             log[on] += back[target[on]]
             target[on] = fail[target[on]]
-        self.kinds = int(word.max()) + 1
-        self.arcs = dict(zip((source * self.kinds + word).tolist(), zip(log.tolist(), target.tolist())))
-        self.back, self.fail = back.tolist(), fail.tolist()
-
-    def score(self, words: list[int]) -> float:
-        """log10 probability of a text, read from left to right."""
-        arcs, kinds, back, fail = self.arcs.get, self.kinds, self.back, self.fail
-        total, state = 0.0, 0
-        for word in words:
-            arc = arcs(state * kinds + word)
-            while arc is None:  # the empty history has an arc for every word
-                total += back[state]
-                state = fail[state]
-                arc = arcs(state * kinds + word)
-            log, state = arc
-            total += log
-        return total
+        self.kinds, self.memory = int(word.max()) + 1, order - 1
+        key = source * self.kinds + word
+        sort = np.argsort(key)
+        self.keys, self.log, self.target = np.append(key[sort], -1), log[sort], target[sort]  # the last one is no arc
+        self.back, self.fail = back, fail
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read one word from each state: its log10 probability and the state that follows."""
+        log, state = np.zeros(len(state)), state.copy()
+        on = np.arange(len(state))
+        while len(on):  # the empty history has an arc for every word
+            key = state[on] * self.kinds + word[on]
+            arc = np.searchsorted(self.keys[:-1], key)
+            found = self.keys[arc] == key
+            at, arc = on[found], arc[found]
+            log[at] += self.log[arc]
+            state[at] = self.target[arc]
+            on = on[~found]
+            log[on] += self.back[state[on]]
+            state[on] = self.fail[state[on]]
+        return log, state
+
+    def score(self, token: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each text.
+
+        Texts are read in pieces, side by side. No state remembers more than a few
+        words, so reading those before a piece leads to the state it begins in.
+        """
+        ends = np.append(starts[1:], len(token))
+        pieces = -(-(ends - starts) // PIECE)
+        text = np.repeat(np.arange(len(starts)), pieces)
+        begin = starts[text] + PIECE * (np.arange(len(text)) - (np.cumsum(pieces) - pieces)[text])
+        log, state = np.zeros(len(token)), np.zeros(len(text), np.int64)
+        for step in range(-self.memory, PIECE):
+            place = begin + step
+            on = np.flatnonzero((place >= starts[text]) & (place < ends[text]))
+            found, state[on] = self.read(state[on], token[place[on]])
+            if step >= 0:
+                log[place[on]] = found
+        return np.add.reduceat(log, starts)
 
 
 def score_block(order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -326,7 +361,7 @@ def score_block(order: int, size: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
         add = lambda x: np.add.reduceat(x, block.starts)
         return pa.table({"doc_id": row["doc_id"].combine_chunks().flatten(), "n_tokens": ends - block.starts,
                          "n_known": add((block.n[block.entry[0]] > 0).astype(np.int64)), "base_score": add(log[block.entry[0]]),
-                         "score": [automaton.score(block.token[a:b].tolist()) for a, b in zip(block.starts, ends)]})
+                         "score": automaton.score(block.token, block.starts)})
 
     return run
 

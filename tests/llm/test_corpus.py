@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -296,6 +297,32 @@ def test_every_repeated_ngram_counts(spark, monkeypatch, filler):
         assert abs(got[i] - want) < 1e-6 * max(1, -want)
 
 
+def test_places_of_close_keys_are_sorted():
+    keys = np.random.default_rng(4).permutation(1000).astype(np.uint64)
+    for k in (keys, keys << np.uint64(50), keys[:0], np.r_[keys, keys]):
+        assert (k[language_model.sorted_places(k)] == np.sort(k)).all()
+
+
+def test_a_text_read_in_pieces_scores_like_the_whole(monkeypatch):
+    rng = np.random.default_rng(3)
+    sizes = np.array([1, 2, 500, 3, 70])
+    texts = [np.append(np.minimum(rng.geometric(0.2, n - 1), 20), 0) for n in sizes]  # 0 is the end
+    one = lambda values: pa.array([values.tolist()])
+    row = pa.table({"block": [0], "learn": one(np.ones(len(sizes), bool)), "sizes": one(sizes),
+                    "words": [language_model.pack(np.arange(21, dtype=np.uint64) * 2**40 + 1)],
+                    "tokens": [language_model.pack(np.concatenate(texts).astype(np.uint32))]})
+    counted = language_model.load_block(row, 3)
+    answers = language_model.add_counts(language_model.by_part(0, 1, counted.keys, n=counted.n))
+    block = language_model.load_model(row, answers, 3)
+    back = np.where(language_model.missed(block), -rng.random(len(block.n)), 0)
+    model = language_model.Automaton(block, np.log10(language_model.probabilities(block, 600)), back)
+    scores = []
+    for piece in (1000, 64, 7, 1):
+        monkeypatch.setattr(language_model, "PIECE", piece)
+        scores.append(model.score(block.token, block.starts))
+    assert np.isfinite(scores).all() and np.allclose(scores, scores[0], rtol=1e-12)
+
+
 def test_automaton_is_a_distribution():
     rng = random.Random(1)
     text = [rng.choice([b"a", b"b", b"c", b"d"]) if rng.random() < 0.6 else b"a" for _ in range(3000)] + [b""]
