@@ -57,7 +57,10 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    values = np.empty(planes.shape[::-1], np.uint8)
+    for i, plane in enumerate(planes):
+        values[:, i] = plane
+    return values.view(kind).ravel()
 
 
 class Numbers(dict):
@@ -318,7 +321,9 @@ class Automaton:
         on = np.arange(len(state))
         while len(on):  # the empty history has an arc for every word
             key = state[on] * self.kinds + word[on]
-            arc = np.searchsorted(self.keys[:-1], key)
+            arc = key.copy()  # the arcs of the empty history come first, one for each word
+            longer = np.flatnonzero(key >= self.kinds)
+            arc[longer] = np.searchsorted(self.keys[:-1], key[longer])
             found = self.keys[arc] == key
             at, arc = on[found], arc[found]
             log[at] += self.log[arc]
