@@ -61,6 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ship_package(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    # Links often come from a Python step. Written first, they leave it to one worker a task, not two with their memory.
+    links = materialize(links, "found_links")
     links = materialize(links.mapInArrow(contract, "a long, b long").distinct(), "links")
     state = None
     while True:

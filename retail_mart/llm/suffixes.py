@@ -40,6 +40,7 @@ LEFT = LENGTH - ANCHOR  # bytes before an anchor that one string can hold
 WIDTH = LENGTH + LEFT + 2  # of a sorted suffix: after the anchor's start, before it reversed, and both lengths
 BLOCK_BYTES = 12 << 20
 CHUNK = 1 << 17  # positions hashed at once, to stay in the processor's cache
+COMPARED = 1 << 14  # suffixes compared at once, or one group of them
 LAST_ID = (1 << 63) - 1  # stands for a null id
 
 
@@ -190,7 +191,8 @@ def load_block(rows: pa.Table, shared: np.ndarray, parts: int) -> Block:
     rows_[:, -2], rows_[:, -1] = before, after
     order = np.argsort(rows_.view(f"S{WIDTH + 4}").ravel(), kind="stable")
     rows_ = rows_[order]
-    new = np.r_[True, (rows_[1:] != rows_[:-1]).any(1)][:len(rows_)]
+    whole = rows_.view(f"S{WIDTH + 4}").ravel()  # the last byte is never zero
+    new = np.r_[True, whole[1:] != whole[:-1]][:len(rows_)]
     entry = np.empty(len(at), np.int64)
     entry[order] = np.cumsum(new) - 1
     return Block(digests, np.array([least[d][0] for d in digests], np.int64), data, ends, at, text, entry, rows_[new, 4:], part[order][new])
@@ -331,8 +333,11 @@ def answer_runs(rows: pa.Table) -> pa.Table:
     several = np.flatnonzero(np.bincount(group)[group] > 1)
     reach = np.zeros(len(first), np.uint64)
     if len(several):
-        own = np.frombuffer(b"".join([different[i] for i in several]), np.uint8).reshape(-1, WIDTH)
-        reach[several] = reach_of_matches(own, least[several])
+        # Some groups at a time: comparing takes many times the memory of the suffixes.
+        ends = np.flatnonzero(np.diff(group[several], append=-1)) + 1
+        for some in np.split(several, np.unique(ends[np.minimum(np.searchsorted(ends, np.arange(COMPARED, len(several), COMPARED)), len(ends) - 1)])):
+            own = np.frombuffer(b"".join([different[i] for i in some]), np.uint8).reshape(-1, WIDTH)
+            reach[some] = reach_of_matches(own, least[some])
     kind = (np.cumsum(prefix < WIDTH) - 1)[place]
     cuts = np.cumsum([len(x) // 8 for x in rows["ids"].to_pylist()])[:-1]
     return pa.table([rows["block"].combine_chunks(), rows["part"].combine_chunks(), pa.nulls(rows.num_rows, pa.binary()),
@@ -356,13 +361,15 @@ def cut_texts(parts: int, keep_text: bool):
         far = np.where(whole, before, np.frexp(reach.astype(float))[1] - 1)
         near = np.where(whole, LENGTH - after, np.frexp((reach & (~reach + np.uint64(1))).astype(float))[1] - 1)
         hit = whole | ((block.ids[block.text] == least) & (reach > 0))
-        edge = np.zeros(len(block.data) + 1, np.int32)
-        np.add.at(edge, block.at[hit] - far[hit], 1)
-        np.add.at(edge, block.at[hit] - np.maximum(near[hit], 0) + LENGTH, -1)
-        gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
+        first, last = block.at[hit] - far[hit], block.at[hit] - np.maximum(near[hit], 0) + LENGTH
+        of_text = np.searchsorted(block.text[hit], np.arange(len(block.ends) + 1)).tolist()
         out = []
-        for digest, doc_id, start, end in zip(block.digests, block.ids.tolist(), np.r_[0, block.ends[:-1]].tolist(), block.ends.tolist()):
-            own = gone[start:end]
+        for i, (digest, doc_id, start, end) in enumerate(zip(block.digests, block.ids.tolist(), np.r_[0, block.ends[:-1]].tolist(), block.ends.tolist())):
+            hits = slice(of_text[i], of_text[i + 1])
+            edge = np.zeros(end - start + 1, np.int32)
+            np.add.at(edge, first[hits] - start, 1)
+            np.add.at(edge, last[hits] - start, -1)
+            own = np.cumsum(edge[:-1]) > 0
             kept = block.data[start:end][~own].tobytes()
             spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
             out.append((doc_id, digest, end - start - len(kept), spans, hashlib.sha256(kept).hexdigest(),

@@ -49,6 +49,15 @@ def test_components(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_components_leave_earlier_python_steps_alone(spark, monkeypatch):
+    plans = []
+    write = components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    links = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long").mapInArrow(lambda batches: batches, "a long, b long")
+    assert {r.component for r in components.connected_components(links).collect()} == {1}
+    assert max(p.count("MapInArrow") for p in plans) == 1
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []

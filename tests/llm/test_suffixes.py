@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from retail_mart.llm import suffixes
 
@@ -79,3 +80,18 @@ def test_merge_equals_sorting():
     order, prefixes, different = suffixes.merge_runs(coded)
     assert different == sorted(set().union(*runs))
     assert len(order) == sum(map(len, runs)) and [order.count(i) for i in range(5)] == [len(r) for r in runs]
+
+
+def test_suffixes_are_compared_some_groups_at_a_time(spark, monkeypatch):
+    rows = made_texts()
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], SCHEMA)
+    sizes = []
+    texts = pa.Table.from_batches(list(suffixes.deal_texts(1)(docs.select(docs.doc_id.alias("id"), "text").toArrow().to_batches())))
+    marked = pa.Table.from_batches(list(suffixes.mark_anchors(1)(docs.select("text").toArrow().to_batches())))
+    runs = suffixes.send_runs(1)(texts, suffixes.shared_marks(marked))
+    whole = suffixes.answer_runs(runs)
+    compare = suffixes.reach_of_matches
+    monkeypatch.setattr(suffixes, "COMPARED", 20, raising=False)
+    monkeypatch.setattr(suffixes, "reach_of_matches", lambda own, ids: sizes.append(len(own)) or compare(own, ids))
+    assert suffixes.answer_runs(runs).equals(whole)
+    assert len(sizes) > 5
