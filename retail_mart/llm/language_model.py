@@ -19,6 +19,7 @@ word by word once and stored in blocks; n-grams belong, by their hash, to parts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -50,13 +51,19 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
+@cache
+def codec() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    """One of each for a whole worker: making them takes longer than most of what they are used for."""
+    return zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compressed numbers, with the first bytes of all of them first."""
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
+    return codec()[0].compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T))
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(codec()[1].decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     values = np.empty(planes.shape[::-1], np.uint8)
     for i, plane in enumerate(planes):
         values[:, i] = plane
@@ -110,23 +117,22 @@ def sorted_places(keys: np.ndarray) -> np.ndarray:
     """The places of the keys in sorted order. Numbers sort much faster than places do,
     so each place is first sorted in the last bits of its key; what these bits decide comes after."""
     bits = np.uint64(len(keys).bit_length())
+    if len(keys) and int(keys.max()).bit_length() + int(bits) <= 64:  # there is room for both
+        return (np.sort(keys << bits | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     both = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
     place = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     found = keys[place]
     return place if (found[1:] >= found[:-1]).all() else place[np.argsort(found, kind="stable")]
 
 
-def load_block(row: pa.Table, order: int) -> Block:
-    """The same row always gives the same keys."""
+def load_block(row: pa.Table, order: int, count: bool = True) -> Block:
+    """The same row always gives the same keys. Without ``count``, ``n`` stays empty."""
     sizes = row["sizes"].combine_chunks().flatten().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    learn = np.repeat(row["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False), sizes)
+    learn = count and np.repeat(row["learn"].combine_chunks().flatten().to_numpy(zero_copy_only=False), sizes)
     words, token = unpack(row["words"][0].as_py(), np.uint64), unpack(row["tokens"][0].as_py(), np.uint32)
-    place = np.arange(len(token)) - np.repeat(starts, sizes)
     word = words[token]
-    gram, keys, n = word, [words], [np.bincount(token[learn], minlength=len(words))]
-    entry = np.full((order, len(token)), -1, np.int32)
-    entry[0] = token
+    gram, grams, short = word, [words], []
     for k in range(1, order):
         h = gram.copy()
         h[1:] = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + word[1:]
@@ -134,19 +140,25 @@ def load_block(row: pa.Table, order: int) -> Block:
         h *= np.uint64(0xBF58476D1CE4E5B9)
         h ^= h >> np.uint64(32)
         gram = h & ~np.uint64(1)
-        at = np.flatnonzero(place >= k)
-        at = at[sorted_places(gram[at])]
-        found = gram[at]
-        new = np.r_[True, found[1:] != found[:-1]][:len(found)]
-        own = np.cumsum(new) - 1
-        entry[k, at] = own + sum(map(len, keys))
-        keys.append(found[new])
-        n.append(np.bincount(own[learn[at]], minlength=len(keys[-1])))
-    keys, n = np.concatenate(keys), np.concatenate(n)
-    sort = sorted_places(keys)
-    rank = np.full(len(keys) + 1, -1, np.int32)  # the last one is for no n-gram
-    rank[sort] = np.arange(len(keys))
-    return Block(starts, token, keys[sort], n[sort], rank[entry])
+        short.append(np.concatenate([starts[sizes > i] + i for i in range(k)]))  # no n-gram ends so near the start of a text
+        grams.append(gram.copy())
+        grams[-1][short[-1]] = words[0]
+    every = np.concatenate(grams)  # one sort for n-grams of all lengths
+    sort = sorted_places(every)
+    found = every[sort]
+    new = np.r_[True, found[1:] != found[:-1]]
+    own = np.empty(len(every), np.int32)
+    own[sort] = np.cumsum(new, dtype=np.int32) - 1
+    entry = np.concatenate([own[:len(words)][token], own[len(words):]]).reshape(order, -1)
+    for k, at in enumerate(short, 1):
+        entry[k, at] = -1
+    keys = found[new]
+    n = np.bincount(entry[:, learn].ravel() + 1, minlength=len(keys) + 1)[1:] if count else np.empty(0, np.int64)
+    return Block(starts, token, keys, n, entry)
+
+
+def is_word(keys: np.ndarray) -> np.ndarray:
+    return keys & np.uint64(1) == 1
 
 
 def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
@@ -157,7 +169,7 @@ def by_part(block: int, parts: int, keys: np.ndarray, **values: np.ndarray) -> p
     cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
     split = lambda x: np.split(x, cuts[1:]) if len(cuts) else []
     cut = np.uint64(max(1, 64 - FINGERPRINT_BITS - parts.bit_length()))
-    short = np.where(keys & np.uint64(1), keys, keys >> cut << cut)
+    short = np.where(is_word(keys), keys, keys >> cut << cut)
     return pa.table({"part": pa.array(part[cuts], pa.int64()), "block": pa.array([block] * len(cuts), pa.int64()),
                      "keys": pa.array([pack(np.diff(k, prepend=np.uint64(0))) for k in split(short)], pa.binary()),
                      **{name: pa.array([pack(x) for x in split(v)], pa.binary()) for name, v in values.items()}})
@@ -172,14 +184,15 @@ def joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
 def summed(rows: pa.Table, kind: type, *columns: str) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Of one part: different keys, for each row the places of its own among them, and sums by key."""
     each = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
-    keys = np.sort(np.concatenate(each))
-    keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-    entries = [np.searchsorted(keys, k) for k in each]
-    sums = [np.zeros(len(keys), kind) for _ in columns]
-    for total, column in zip(sums, columns):
-        for entry, values in zip(entries, rows[column].to_pylist()):
-            np.add.at(total, entry, unpack(values, kind))  # a row may hold a fingerprint twice
-    return keys, entries, sums
+    every = np.concatenate(each)
+    sort = sorted_places(every)
+    found = every[sort]
+    new = np.r_[True, found[1:] != found[:-1]]
+    entry = np.empty(len(every), np.int64)
+    entry[sort] = np.cumsum(new) - 1
+    keys = found[new]
+    sums = [np.bincount(entry, np.concatenate([unpack(x, kind) for x in rows[column].to_pylist()]), len(keys)).astype(kind) for column in columns]
+    return keys, np.split(entry, np.cumsum([len(k) for k in each])[:-1]), sums
 
 
 def ask_counts(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -196,35 +209,39 @@ def ask_counts(parts: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def add_counts(rows: pa.Table) -> pa.Table:
-    """Counts over all blocks, zero for n-grams outside the model, and whether
-    the block is the one to report an n-gram. The first row also tells how many
+    """Counts over all blocks, zero for n-grams outside the model, and, for words and the
+    n-grams in it, whether the block is the one to report them. The first row also tells how many
     training tokens and different ones the part has."""
     keys, entries, (n,) = summed(rows, np.int64, "n")
-    word = keys & np.uint64(1) == 1
+    word = is_word(keys)
     n[~word & (n < LEAST)] = 0
+    kept = word | (n > 0)
     reporter = np.zeros(len(keys), np.int64)
     for i, entry in enumerate(entries):
         reporter[entry] = i
     rest = [0] * (rows.num_rows - 1)
     return pa.table({"block": rows["block"], "part": rows["part"], "n": pa.array([pack(n[e]) for e in entries], pa.binary()),
-                     "report": pa.array([pack(((reporter[e] == i) & (n[e] > 0)).view(np.uint8)) for i, e in enumerate(entries)], pa.binary()),
+                     "report": pa.array([pack(((reporter[e] == i) & (n[e] > 0)).view(np.uint8)) for i, e in enumerate(e[kept[e]] for e in entries)], pa.binary()),
                      "total": pa.array([int(n[word].sum()), *rest], pa.int64()), "kinds": pa.array([int((n[word] > 0).sum()), *rest], pa.int64())})
 
 
 def load_model(row: pa.Table, answers: pa.Table, order: int) -> Block:
-    """A block with counts of the whole corpus; n-grams outside the model have no entry, but words keep theirs.
+    """A block with counts of the whole corpus, of words and of the n-grams in the model; all others have no entry.
 
     No n-gram counts more often than the shorter ones in it, which also settles
     most cases of two with the same fingerprint."""
-    block = load_block(row, order)
-    n = np.append(joined(answers, "n", np.int64), 0)  # the last one is for no n-gram
+    block = load_block(row, order, count=False)
+    n = joined(answers, "n", np.int64)
+    kept = (n > 0) | is_word(block.keys)
+    number = np.append(np.where(kept, np.cumsum(kept) - 1, -1), -1).astype(np.int32)  # the last one is for no n-gram
+    n, entry = np.append(n[kept], 0), number[block.entry]
     for k in range(1, order):
-        at = np.flatnonzero(n[block.entry[k]])
-        gram = block.entry[k, at]
-        n[gram] = np.minimum(n[gram], np.minimum(n[block.entry[k - 1, at - 1]], n[block.entry[k - 1, at]]))
+        at = np.flatnonzero(entry[k] >= 0)
+        gram = entry[k, at]
+        n[gram] = np.minimum(n[gram], np.minimum(n[entry[k - 1, at - 1]], n[entry[k - 1, at]]))
         n[gram[n[gram] < LEAST]] = 0
-        block.entry[k, n[block.entry[k]] == 0] = -1
-    return block._replace(n=n[:-1])
+        entry[k, at[n[gram] == 0]] = -1
+    return block._replace(keys=block.keys[kept], n=n[:-1], entry=entry)
 
 
 def probabilities(block: Block, size: int) -> np.ndarray:
@@ -311,7 +328,7 @@ class Automaton:
             target[on] = fail[target[on]]
         self.kinds, self.memory = int(word.max()) + 1, order - 1
         key = source * self.kinds + word
-        sort = np.argsort(key)
+        sort = sorted_places(key.astype(np.uint64))
         self.keys, self.log, self.target = np.append(key[sort], -1), log[sort], target[sort]  # the last one is no arc
         self.back, self.fail = back, fail
 

@@ -332,6 +332,17 @@ def test_a_text_read_in_pieces_scores_like_the_whole(monkeypatch):
     assert np.isfinite(scores).all() and np.allclose(scores, scores[0], rtol=1e-12)
 
 
+def test_a_block_keeps_only_ngrams_of_the_model():
+    one = lambda values: pa.array([values])
+    row = pa.table({"block": [0], "learn": one([True]), "sizes": one([8]), "words": [language_model.pack(np.arange(5, dtype=np.uint64) * 2**40 + 1)],
+                    "tokens": [language_model.pack(np.array([1, 2, 3, 1, 2, 4, 3, 0], np.uint32))]})
+    counted = language_model.load_block(row, 3)
+    answers = language_model.add_counts(language_model.by_part(0, 1, counted.keys, n=counted.n))
+    block = language_model.load_model(row, answers, 3)
+    assert sorted(block.n.tolist()) == [1, 1, 2, 2, 2, 2]  # five words, and the only pair that comes twice
+    assert (block.entry[1] >= 0).tolist() == [False, True, False, False, True, False, False, False]
+
+
 def test_automaton_is_a_distribution():
     rng = random.Random(1)
     text = [rng.choice([b"a", b"b", b"c", b"d"]) if rng.random() < 0.6 else b"a" for _ in range(3000)] + [b""]
